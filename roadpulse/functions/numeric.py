@@ -25,10 +25,10 @@ def exact_mean(col, decimals: int = 6) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     total = F.sum(c.cast(f"decimal(18,{decimals})")).cast("double")
-    return total / F.count(c).cast("double")
+    return F.try_divide(total, F.count(c).cast("double"))
 
 
 def int_mean(col) -> Column:
     """Mean of an integer column as exact integer sum over count (null if none)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast("long")).cast("double") / F.count(c).cast("double")
+    return F.try_divide(F.sum(c.cast("long")).cast("double"), F.count(c).cast("double"))

@@ -136,3 +136,9 @@ WITH clean AS (
 
 INCIDENT_INGEST_SQL = CLEAN_INCIDENTS_SQL + """
 SELECT * FROM clean"""
+
+SCAN_INCIDENTS_SQL = """
+SELECT * FROM incidents"""
+
+WRITE_INCIDENTS_SQL = CLEAN_INCIDENTS_SQL + """
+SELECT * EXCLUDE (event_date) FROM clean"""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["incidents", "alert_ledger", "alert_status_changes", "position_pings",
@@ -16,71 +18,55 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 7)
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        v = pd.Timestamp(v)
         if v.tzinfo is None:
             v = v.tz_localize("UTC")
         return int(v.value // 1000)
-    if hasattr(v, "isoformat") and hasattr(v, "year") and not hasattr(v, "hour"):
+    if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
+    if isinstance(v, np.ndarray):
+        return tuple(_norm_value(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
-        return tuple(v)
-    if hasattr(v, "item"):
-        return v.item()
+        return tuple(_norm_value(x) for x in v)
     return v
 
 
-def normalised(df: pd.DataFrame) -> list[tuple]:
-    rows = []
-    for rec in df.itertuples(index=False):
-        rows.append(tuple(_norm_value(x if not (isinstance(x, float) and math.isnan(x)) else None)
-                          if not isinstance(x, pd.Timestamp) else _norm_value(x) for x in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def spark_rows(sdf) -> pd.DataFrame:
-    rows = sdf.collect()
-    cols = sdf.columns
-    data = []
-    for r in rows:
-        out = []
-        for v in r:
-            if hasattr(v, "hour") and hasattr(v, "tzinfo"):
-                ts = pd.Timestamp(v)
-                out.append(ts)
-            else:
-                out.append(v)
-        data.append(out)
-    return pd.DataFrame(data, columns=cols)
+def normalised(rows) -> list[tuple]:
+    out = [tuple(_norm_value(x) for x in rec) for rec in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def assert_same(sdf, folder: str, sql: str, ordered: bool = False) -> None:
     """The Spark result equals the DuckDB result as a multiset (or list when ordered)."""
-    left = spark_rows(sdf)
-    right = duckdb_rows(folder, sql)
-    assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
+    left_cols, left = sdf.columns, [tuple(r) for r in sdf.collect()]
+    right_cols, right = duckdb_rows(folder, sql)
+    assert list(left_cols) == list(right_cols), (list(left_cols), list(right_cols))
     assert len(left) == len(right), (len(left), len(right))
     if ordered:
-        lrows = [tuple(_norm_value(x) for x in r) for r in left.itertuples(index=False)]
-        rrows = [tuple(_norm_value(x) for x in r) for r in right.itertuples(index=False)]
+        lrows = [tuple(_norm_value(x) for x in r) for r in left]
+        rrows = [tuple(_norm_value(x) for x in r) for r in right]
     else:
         lrows, rrows = normalised(left), normalised(right)
     diffs = [(a, b) for a, b in zip(lrows, rrows) if a != b]
