@@ -35,10 +35,13 @@ def new_folder(spark: SparkSession, kind: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame to reliable storage and return it.
+    """Write a DataFrame as a Parquet table under the shared root and read it back.
 
     Used inside iterative jobs so that plans do not grow with every round and
-    a lost executor recomputes at most one round.
+    a lost executor recomputes at most one step.  Unlike an unpersisted RDD
+    checkpoint, the rows are computed once.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_folder(spark, "lineage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
