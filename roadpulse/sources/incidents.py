@@ -142,3 +142,24 @@ SELECT * FROM incidents"""
 
 WRITE_INCIDENTS_SQL = CLEAN_INCIDENTS_SQL + """
 SELECT * EXCLUDE (event_date) FROM clean"""
+
+
+def merge_delivery(delivery: DataFrame, clean_path: str) -> DataFrame:
+    """Add a delivery's valid rows to a clean table written by ``ingest_incidents``.
+
+    A row is added when its incident_id is not in the table yet, once.  Copies
+    of an incident are identical rows and share an event date, so the check
+    reads only the table's partitions of the dates in the delivery.  Merging
+    the same delivery again adds nothing.  Returns the merged table.
+    """
+    spark = delivery.sparkSession
+    fresh = clean_incidents(delivery)
+    stored = read_clean_table(spark, clean_path)
+    # One value per day the delivery spans: a small list that prunes the scan.
+    dates = [r[0] for r in fresh.select("event_date").distinct().collect()]
+    if dates:
+        seen = stored.where(F.col("event_date").isin(dates)).select("incident_id", "event_date")
+        new = fresh.join(seen, ["incident_id", "event_date"], "left_anti")
+        (new.repartitionByRange("event_date", "incident_id")
+         .write.mode("append").partitionBy("event_date").parquet(clean_path))
+    return read_clean_table(spark, clean_path)

@@ -11,16 +11,10 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from roadpulse.session import build_session
 
-    extra = {}
-    # Tests run on one machine; give them their own checkpoint folder when the
-    # session has none configured.
-    from pyspark.sql import SparkSession
-    spark = build_session("local[*]", 8, "roadpulse-tests", extra)
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", folder)
+    # Tests run on one machine; they get a fresh checkpoint folder of their own.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark = build_session("local[*]", 8, "roadpulse-tests", {"spark.checkpoint.dir": folder})
     yield spark
-    SparkSession.getActiveSession()
 
 
 @pytest.fixture(scope="session")
