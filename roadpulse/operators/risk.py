@@ -277,3 +277,15 @@ SEGMENT_SCORE_LOOKUP_SQL = CLEAN_INCIDENTS_SQL + SEGMENT_RISK_CTE + """
 SELECT i.road_segment_id, coalesce(r.risk_score, 0.0) AS risk_score
 FROM (SELECT DISTINCT road_segment_id FROM incidents WHERE road_segment_id IS NOT NULL) i
 LEFT JOIN risk_levels r USING (road_segment_id)"""
+
+
+def clean_since_sql(hours: float) -> str:
+    """The ``clean`` view narrowed to rows at most ``hours`` before the latest one."""
+    return CLEAN_INCIDENTS_SQL.replace("WITH clean AS", "WITH all_clean AS", 1) + f"""
+, clean AS (
+  SELECT * FROM all_clean
+  WHERE epoch_us(timestamp) >= (SELECT max(epoch_us(timestamp)) FROM all_clean) - {int(hours * 3_600_000_000)})"""
+
+
+SEGMENT_RISK_24H_SQL = clean_since_sql(24.0) + SEGMENT_RISK_CTE + """
+SELECT * FROM risk_levels"""
