@@ -289,3 +289,37 @@ def clean_since_sql(hours: float) -> str:
 
 SEGMENT_RISK_24H_SQL = clean_since_sql(24.0) + SEGMENT_RISK_CTE + """
 SELECT * FROM risk_levels"""
+
+# DuckDB SQL of the daily backfill: the segment risk formula above, grouped by
+# (UTC day, segment) and scored at the midnight that ends the day.
+DAILY_RISK_BACKFILL_SQL = CLEAN_INCIDENTS_SQL + """
+, scored_rows AS (
+  SELECT c.incident_id, CAST(timezone('UTC', c.timestamp) AS DATE) AS day, epoch_us(c.timestamp) AS us,
+         hour(timezone('UTC', c.timestamp)) AS h, c.highway_id, c.severity, c.weather, c.road_segment_id,
+         coalesce(w.multiplier, 1.0) AS wm,
+         (epoch_us(c.timestamp) // 86400000000 + 1) * 86400000000 AS t
+  FROM clean c LEFT JOIN weather_factors w ON c.weather = w.weather
+  WHERE c.road_segment_id IS NOT NULL AND c.severity IS NOT NULL)
+, seg AS (
+  SELECT day, road_segment_id, any_value(t) AS t,
+         sum(5.0 * pow(CAST(severity AS DOUBLE), 1.5) * wm
+             * (CASE WHEN h BETWEEN 6 AND 8 OR h BETWEEN 16 AND 18 THEN 1.4
+                     WHEN h BETWEEN 0 AND 4 THEN 1.3 ELSE 1.0 END)
+             * pow(0.5, greatest(0.0, (t - us) / 3.6e9) / 12.0)) AS pts,
+         count(*) AS n, min(us) AS first_us,
+         arg_min_null(highway_id, (us, incident_id)) AS highway_id
+  FROM scored_rows GROUP BY day, road_segment_id)
+, seg_rate AS (
+  SELECT s.*, CAST(n AS DOUBLE) / CAST(greatest(1, floor((t - first_us) / 86400000000.0)) AS DOUBLE) AS rate,
+         coalesce(r.road_weight, 1.0) AS rw
+  FROM seg s LEFT JOIN road_weights r ON s.highway_id = r.highway_id)
+, scored AS (
+  SELECT day, road_segment_id,
+         least(round_even((pts * rw + least(2.0 * rate, 15.0)) * 100, 0) / 100, 100.0) AS risk_score, n
+  FROM seg_rate)
+SELECT day, road_segment_id, risk_score,
+       CASE WHEN risk_score >= 0 AND risk_score < 25 THEN 'low'
+            WHEN risk_score >= 25 AND risk_score < 50 THEN 'moderate'
+            WHEN risk_score >= 50 AND risk_score < 75 THEN 'high' ELSE 'critical' END AS risk_level,
+       n AS incident_count
+FROM scored"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.config import HOTSPOT_LIMIT
 from roadpulse.functions.numeric import exact_mean, round_half_even
+from roadpulse.operators import dispatch as dp
 from roadpulse.operators import hotspots as hs
 from roadpulse.operators import reports, risk
 from roadpulse.operators.alert_state import alert_current_state
@@ -90,7 +91,9 @@ def run_dashboard_refresh(spark: SparkSession, folder: str, target: str | None =
     hot = cut_lineage(hs.hotspots_of(recent))
     scores = cut_lineage(risk.segment_risk(recent, tables.read_road_weights(spark, folder),
                                            tables.read_weather_factors(spark, folder), t))
-    alerts, _ = dispatch_jobs.run_dispatch(spark, folder, as_of=t, with_ledger=False)
+    # The hotspots are already those of the last 24 hours: dispatch them directly.
+    alerts, _ = dp.dispatch(hot, dispatch_jobs.empty_ledger(spark), tables.read_zones(spark, folder), t or 0)
+    alerts = cut_lineage(alerts)
     series = reports.incident_series(recent, 1.0)
     write_snapshot({"hotspots": hot, "risk_scores": scores, "alerts": alerts, "incident_series": series}, target)
     return kpis(recent, t, hot, scores, alerts)

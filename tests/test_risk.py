@@ -15,6 +15,8 @@ CASES = [
     (rr.run_segment_centroids, risk.SEGMENT_CENTROIDS_SQL, False),
     (rr.run_risk_map, risk.RISK_MAP_SQL, True),
     (rr.run_segment_score_lookup, risk.SEGMENT_SCORE_LOOKUP_SQL, False),
+    (rr.run_segment_risk_24h, risk.SEGMENT_RISK_24H_SQL, False),
+    (rr.run_daily_risk_backfill, risk.DAILY_RISK_BACKFILL_SQL, False),
 ]
 
 
