@@ -45,13 +45,26 @@ def normalise_weather(col: str = "weather") -> Column:
     return F.lower(F.trim(F.col(col), F.lit(_SPACES)))
 
 
+def is_valid() -> Column:
+    """The rules of ``invalid_reason`` as one conjunction of simple comparisons.
+
+    Written this way, every term is a predicate the Parquet reader can test
+    against row-group statistics, so the rules reach the scan as pushed filters.
+    """
+    lat, lon, sev = F.col("lat"), F.col("lon"), F.col("severity")
+    return (F.col("timestamp").isNotNull() & lat.isNotNull() & lon.isNotNull()
+            & (lat >= -90.0) & (lat <= 90.0) & (lon >= -180.0) & (lon <= 180.0)
+            & ~((lat == 0.0) & (lon == 0.0))
+            & (sev.isNull() | ((sev >= 1) & (sev <= 4))))
+
+
 def valid_incidents(raw: DataFrame) -> DataFrame:
     """Valid rows with normalised weather and event_date; repeats not yet removed.
 
     Narrow (no shuffle): use it where repeated deliveries cannot change the
     answer, such as the latest event time.
     """
-    return (raw.where(invalid_reason().isNull())
+    return (raw.where(is_valid())
             .withColumn("weather", normalise_weather())
             .withColumn("event_date", F.to_date(F.col("timestamp")))
             .select(*CLEAN_COLUMNS))
@@ -60,11 +73,14 @@ def valid_incidents(raw: DataFrame) -> DataFrame:
 def clean_incidents(raw: DataFrame) -> DataFrame:
     """One row per incident_id among valid rows.
 
-    Repeated deliveries are identical rows, so any copy may be kept; the
-    hash aggregate combines copies on the map side before the shuffle, which
-    keeps a key delivered very many times from landing whole on one task.
+    Repeated deliveries are identical rows (rows equal in incident_id are
+    copies), so removing whole-row repeats leaves one row per incident_id.
+    Grouping on every column keeps the hash aggregate (copies combine on the
+    map side before the shuffle, so a key delivered very many times never
+    lands whole on one task), and lets Catalyst push later filters on any
+    column, such as a time range, below the deduplication into the scan.
     """
-    return valid_incidents(raw).dropDuplicates(["incident_id"])
+    return valid_incidents(raw).distinct()
 
 
 def quarantined_incidents(raw: DataFrame) -> DataFrame:
