@@ -17,6 +17,7 @@ from roadpulse.operators.dbscan import spatial_dbscan
 from roadpulse.operators.sequence import with_sequence
 from roadpulse.operators.temporal import cluster_starts, time_clusters
 from roadpulse.sources.schema import HOTSPOT_COLUMNS, HOTSPOT_SCHEMA
+from roadpulse.sources.storage import cut_lineage
 
 
 def st_dbscan(clean: DataFrame, params: ClusterParams = ClusterParams()) -> DataFrame:
@@ -25,7 +26,8 @@ def st_dbscan(clean: DataFrame, params: ClusterParams = ClusterParams()) -> Data
     Space-time clusters are numbered 0, 1, ... by spatial cluster, then by
     their earliest member; -1 marks rows in no space-time cluster.
     """
-    spatial = spatial_dbscan(clean, params)
+    # Read twice below: materialise it so the clustering runs once.
+    spatial = cut_lineage(spatial_dbscan(clean, params))
     rows = clean.select("incident_id", "timestamp").join(spatial.where(F.col("cluster_id") >= 0), "incident_id")
     labels = time_clusters(rows, ["cluster_id"], params)
     starts = cluster_starts(labels, ["cluster_id"])
