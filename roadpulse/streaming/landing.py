@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.sources.incidents import CLEAN_COLUMNS, micros_literal, quarantined_incidents, valid_incidents
+from roadpulse.sources.incidents import CLEAN_COLUMNS, clean_incidents, micros_literal, quarantined_incidents
 from roadpulse.sources.schema import INCIDENT_SCHEMA
 from roadpulse.streaming import versions as vs
 
@@ -117,8 +117,7 @@ def land_batch(batch: DataFrame, batch_id: int, store: LandingStore) -> None:
     """Land one micro-batch; safe to repeat for the same batch_id and input."""
     spark = batch.sparkSession
     vs.write_batch(quarantined_incidents(batch), store.quarantine_path, batch_id)
-    valid = valid_incidents(batch).dropDuplicates(["incident_id"])
-    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+    valid = clean_incidents(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The dates of one batch: bounded by the days its files span.
         dates = [r[0] for r in valid.select("event_date").distinct().collect()]
@@ -127,9 +126,10 @@ def land_batch(batch: DataFrame, batch_id: int, store: LandingStore) -> None:
             earlier = earlier.where(F.col("event_date").isin(dates))
         seen = earlier.select("incident_id", "event_date")
         new = valid.join(seen, ["incident_id", "event_date"], "left_anti")
-        vs.write_batch(new.select(*CLEAN_COLUMNS).repartition("event_date"), store.landed_path, batch_id,
-                       ("event_date",))
-        landed = vs.up_to(store.landed_batches(spark), batch_id).where(F.col(vs.BATCH_COL) == batch_id)
+        # Range partitioning spreads a batch of one busy date over many tasks, few files each.
+        vs.write_batch(new.select(*CLEAN_COLUMNS).repartitionByRange("event_date", "incident_id"),
+                       store.landed_path, batch_id, ("event_date",))
+        landed = store.landed_batches(spark).where(F.col(vs.BATCH_COL) == batch_id)
         stats = (valid.agg(F.count(F.lit(1)).alias("input_rows"),
                            F.unix_micros(F.max("timestamp")).alias("max_event_micros"))
                  .crossJoin(landed.agg(F.count(F.lit(1)).alias("landed_rows")))
