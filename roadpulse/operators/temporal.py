@@ -80,9 +80,13 @@ def time_clusters(rows: DataFrame, group_cols: list[str], params: ClusterParams
     near = _with_copies(core_labels.withColumn("kind", F.lit(0)), eps, width, True, True).unionByName(
         loose.withColumn("tb", F.col("blk")))
     seq = Window.partitionBy(*g, "tb").orderBy("t", "kind", "id")
+    # The next core is the previous one in reverse order: a running frame both
+    # ways keeps the work linear (a frame to the unbounded end is re-evaluated
+    # for every row).
+    rev = Window.partitionBy(*g, "tb").orderBy(F.desc("t"), F.desc("kind"), F.desc("id"))
     core_pt = F.when(F.col("kind") == 0, F.struct(F.col("t").alias("ct"), F.col("label").alias("cl")))
     prev = F.last(core_pt, ignorenulls=True).over(seq.rowsBetween(Window.unboundedPreceding, 0))
-    nxt = F.first(core_pt, ignorenulls=True).over(seq.rowsBetween(0, Window.unboundedFollowing))
+    nxt = F.last(core_pt, ignorenulls=True).over(rev.rowsBetween(Window.unboundedPreceding, 0))
     border = (near.withColumn("_p", prev).withColumn("_n", nxt)
               .where((F.col("kind") == 1) & (F.col("tb") == F.col("blk")))
               .select(*g, "id", "t",
