@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.config import ClusterParams
+from roadpulse.sources.incidents import CLEAN_INCIDENTS_SQL
 from roadpulse.sources.storage import cut_lineage
 
 
@@ -115,3 +116,31 @@ def temporal_dbscan(rows: DataFrame, group_col: str = "road_segment_id", params:
                       F.coalesce("time_cluster_id", F.lit(-1).cast("long")).alias("time_cluster_id"))
 
 
+
+
+# DuckDB SQL of the time clustering of clean incidents per road segment (eps
+# 120 minutes, 3 samples), used to test it; ``clean`` is the clean view.
+TEMPORAL_DBSCAN_SQL = CLEAN_INCIDENTS_SQL + """
+, r AS (SELECT incident_id, road_segment_id, epoch_us(timestamp) AS t FROM clean WHERE road_segment_id IS NOT NULL)
+, c AS (
+  SELECT *, count(*) OVER (PARTITION BY road_segment_id ORDER BY t
+                           RANGE BETWEEN 7200000000 PRECEDING AND 7200000000 FOLLOWING) >= 3 AS core
+  FROM r)
+, cores AS (
+  SELECT *, t - lag(t) OVER (PARTITION BY road_segment_id ORDER BY t, incident_id) AS gap FROM c WHERE core)
+, numbered AS (
+  SELECT incident_id, road_segment_id, t,
+         sum(CASE WHEN gap IS NULL OR gap > 7200000000 THEN 1 ELSE 0 END)
+           OVER (PARTITION BY road_segment_id ORDER BY t, incident_id ROWS UNBOUNDED PRECEDING) - 1 AS k
+  FROM cores)
+, loose AS (SELECT incident_id, road_segment_id, t FROM c WHERE NOT core)
+, border AS (
+  SELECT l.incident_id, l.road_segment_id,
+         CASE WHEN p.t IS NOT NULL AND l.t - p.t <= 7200000000 THEN p.k
+              WHEN n.t IS NOT NULL AND n.t - l.t <= 7200000000 THEN n.k ELSE -1 END AS k
+  FROM loose l
+  ASOF LEFT JOIN numbered p ON l.road_segment_id = p.road_segment_id AND l.t >= p.t
+  ASOF LEFT JOIN numbered n ON l.road_segment_id = n.road_segment_id AND l.t < n.t)
+SELECT incident_id, road_segment_id, CAST(k AS BIGINT) AS time_cluster_id FROM numbered
+UNION ALL
+SELECT incident_id, road_segment_id, CAST(k AS BIGINT) AS time_cluster_id FROM border"""
