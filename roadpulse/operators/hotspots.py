@@ -16,6 +16,8 @@ from roadpulse.functions.numeric import exact_mean, int_mean, round_half_even
 from roadpulse.operators.dbscan import spatial_dbscan
 from roadpulse.operators.sequence import with_sequence
 from roadpulse.operators.temporal import cluster_starts, time_clusters
+from roadpulse.operators.zones import haversine_sql
+from roadpulse.sources.incidents import CLEAN_INCIDENTS_SQL
 from roadpulse.sources.schema import HOTSPOT_COLUMNS, HOTSPOT_SCHEMA
 from roadpulse.sources.storage import cut_lineage
 
@@ -124,3 +126,90 @@ def top_hotspots(hotspots: DataFrame, n: int = 20) -> DataFrame:
 
 def empty_hotspots(spark) -> DataFrame:
     return spark.createDataFrame([], HOTSPOT_SCHEMA)
+
+
+# DuckDB SQL of the clustering and hotspot summary, used to test them.  Built
+# as common table expressions over a row source (clean incidents or a time
+# slice of them) so one statement can cluster two slices; ``p`` prefixes the
+# names.  Components use a keyed recursive CTE (label propagation), so the
+# statement must start with WITH RECURSIVE.
+def hotspot_ctes(source: str, p: str) -> str:
+    hav = haversine_sql("a.lat", "a.lon", "b.lat", "b.lon")
+    eps_us = 7200000000
+    return f"""
+, {p}pts AS (SELECT incident_id, lat, lon, row_number() OVER (ORDER BY timestamp, incident_id) AS rk FROM {source})
+, {p}pairs AS (
+  SELECT a.rk AS ra, b.rk AS rb FROM {p}pts a JOIN {p}pts b ON b.lat BETWEEN a.lat - 0.05 AND a.lat + 0.05
+  WHERE {hav} <= 5.0)
+, {p}core AS (SELECT ra AS node FROM {p}pairs GROUP BY ra HAVING count(*) >= 3)
+, {p}edges AS (
+  SELECT x.ra AS src, x.rb AS dst FROM {p}pairs x
+  JOIN {p}core c1 ON x.ra = c1.node JOIN {p}core c2 ON x.rb = c2.node WHERE x.ra <> x.rb)
+, {p}cc(node, comp) USING KEY (node) AS (
+  SELECT node, node FROM {p}core
+  UNION
+  (SELECT e.dst, min(cc.comp) FROM {p}cc AS cc JOIN {p}edges e ON cc.node = e.src
+   JOIN recurring.{p}cc AS rcc ON rcc.node = e.dst
+   GROUP BY e.dst, rcc.comp HAVING min(cc.comp) < rcc.comp))
+, {p}core_lab AS (SELECT node, dense_rank() OVER (ORDER BY comp) - 1 AS cid FROM {p}cc)
+, {p}border AS (
+  SELECT x.ra AS node, min(cl.cid) AS cid FROM {p}pairs x JOIN {p}core_lab cl ON x.rb = cl.node
+  WHERE x.ra NOT IN (SELECT node FROM {p}core) GROUP BY x.ra)
+, {p}spatial AS (
+  SELECT q.incident_id, CAST(coalesce(cl.cid, b.cid, -1) AS BIGINT) AS cluster_id
+  FROM {p}pts q LEFT JOIN {p}core_lab cl ON q.rk = cl.node LEFT JOIN {p}border b ON q.rk = b.node)
+, {p}r AS (
+  SELECT s.incident_id, s.cluster_id, epoch_us(c.timestamp) AS t
+  FROM {p}spatial s JOIN {source} c USING (incident_id) WHERE s.cluster_id >= 0)
+, {p}c AS (
+  SELECT *, count(*) OVER (PARTITION BY cluster_id ORDER BY t
+                           RANGE BETWEEN {eps_us} PRECEDING AND {eps_us} FOLLOWING) >= 3 AS core FROM {p}r)
+, {p}tc AS (SELECT *, t - lag(t) OVER (PARTITION BY cluster_id ORDER BY t, incident_id) AS gap FROM {p}c WHERE core)
+, {p}tn AS (
+  SELECT incident_id, cluster_id, t,
+         sum(CASE WHEN gap IS NULL OR gap > {eps_us} THEN 1 ELSE 0 END)
+           OVER (PARTITION BY cluster_id ORDER BY t, incident_id ROWS UNBOUNDED PRECEDING) - 1 AS k
+  FROM {p}tc)
+, {p}tb AS (
+  SELECT l.incident_id, l.cluster_id,
+         CASE WHEN pv.t IS NOT NULL AND l.t - pv.t <= {eps_us} THEN pv.k
+              WHEN nx.t IS NOT NULL AND nx.t - l.t <= {eps_us} THEN nx.k ELSE -1 END AS k
+  FROM (SELECT * FROM {p}c WHERE NOT core) l
+  ASOF LEFT JOIN {p}tn pv ON l.cluster_id = pv.cluster_id AND l.t >= pv.t
+  ASOF LEFT JOIN {p}tn nx ON l.cluster_id = nx.cluster_id AND l.t < nx.t)
+, {p}tk AS (SELECT incident_id, cluster_id, k FROM {p}tn UNION ALL SELECT incident_id, cluster_id, k FROM {p}tb)
+, {p}st AS (
+  SELECT s.incident_id, s.cluster_id,
+         CAST(CASE WHEN tk.k >= 0 THEN dense_rank() OVER (ORDER BY CASE WHEN tk.k >= 0 THEN (s.cluster_id, tk.k) END)
+                   - 1 ELSE -1 END AS BIGINT) AS st_cluster_id
+  FROM {p}spatial s LEFT JOIN {p}tk tk USING (incident_id))
+, {p}members AS (SELECT c.*, st.st_cluster_id FROM {source} c JOIN {p}st st USING (incident_id) WHERE st.st_cluster_id >= 0)
+, {p}modal AS (
+  SELECT st_cluster_id, arg_min(highway_id, (-n, highway_id)) AS dominant_highway
+  FROM (SELECT st_cluster_id, highway_id, count(*) AS n FROM {p}members WHERE highway_id IS NOT NULL
+        GROUP BY st_cluster_id, highway_id) GROUP BY st_cluster_id)
+, {p}hotspots AS (
+  SELECT m.st_cluster_id AS cluster_id,
+         round_even(CAST(sum(CAST(lat AS DECIMAL(18,6))) AS DOUBLE) / count(lat) * 10000, 0) / 10000 AS center_lat,
+         round_even(CAST(sum(CAST(lon AS DECIMAL(18,6))) AS DOUBLE) / count(lon) * 10000, 0) / 10000 AS center_lon,
+         count(*) AS incident_count,
+         round_even(CAST(sum(severity) AS DOUBLE) / count(severity) * 100, 0) / 100 AS avg_severity,
+         max(severity) AS max_severity,
+         round_even(CAST(max(epoch_us(timestamp)) - min(epoch_us(timestamp)) AS DOUBLE) / 6e7 * 10, 0) / 10
+           AS time_span_minutes,
+         any_value(md.dominant_highway) AS dominant_highway,
+         round_even(CAST(sum(CAST(visibility_km AS DECIMAL(18,2))) AS DOUBLE) / count(visibility_km) * 100, 0) / 100
+           AS avg_visibility
+  FROM {p}members m LEFT JOIN {p}modal md USING (st_cluster_id) GROUP BY m.st_cluster_id)"""
+
+
+_RECURSIVE_CLEAN = CLEAN_INCIDENTS_SQL.replace("WITH clean AS", "WITH RECURSIVE clean AS", 1)
+
+SPATIAL_DBSCAN_SQL = _RECURSIVE_CLEAN + hotspot_ctes("clean", "") + """
+SELECT incident_id, cluster_id FROM spatial"""
+
+ST_DBSCAN_SQL = _RECURSIVE_CLEAN + hotspot_ctes("clean", "") + """
+SELECT incident_id, cluster_id, st_cluster_id FROM st"""
+
+HOTSPOT_SUMMARY_SQL = _RECURSIVE_CLEAN + hotspot_ctes("clean", "") + """
+SELECT * FROM hotspots ORDER BY incident_count DESC, cluster_id"""
