@@ -19,6 +19,7 @@ from roadpulse.functions.geo import chord_for_km, haversine_km
 from roadpulse.functions.grid import cell_of, neighbour_cells
 from roadpulse.functions.numeric import round_half_even
 from roadpulse.operators.alert_state import ledger_alerts
+from roadpulse.operators.hotspots import RECENT_HOTSPOTS_SQL
 from roadpulse.operators.lookup import is_small
 from roadpulse.operators.pairs import radius_join
 from roadpulse.operators.zones import nearest_zone_struct, zone_rows
@@ -194,3 +195,9 @@ def dispatch(hotspots: DataFrame, ledger: DataFrame, zones: DataFrame, as_of_mic
     accepted = cands.join(decisions.where("accepted").select("cluster_id"), "cluster_id")
     alerts = build_alerts(accepted, zones, as_of_micros, params)
     return alerts.orderBy(F.desc("incident_count"), F.asc("cluster_id")).select(*ALERT_COLUMNS), decisions
+
+
+# DuckDB SQL of the alert candidates of the last 24 hours, used to test them.
+ALERT_CANDIDATES_SQL = RECENT_HOTSPOTS_SQL + """
+SELECT * FROM hotspots WHERE incident_count >= 5 AND avg_severity >= 3
+ORDER BY incident_count DESC, cluster_id"""

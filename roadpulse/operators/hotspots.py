@@ -213,3 +213,66 @@ SELECT incident_id, cluster_id, st_cluster_id FROM st"""
 
 HOTSPOT_SUMMARY_SQL = _RECURSIVE_CLEAN + hotspot_ctes("clean", "") + """
 SELECT * FROM hotspots ORDER BY incident_count DESC, cluster_id"""
+
+# Time slices of the clean view: before and from the latest time minus 24 hours.
+_SLICES = """
+, latest AS (SELECT max(epoch_us(timestamp)) AS t FROM clean)
+, past AS (SELECT c.* FROM clean c, latest WHERE epoch_us(c.timestamp) < latest.t - 86400000000)
+, recent AS (SELECT c.* FROM clean c, latest WHERE epoch_us(c.timestamp) >= latest.t - 86400000000)"""
+
+
+def emerging_sql(current: str, baseline: str) -> str:
+    """Score rows of ``current`` against the means of ``baseline`` (both hotspot CTEs)."""
+    return f"""
+, bmeans AS (
+  SELECT CAST(sum(incident_count) AS DOUBLE) / count(*) AS bc,
+         CAST(sum(CAST(avg_severity AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS bs, count(*) AS n
+  FROM {baseline})
+, emerging AS (
+  SELECT h.*, CASE WHEN m.n = 0 THEN 1.0 ELSE
+           round_even((CAST(h.incident_count AS DOUBLE) / greatest(m.bc, 1.0)
+                       + h.avg_severity / greatest(m.bs, 1.0)) / 2 * 1000, 0) / 1000 END AS anomaly_score
+  FROM {current} h, bmeans m)
+SELECT *, CASE WHEN (SELECT n FROM bmeans) = 0 THEN true ELSE anomaly_score > 1.5 END AS is_emerging
+FROM emerging ORDER BY anomaly_score DESC, cluster_id"""
+
+
+_ALL = _RECURSIVE_CLEAN + hotspot_ctes("clean", "")
+
+DROP_NOISE_SQL = _ALL + """
+SELECT c.incident_id, c.timestamp, c.lat, c.lon, c.highway_id, c.severity, c.road_segment_id,
+       st.cluster_id, st.st_cluster_id
+FROM clean c JOIN st USING (incident_id) WHERE st.st_cluster_id <> -1"""
+
+HOTSPOTS_BY_HIGHWAY_SQL = _ALL + """
+SELECT dominant_highway, count(*) AS hotspots FROM hotspots GROUP BY dominant_highway
+ORDER BY hotspots DESC, dominant_highway NULLS LAST"""
+
+TOP_HOTSPOTS_SQL = _ALL + """
+SELECT * FROM hotspots ORDER BY incident_count DESC, cluster_id LIMIT 20"""
+
+EMERGING_HOTSPOTS_SQL = _ALL + emerging_sql("hotspots", "hotspots")
+
+CLUSTER_STATS_SQL = _ALL + """
+, bmeans AS (
+  SELECT CAST(sum(incident_count) AS DOUBLE) / count(*) AS bc,
+         CAST(sum(CAST(avg_severity AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS bs, count(*) AS n FROM hotspots)
+, scored AS (
+  SELECT CASE WHEN m.n = 0 THEN true ELSE
+           round_even((CAST(h.incident_count AS DOUBLE) / greatest(m.bc, 1.0)
+                       + h.avg_severity / greatest(m.bs, 1.0)) / 2 * 1000, 0) / 1000 > 1.5 END AS is_emerging
+  FROM hotspots h, bmeans m)
+SELECT count(DISTINCT cluster_id) FILTER (WHERE cluster_id <> -1) AS spatial_clusters,
+       count(*) FILTER (WHERE cluster_id = -1) AS spatial_noise,
+       count(DISTINCT st_cluster_id) FILTER (WHERE st_cluster_id <> -1) AS st_clusters,
+       count(*) FILTER (WHERE st_cluster_id = -1) AS st_noise,
+       (SELECT count(*) FROM scored WHERE is_emerging) AS emerging
+FROM st"""
+
+HOTSPOT_BASELINE_SQL = _RECURSIVE_CLEAN + _SLICES + hotspot_ctes("past", "b_") + """
+SELECT * FROM b_hotspots ORDER BY incident_count DESC, cluster_id"""
+
+EMERGING_HOTSPOT_RUN_SQL = (_RECURSIVE_CLEAN + _SLICES + hotspot_ctes("past", "b_") + hotspot_ctes("recent", "c_")
+                            + emerging_sql("c_hotspots", "b_hotspots"))
+
+RECENT_HOTSPOTS_SQL = _RECURSIVE_CLEAN + _SLICES + hotspot_ctes("recent", "")
