@@ -163,7 +163,7 @@ EXPIRE_RESULT_SCHEMA = T.StructType([
 
 
 # DuckDB SQL of the alert state at the latest change time; ``state`` holds it.
-_LEDGER_CTE = """
+LEDGER_CTE = """
 WITH ledger AS (SELECT DISTINCT * FROM alert_ledger)
 , changes_norm AS (
   SELECT change_id, alert_id, lower(trim(new_status)) AS new_status, changed_at
@@ -172,7 +172,7 @@ WITH ledger AS (SELECT DISTINCT * FROM alert_ledger)
   SELECT * FROM changes_norm
   WHERE new_status IN ('resolved', 'expired') AND alert_id IN (SELECT alert_id FROM ledger))"""
 
-_STATE_AT = """
+STATE_AT_CTE = """
 , applicable AS (
   SELECT k.* FROM known_changes k CROSS JOIN as_of_time WHERE epoch_us(k.changed_at) <= as_of_time.t)
 , last_change AS (
@@ -186,8 +186,8 @@ _STATE_AT = """
   FROM ledger l CROSS JOIN as_of_time LEFT JOIN last_change c ON l.alert_id = c.alert_id
   WHERE epoch_us(l.timestamp) <= as_of_time.t)"""
 
-STATE_AT_LATEST_CHANGE_CTE = _LEDGER_CTE + """
-, as_of_time AS (SELECT max(epoch_us(changed_at)) AS t FROM alert_status_changes)""" + _STATE_AT
+STATE_AT_LATEST_CHANGE_CTE = LEDGER_CTE + """
+, as_of_time AS (SELECT max(epoch_us(changed_at)) AS t FROM alert_status_changes)""" + STATE_AT_CTE
 
 ALERT_CURRENT_STATE_SQL = STATE_AT_LATEST_CHANGE_CTE + """
 SELECT * FROM state"""
@@ -214,8 +214,8 @@ SELECT z.zone_id, z.name, count(s.alert_id) AS active_alerts
 FROM response_zones z LEFT JOIN state s ON s.assigned_zone = z.zone_id AND s.status = 'active'
 GROUP BY z.zone_id, z.name, z.zone_order ORDER BY z.zone_order"""
 
-EXPIRE_ALERTS_SQL = _LEDGER_CTE + """
-, as_of_time AS (SELECT max(epoch_us(timestamp)) AS t FROM alert_ledger)""" + _STATE_AT + """
+EXPIRE_ALERTS_SQL = LEDGER_CTE + """
+, as_of_time AS (SELECT max(epoch_us(timestamp)) AS t FROM alert_ledger)""" + STATE_AT_CTE + """
 SELECT s.alert_id, s.timestamp,
        CASE WHEN epoch_us(s.timestamp) < as_of_time.t - 24 * 3600000000 THEN 'expired' ELSE s.status END AS status
 FROM state s CROSS JOIN as_of_time"""
@@ -224,7 +224,7 @@ RESOLVE_ALERTS_SQL = """
 SELECT change_id, alert_id, alert_id IN (SELECT alert_id FROM alert_ledger) AS known
 FROM alert_status_changes WHERE lower(trim(new_status)) = 'resolved'"""
 
-RESOLUTION_TIMES_SQL = _LEDGER_CTE + """
+RESOLUTION_TIMES_SQL = LEDGER_CTE + """
 , firsts AS (
   SELECT l.alert_id, any_value(l.assigned_zone) AS zone,
          min(epoch_us(c.changed_at)) - any_value(epoch_us(l.timestamp)) AS us

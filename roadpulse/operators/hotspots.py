@@ -203,19 +203,19 @@ def hotspot_ctes(source: str, p: str) -> str:
   FROM {p}members m LEFT JOIN {p}modal md USING (st_cluster_id) GROUP BY m.st_cluster_id)"""
 
 
-_RECURSIVE_CLEAN = CLEAN_INCIDENTS_SQL.replace("WITH clean AS", "WITH RECURSIVE clean AS", 1)
+RECURSIVE_CLEAN_SQL = CLEAN_INCIDENTS_SQL.replace("WITH clean AS", "WITH RECURSIVE clean AS", 1)
 
-SPATIAL_DBSCAN_SQL = _RECURSIVE_CLEAN + hotspot_ctes("clean", "") + """
+SPATIAL_DBSCAN_SQL = RECURSIVE_CLEAN_SQL + hotspot_ctes("clean", "") + """
 SELECT incident_id, cluster_id FROM spatial"""
 
-ST_DBSCAN_SQL = _RECURSIVE_CLEAN + hotspot_ctes("clean", "") + """
+ST_DBSCAN_SQL = RECURSIVE_CLEAN_SQL + hotspot_ctes("clean", "") + """
 SELECT incident_id, cluster_id, st_cluster_id FROM st"""
 
-HOTSPOT_SUMMARY_SQL = _RECURSIVE_CLEAN + hotspot_ctes("clean", "") + """
+HOTSPOT_SUMMARY_SQL = RECURSIVE_CLEAN_SQL + hotspot_ctes("clean", "") + """
 SELECT * FROM hotspots ORDER BY incident_count DESC, cluster_id"""
 
 # Time slices of the clean view: before and from the latest time minus 24 hours.
-_SLICES = """
+TIME_SLICES_CTE = """
 , latest AS (SELECT max(epoch_us(timestamp)) AS t FROM clean)
 , past AS (SELECT c.* FROM clean c, latest WHERE epoch_us(c.timestamp) < latest.t - 86400000000)
 , recent AS (SELECT c.* FROM clean c, latest WHERE epoch_us(c.timestamp) >= latest.t - 86400000000)"""
@@ -237,7 +237,7 @@ SELECT *, CASE WHEN (SELECT n FROM bmeans) = 0 THEN true ELSE anomaly_score > 1.
 FROM emerging ORDER BY anomaly_score DESC, cluster_id"""
 
 
-_ALL = _RECURSIVE_CLEAN + hotspot_ctes("clean", "")
+_ALL = RECURSIVE_CLEAN_SQL + hotspot_ctes("clean", "")
 
 DROP_NOISE_SQL = _ALL + """
 SELECT c.incident_id, c.timestamp, c.lat, c.lon, c.highway_id, c.severity, c.road_segment_id,
@@ -269,10 +269,10 @@ SELECT count(DISTINCT cluster_id) FILTER (WHERE cluster_id <> -1) AS spatial_clu
        (SELECT count(*) FROM scored WHERE is_emerging) AS emerging
 FROM st"""
 
-HOTSPOT_BASELINE_SQL = _RECURSIVE_CLEAN + _SLICES + hotspot_ctes("past", "b_") + """
+HOTSPOT_BASELINE_SQL = RECURSIVE_CLEAN_SQL + TIME_SLICES_CTE + hotspot_ctes("past", "b_") + """
 SELECT * FROM b_hotspots ORDER BY incident_count DESC, cluster_id"""
 
-EMERGING_HOTSPOT_RUN_SQL = (_RECURSIVE_CLEAN + _SLICES + hotspot_ctes("past", "b_") + hotspot_ctes("recent", "c_")
+EMERGING_HOTSPOT_RUN_SQL = (RECURSIVE_CLEAN_SQL + TIME_SLICES_CTE + hotspot_ctes("past", "b_") + hotspot_ctes("recent", "c_")
                             + emerging_sql("c_hotspots", "b_hotspots"))
 
-RECENT_HOTSPOTS_SQL = _RECURSIVE_CLEAN + _SLICES + hotspot_ctes("recent", "")
+RECENT_HOTSPOTS_SQL = RECURSIVE_CLEAN_SQL + TIME_SLICES_CTE + hotspot_ctes("recent", "")

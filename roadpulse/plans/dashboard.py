@@ -17,8 +17,9 @@ from roadpulse.functions.numeric import exact_mean, round_half_even
 from roadpulse.operators import dispatch as dp
 from roadpulse.operators import hotspots as hs
 from roadpulse.operators import reports, risk
-from roadpulse.operators.alert_state import alert_current_state
-from roadpulse.operators.risk import filter_since
+from roadpulse.operators.alert_state import LEDGER_CTE, STATE_AT_CTE, alert_current_state
+from roadpulse.operators.hotspots import RECURSIVE_CLEAN_SQL, TIME_SLICES_CTE, hotspot_ctes
+from roadpulse.operators.risk import SEGMENT_RISK_CTE, filter_since
 from roadpulse.plans import dispatch_jobs, inputs
 from roadpulse.sources import tables
 from roadpulse.sources.incidents import micros_literal
@@ -111,3 +112,23 @@ def run_export_snapshot(spark: SparkSession, folder: str, target: str | None = N
     series = reports.incident_series(clean, 1.0)
     return write_snapshot({"hotspots": hot, "risk_scores": scores, "alerts": alerts, "incident_series": series},
                           target)
+
+
+# DuckDB SQL of the KPIs of the whole history at its latest time, used to test them.
+KPIS_SQL = (RECURSIVE_CLEAN_SQL + TIME_SLICES_CTE + hotspot_ctes("recent", "h_") + SEGMENT_RISK_CTE
+            + LEDGER_CTE.replace("WITH ledger AS", ", ledger AS", 1)
+            + """
+, as_of_time AS (SELECT max(epoch_us(timestamp)) AS t FROM clean)""" + STATE_AT_CTE + """
+, last_hour AS (SELECT c.* FROM clean c, latest WHERE epoch_us(c.timestamp) >= latest.t - 3600000000)
+SELECT least(20, (SELECT count(*) FROM h_hotspots)) AS active_hotspots,
+       (SELECT count(*) FROM last_hour) AS incidents_last_hour,
+       (SELECT count(*) FROM recent) AS incidents_last_24h,
+       (SELECT count(*) FROM state WHERE status = 'active') AS active_alerts,
+       coalesce((SELECT round_even(CAST(sum(CAST(distance_to_zone_km AS DECIMAL(18,1))) AS DOUBLE) / count(*) * 10, 0) / 10
+                 FROM state WHERE status = 'active'), 0.0) AS avg_response_distance_km,
+       coalesce((SELECT round_even(CAST(sum(severity) AS DOUBLE) / count(severity) * 100, 0) / 100 FROM last_hour), 0.0)
+         AS avg_severity_last_hour,
+       coalesce((SELECT round_even(100.0 * (CAST(sum(is_sandstorm) AS DOUBLE) / count(is_sandstorm)) * 10, 0) / 10
+                 FROM recent), 0.0) AS sandstorm_incident_pct,
+       (SELECT count(*) FROM risk_levels WHERE risk_level = 'critical') AS critical_segments,
+       (SELECT count(*) FROM risk_levels) AS total_segments_monitored""")
