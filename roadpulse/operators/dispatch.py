@@ -22,7 +22,7 @@ from roadpulse.operators.alert_state import ledger_alerts
 from roadpulse.operators.hotspots import RECENT_HOTSPOTS_SQL
 from roadpulse.operators.lookup import is_small
 from roadpulse.operators.pairs import radius_join
-from roadpulse.operators.zones import nearest_zone_struct, zone_rows
+from roadpulse.operators.zones import haversine_sql, nearest_zone_struct, zone_rows
 from roadpulse.sources.incidents import micros_literal
 from roadpulse.sources.schema import HOTSPOT_COLUMNS
 from roadpulse.sources.storage import cut_lineage
@@ -201,3 +201,48 @@ def dispatch(hotspots: DataFrame, ledger: DataFrame, zones: DataFrame, as_of_mic
 ALERT_CANDIDATES_SQL = RECENT_HOTSPOTS_SQL + """
 SELECT * FROM hotspots WHERE incident_count >= 5 AND avg_severity >= 3
 ORDER BY incident_count DESC, cluster_id"""
+
+_CANDIDATES_CTE = """
+, cands AS (SELECT * FROM hotspots WHERE incident_count >= 5 AND avg_severity >= 3)
+, as_of AS (SELECT max(epoch_us(timestamp)) AS t FROM clean)"""
+
+# Candidates not blocked by a ledger alert raised within 30 minutes before as_of, closer than 10 km.
+COOLDOWN_FILTER_SQL = RECENT_HOTSPOTS_SQL + _CANDIDATES_CTE + f"""
+, recent_alerts AS (
+  SELECT DISTINCT a.alert_id, a.lat, a.lon FROM alert_ledger a, as_of
+  WHERE epoch_us(a.timestamp) BETWEEN as_of.t - 1800000000 AND as_of.t)
+SELECT c.* FROM cands c
+WHERE NOT EXISTS (
+  SELECT 1 FROM recent_alerts b
+  WHERE {haversine_sql('c.center_lat', 'c.center_lon', 'b.lat', 'b.lon')} < 10.0)
+ORDER BY incident_count DESC, cluster_id"""
+
+def suppression_sql(hotspots: str) -> str:
+    """DuckDB CTEs and query of the greedy walk over the candidates of ``hotspots``.
+
+    Candidates are visited in rank order carrying the centres accepted so far;
+    one is accepted when no accepted centre lies closer than 10 km.
+    """
+    near = haversine_sql("k.lat", "k.lon", "r.lat", "r.lon")
+    return f"""
+, ranked AS (
+  SELECT cluster_id, center_lat AS lat, center_lon AS lon,
+         row_number() OVER (ORDER BY incident_count DESC, cluster_id) AS rank
+  FROM {hotspots} WHERE incident_count >= 5 AND avg_severity >= 3)
+, walk(rank, kept) AS (
+  SELECT 0, CAST([] AS STRUCT(cid BIGINT, lat DOUBLE, lon DOUBLE)[])
+  UNION ALL
+  SELECT w.rank + 1,
+         CASE WHEN len(list_filter(w.kept, lambda k: {near} < 10.0)) = 0
+              THEN list_append(w.kept, {{'cid': r.cluster_id, 'lat': r.lat, 'lon': r.lon}})
+              ELSE w.kept END
+  FROM walk w JOIN ranked r ON r.rank = w.rank + 1)
+, final AS (SELECT kept FROM walk ORDER BY rank DESC LIMIT 1)
+SELECT r.cluster_id, CAST(r.rank AS BIGINT) AS rank,
+       coalesce(list_contains(list_transform((SELECT kept FROM final), lambda k: k.cid), r.cluster_id), false)
+         AS accepted
+FROM ranked r"""
+
+
+# Greedy suppression of the alert candidates of the last 24 hours.
+SUPPRESS_DUPLICATES_SQL = RECENT_HOTSPOTS_SQL + suppression_sql("hotspots")

@@ -80,3 +80,21 @@ def test_snapshot_writes_empty_tables(spark, tmp_path):
     out = {r.table_name: r.rows for r in dashboard.write_snapshot({"hotspots": empty}, target).collect()}
     assert out == {"hotspots": 0}
     assert spark.read.parquet(f"{target}/hotspots").columns == empty.columns
+
+
+def test_suppression_matches_sql_walk(spark):
+    import duckdb
+
+    # Made-up candidates: a chain along a meridian plus a tight group and a far one.
+    rows = [(10, 24.00, 46.0, 9, 3.0), (11, 24.07, 46.0, 8, 3.0), (12, 24.14, 46.0, 7, 3.0),
+            (20, 26.00, 46.0, 9, 3.5), (21, 26.01, 46.01, 9, 3.2), (22, 26.05, 46.02, 6, 4.0),
+            (30, 30.00, 40.0, 12, 3.0), (31, 30.00, 40.0, 4, 3.0)]
+    hot = _hot(spark, rows)
+    got = sorted(tuple(r) for r in dp.greedy_suppression(dp.ranked(dp.alert_candidates(hot))).collect())
+    con = duckdb.connect()
+    con.execute("CREATE TABLE hot AS SELECT * FROM (VALUES " + ", ".join(
+        f"({c}, {la}, {lo}, {n}, {s})" for c, la, lo, n, s in rows)
+        + ") t(cluster_id, center_lat, center_lon, incident_count, avg_severity)")
+    want = sorted(con.execute("WITH RECURSIVE hs AS (SELECT * FROM hot)" + dp.suppression_sql("hs")).fetchall())
+    assert got == want
+    assert {c: a for c, _, a in got} == {30: True, 10: True, 20: True, 21: False, 11: False, 12: True, 22: False}
