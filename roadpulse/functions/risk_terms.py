@@ -13,8 +13,13 @@ RISK_BANDS = (("low", 0.0, 25.0), ("moderate", 25.0, 50.0), ("high", 50.0, 75.0)
 
 
 def hour_multiplier(ts, params: RiskParams = RiskParams()) -> Column:
-    """1.4 in the rush hours 6-8 and 16-18, 1.3 for 0-4 at night, else 1.0 (UTC hours)."""
-    h = F.hour(F.col(ts) if isinstance(ts, str) else ts)
+    """1.4 in the rush hours 6-8 and 16-18, 1.3 for 0-4 at night, else 1.0 (UTC hours).
+
+    The hour is taken from the epoch microseconds, so it is the UTC hour
+    whatever the session time zone.
+    """
+    us = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    h = F.floor(F.pmod(us, F.lit(86_400_000_000)) / F.lit(3_600_000_000))
     return (F.when(h.between(6, 8) | h.between(16, 18), F.lit(params.rush_hour_multiplier))
             .when(h.between(0, 4), F.lit(params.late_night_multiplier))
             .otherwise(F.lit(1.0)))
