@@ -75,11 +75,18 @@ def segment_risk(clean: DataFrame, road_weights: DataFrame, weather_factors: Dat
 
 
 def filter_since(clean: DataFrame, reference_micros: int | None, hours: float) -> DataFrame:
-    """Rows with timestamp >= T - hours; no upper bound (later rows stay)."""
+    """Rows with timestamp >= T - hours; no upper bound (later rows stay).
+
+    On a clean table stored by event_date the matching date bound prunes the
+    scan to the partitions the time range touches.
+    """
     if reference_micros is None:
         return clean.limit(0)
     cutoff = micros_literal(int(reference_micros - hours * 3_600_000_000))
-    return clean.where(F.col("timestamp") >= cutoff)
+    keep = F.col("timestamp") >= cutoff
+    if "event_date" in clean.columns:
+        keep = keep & (F.col("event_date") >= F.to_date(cutoff))
+    return clean.where(keep)
 
 
 def segment_risk_24h(clean: DataFrame, road_weights: DataFrame, weather_factors: DataFrame,
