@@ -116,9 +116,8 @@ def within_edits(a: str, b: str, max_edits: int) -> Column:
     up the first i + t - max_edits characters of ``b``.
     """
     k = max_edits
-    letters = F.split(b, "")
 
-    def step(state: Column, char: Column) -> Column:
+    def step(letters: Column, state: Column, char: Column) -> Column:
         equal = F.lit(0)
         for t in range(2 * k + 1):
             hit = F.get(letters, state["i"] + (t - k)) == char
@@ -134,19 +133,49 @@ def within_edits(a: str, b: str, max_edits: int) -> Column:
         return F.struct((state["i"] + 1).alias("i"), *[m.alias(f"m{d}") for d, m in enumerate(masks)])
 
     start = F.struct(F.lit(0).alias("i"), *[F.lit(((1 << (d + 1)) - 1) << k).alias(f"m{d}") for d in range(k + 1)])
-    last = F.aggregate(F.split(a, ""), start, step, lambda state: state[f"m{k}"])
+    # The outer transform binds the letters of b, which are then split once per pair and not once per step.
+    last = F.transform(F.array(F.split(b, "")), lambda letters: F.aggregate(
+        F.filter(F.split(a, ""), lambda char: char != ""), start, lambda state, char: step(letters, state, char), lambda state: state[f"m{k}"]))[0]
     difference = F.length(b) - F.length(a)
     return (F.abs(difference) <= k) & (F.expr("CAST(0 AS INT)") != last.bitwiseAND(
         F.element_at(F.array(*[F.lit(1 << t) for t in range(2 * k + 1)]),
                      F.greatest(F.lit(1), F.least(F.lit(2 * k + 1), difference + k + 1)))))
 
 
+def _differing_parts(pairs: DataFrame) -> DataFrame:
+    """Cut the common beginning and end off the texts ``a`` and ``b``; neither adds edits.
+
+    Both lengths are found by doubling steps from large to small.
+    """
+    steps = "array(" + ", ".join(str(1 << i) for i in range(24, -1, -1)) + ")"
+    begin = (f"aggregate({steps}, 0, (p, s) -> if(p + s <= shorter AND "
+             "substring(a, p + 1, s) = substring(b, p + 1, s), p + s, p))")
+    end = (f"aggregate({steps}, 0, (p, s) -> if(p + s <= shorter - begin AND "
+           "substring(a, length_a - p - s + 1, s) = substring(b, length_b - p - s + 1, s), p + s, p))")
+    middle = ("named_struct('a', substring(a, begin + 1, length_a - begin - end), "
+              "'b', substring(b, begin + 1, length_b - begin - end))")
+    # Lambda variables hold what is used more than once, so that it is computed once.
+    bound = f"transform(array({begin}), begin -> transform(array({end}), end -> {middle})[0])[0]"
+    sized = pairs.withColumns({"length_a": F.length("a"), "length_b": F.length("b")}).withColumn(
+        "shorter", F.least("length_a", "length_b"))
+    return cut_lineage(sized.select("src", "dst", F.expr(bound).alias("m"))).select("src", "dst", "m.a", "m.b")
+
+
+def _share_a_segment(a: str, b: str, max_edits: int) -> Column:
+    """Whether one of ``max_edits + 1`` segments of ``a`` occurs in ``b``, as it must within that many edits."""
+    parts = max_edits + 1
+    cuts = [f"CAST(length({a}) * {i} DIV {parts} AS INT)" for i in range(parts + 1)]
+    return F.expr(" OR ".join(f"contains({b}, substring({a}, {x} + 1, {y} - {x}))" for x, y in zip(cuts, cuts[1:])))
+
+
 def line_links(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(src, dst): keys of different lines that match within ``max_edits`` edits."""
     pairs, texts = candidate_pairs(lines.where(F.length("line") >= min_chars), max_edits)
     both = (pairs.join(texts.select(F.col("line_key").alias("src"), F.col("line").alias("a")), "src")
             .join(texts.select(F.col("line_key").alias("dst"), F.col("line").alias("b")), "dst"))
-    return both.where(within_edits("a", "b", max_edits)).select("src", "dst")
+    middles = _differing_parts(both.where(F.abs(F.length("a") - F.length("b")) <= max_edits))
+    likely = middles.where(_share_a_segment("a", "b", max_edits))
+    return likely.where(within_edits("a", "b", max_edits)).select("src", "dst")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS,

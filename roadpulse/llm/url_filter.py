@@ -20,9 +20,7 @@ an empty table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import read_table
@@ -61,9 +59,13 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 def _grams(text: Column) -> Column:
     """Every character of the text and its end mark, each behind its context."""
     padded = F.encode(F.concat(F.lit("\u0002" * CONTEXT), text, F.lit("\u0003")), "UTF-32")
-    last = F.octet_length(padded) / _CHAR - CONTEXT - 1
-    return F.transform(F.sequence(F.lit(0), last.cast("int")),
-                       lambda i: F.substring(padded, i * _CHAR + 1, F.lit((CONTEXT + 1) * _CHAR)))
+
+    def cut(p: Column) -> Column:
+        last = (F.octet_length(p) / _CHAR - CONTEXT - 1).cast("int")
+        return F.transform(F.sequence(F.lit(0), last),
+                           lambda i: F.substring(p, i * _CHAR + 1, F.lit((CONTEXT + 1) * _CHAR)))
+
+    return F.transform(F.array(padded), cut)[0]
 
 
 def log_ratios(grams: DataFrame) -> DataFrame:
