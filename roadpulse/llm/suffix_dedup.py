@@ -53,14 +53,17 @@ def _slices(batches: Iterator[pa.RecordBatch], text_column: int) -> Iterator[pa.
                 yield batch.slice(a, b - a)
 
 
-def _hashes(text: np.ndarray) -> dict[int, np.ndarray]:
-    """Hashes of the 16 and of the 64 bytes that start at each position."""
-    out = {}
-    h = (text.astype(np.uint64) + np.uint64(1)) * _MIX[0]
-    for level, width in enumerate((1, 2, 4, 8, 16, 32)):
-        h = h[:-width] * _MIX[level] + (h[width:] ^ (h[width:] >> np.uint64(29)))
-        out[2 * width] = h
-    return {16: out[16], 64: out[64]}
+def _hashes(text: np.ndarray, widest: int) -> dict[int, np.ndarray]:
+    """By width (powers of two up to ``widest``), the hash of the bytes that start at each position."""
+    out = {1: (text.astype(np.uint64) + np.uint64(1)) * _MIX[0]}
+    width = 1
+    while 2 * width <= widest:
+        h = out[width]
+        out[2 * width] = h[:-width] * _MIX[width.bit_length() % 6] + (h[width:] ^ (h[width:] >> np.uint64(29)))
+        if width != ANCHOR:
+            del out[width]
+        width *= 2
+    return out
 
 
 def _slide(values: np.ndarray, window: int, pick: np.ufunc) -> np.ndarray:
@@ -73,21 +76,22 @@ def _slide(values: np.ndarray, window: int, pick: np.ufunc) -> np.ndarray:
 
 
 def anchors(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of a text's anchors, their hashes, and hashes of their surroundings."""
+    """Positions of a text's anchors, their hashes, and hashes of their surroundings; ``length`` is over 16."""
     if len(text) < length:
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
-    h = _hashes(text)
-    short = h[16]
+    wide = 1 << (length.bit_length() - 1)
+    h = _hashes(text, wide)
+    short = h[ANCHOR]
     rank = ((short ^ (short >> np.uint64(31))) * _MIX[5] >> np.uint64(32)).astype(np.uint32)
     window = length - ANCHOR + 1
     lowest = _slide(rank, window, np.minimum)
     edge = np.zeros(window - 1, np.uint32)
     at = np.flatnonzero(_slide(np.concatenate((edge, lowest, edge)), window, np.maximum) == rank)
     begin, end = surroundings(at, len(text), length)
-    around = h[64][begin] * _MIX[1]
-    around = (around ^ (around >> np.uint64(33))) + h[64][np.minimum(begin + 64, end - 64)] * _MIX[2]
-    around = (around ^ (around >> np.uint64(33))) + h[64][end - 64] * _MIX[3]
-    around += ((at - begin) * 1024 + end - at).astype(np.uint64) * _MIX[4]
+    around = np.zeros(len(at), np.uint64)
+    for step in range(4):  # four wide pieces cover any surroundings
+        around = (around ^ (around >> np.uint64(33))) * _MIX[step + 1] + h[wide][np.minimum(begin + step * wide, end - wide)]
+    around += ((at - begin) * 65536 + end - at).astype(np.uint64) * _MIX[4]
     return at, short[at], around
 
 
