@@ -43,19 +43,15 @@ def _is_star_forest(e: DataFrame) -> bool:
     return multi.unionByName(chained.select(F.col("n").alias("b"), F.lit(0).cast("long").alias("count"))).isEmpty()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Map every node to the smallest node id of its component.
 
     ``edges`` has long columns (src, dst); ``nodes`` has a long column ``node``
     and may hold nodes without edges.  Returns (node, component).
     """
     e = cut_lineage(_normalise(edges, "src", "dst"))
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = cut_lineage(_small_star(cut_lineage(_large_star(e))))
-    else:
-        raise RuntimeError("connected components did not converge")
     leaf = e.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return (nodes.select("node").distinct().join(leaf, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))

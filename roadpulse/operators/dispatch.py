@@ -99,7 +99,7 @@ def ranked(candidates: DataFrame) -> DataFrame:
 
 
 def greedy_suppression(ranked_cands: DataFrame, blocked: DataFrame | None = None,
-                       params: AlertParams = AlertParams(), max_rounds: int = 10_000) -> DataFrame:
+                       params: AlertParams = AlertParams()) -> DataFrame:
     """Greedy acceptance in rank order as parallel rounds; returns (cluster_id, rank, accepted).
 
     Each round accepts every undecided candidate with no undecided conflicting
@@ -122,7 +122,7 @@ def greedy_suppression(ranked_cands: DataFrame, blocked: DataFrame | None = None
                  .select("cluster_id", "rank", F.when(F.col("_b"), F.lit("suppressed"))
                          .otherwise(F.col("state")).alias("state")))
     state = cut_lineage(state)
-    for _ in range(max_rounds):
+    while True:
         open_ = state.where(F.col("state") == "undecided").select("cluster_id")
         if open_.isEmpty():
             break

@@ -45,7 +45,7 @@ def order_incidents(clean: DataFrame) -> DataFrame:
     """Clean incidents in (timestamp, incident_id) order with their 1-based position."""
     rows = clean.select("incident_id", "timestamp", "road_segment_id", "severity")
     seq = with_sequence(rows, ["timestamp", "incident_id"], "seq", 1)
-    return seq.select("seq", "incident_id", "timestamp", "road_segment_id", "severity")
+    return seq.select("seq", "incident_id", "timestamp", "road_segment_id", "severity").orderBy("seq")
 
 
 def sample_incidents(clean: DataFrame, n: int = 2000, seed: int = 42) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from roadpulse.config import RiskParams
 from roadpulse.functions.numeric import exact_mean, int_mean, round_half_even
 from roadpulse.functions.risk_terms import decay_weight, hour_multiplier, risk_level
+from roadpulse.functions.times import day_start_micros, utc_date
 from roadpulse.operators.lookup import join_small
 from roadpulse.sources.incidents import CLEAN_INCIDENTS_SQL, latest_micros, micros_literal
 from roadpulse.sources.schema import RISK_COLUMNS
@@ -85,7 +86,7 @@ def filter_since(clean: DataFrame, reference_micros: int | None, hours: float) -
     cutoff = micros_literal(int(reference_micros - hours * 3_600_000_000))
     keep = F.col("timestamp") >= cutoff
     if "event_date" in clean.columns:
-        keep = keep & (F.col("event_date") >= F.to_date(cutoff))
+        keep = keep & (F.col("event_date") >= utc_date(cutoff))
     return clean.where(keep)
 
 
@@ -171,8 +172,8 @@ def daily_risk(clean: DataFrame, road_weights: DataFrame, weather_factors: DataF
     The rows of day D are those in [D 00:00, D+1 00:00), scored at D+1 00:00.
     One aggregate over (day, segment) covers the whole history at once.
     """
-    day = F.to_date(F.col("timestamp"))
-    ref = F.unix_micros(F.date_add(day, 1).cast("timestamp"))
+    day = utc_date(F.col("timestamp"))
+    ref = day_start_micros(F.date_add(day, 1))
     rows = clean.withColumn("day", day).withColumn("_ref_us", ref)
     out = _score_segments(rows, road_weights, weather_factors, ["day"], params)
     return out.select("day", "road_segment_id", "risk_score", "risk_level", "incident_count")

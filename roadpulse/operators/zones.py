@@ -1,14 +1,16 @@
 """Nearest response zone of points, and per-zone incident load.
 
-Zones are a short dimension table.  After a size check they are turned into
-one expression per row: the struct (distance, zone_order, zone_id, name) of
-every zone, reduced with ``least`` so the nearest wins and the declaration
-order breaks ties.  No join or shuffle is needed and the expression stays in
-generated code.
+Zones are a dimension table, turned into one expression per row: the struct
+(distance, zone_order, zone_id, name) of every zone, of which the least is the
+nearest, with the declaration order breaking ties.  No join or shuffle is needed.
+A few zones become one term each, which stays in generated code; more become a
+constant array that every row is held against.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,14 @@ from roadpulse.functions.geo import haversine_km
 from roadpulse.functions.numeric import round_half_even
 from roadpulse.sources.incidents import CLEAN_INCIDENTS_SQL
 
-# Largest zone table folded into a per-row expression.
-ZONE_LIMIT = 512
+# Up to so many zones become a term each of the generated code.
+INLINE_ZONES = 64
+_ZONE_ARRAY = "array<struct<zone_order:int,zone_id:string,name:string,lat:double,lon:double>>"
 
 
 def zone_rows(zones: DataFrame) -> list:
-    """The zones, in declaration order, after checking the table is small."""
-    rows = zones.select("zone_order", "zone_id", "name", "lat", "lon").limit(ZONE_LIMIT + 1).collect()
-    if len(rows) > ZONE_LIMIT:
-        raise ValueError(f"more than {ZONE_LIMIT} response zones; nearest-zone search needs a spatial index")
+    """The zones in declaration order."""
+    rows = zones.select("zone_order", "zone_id", "name", "lat", "lon").collect()
     return sorted(rows, key=lambda r: r["zone_order"])
 
 
@@ -32,6 +33,12 @@ def nearest_zone_struct(lat: Column, lon: Column, zones: list) -> Column:
     """Struct (distance_km, zone_order, zone_id, name) of the nearest zone; null if no zones."""
     if not zones:
         return F.lit(None).cast("struct<distance_km:double,zone_order:int,zone_id:string,name:string>")
+    if len(zones) > INLINE_ZONES:
+        fields = ("zone_order", "zone_id", "name", "lat", "lon")
+        held = F.from_json(F.lit(json.dumps([{f: z[f] for f in fields} for z in zones])), _ZONE_ARRAY)
+        return F.array_min(F.transform(held, lambda z: F.struct(
+            haversine_km(lat, lon, z["lat"], z["lon"]).alias("distance_km"), z["zone_order"].alias("zone_order"),
+            z["zone_id"].alias("zone_id"), z["name"].alias("name"))))
     cands = [F.struct(haversine_km(lat, lon, F.lit(float(z["lat"])), F.lit(float(z["lon"]))).alias("distance_km"),
                       F.lit(int(z["zone_order"])).alias("zone_order"),
                       F.lit(z["zone_id"]).alias("zone_id"),

@@ -78,7 +78,7 @@ def write_snapshot(tables_by_name: dict[str, DataFrame], target: str) -> DataFra
     """Write each table into its own sub-folder; return (table_name, rows) read back."""
     spark = next(iter(tables_by_name.values())).sparkSession
     for name, df in tables_by_name.items():
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{target}/{name}")
+        df.write.mode("errorifexists").parquet(f"{target}/{name}")
     counts = [spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("table_name"), "rows") for name in tables_by_name]
     return reduce(lambda a, b: a.unionByName(b), counts)

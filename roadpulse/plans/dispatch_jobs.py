@@ -142,7 +142,7 @@ def run_append_alert_feed(spark: SparkSession, folder: str, n: int = 50) -> Data
     new = dp.ranked(alerts).select(*cols, F.lit(True).alias("is_new"), F.lit(1).alias("_part"),
                                    F.col("rank").alias("_rank"))
     both = feed.unionByName(new)
-    order = [F.col("_part"), F.col("timestamp"), F.col("alert_id"), F.col("_rank")]
+    order = [F.col("_part"), F.col("_rank"), F.col("timestamp"), F.col("alert_id")]
     last = both.orderBy(*[c.desc() for c in order]).limit(n)
     # At most n rows reach this window.
     seq = F.row_number().over(Window.orderBy(*order)).cast("long")

@@ -40,39 +40,40 @@ def run_filter_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_order_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.order_incidents(inputs.clean(spark, folder))
+    return reports.order_incidents(inputs.clean(spark, folder, "timestamp", "road_segment_id", "severity"))
 
 
 def run_sample_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sample_incidents(inputs.clean(spark, folder), 2000, 42)
+    return reports.sample_incidents(
+        inputs.clean(spark, folder, "timestamp", "lat", "lon", "severity", "highway_id"), 2000, 42)
 
 
 def run_incident_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.incident_profile(inputs.clean(spark, folder))
+    return reports.incident_profile(inputs.clean(spark, folder, "timestamp", "highway_id", "severity"))
 
 
 def run_distinct_highways(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.distinct_highways(inputs.clean(spark, folder))
+    return reports.distinct_highways(inputs.clean(spark, folder, "highway_id"))
 
 
 def run_highway_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.highway_summary(inputs.clean(spark, folder))
+    return reports.highway_summary(inputs.clean(spark, folder, "highway_id", "severity", "is_sandstorm", "visibility_km"))
 
 
 def run_weather_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weather_breakdown(inputs.clean(spark, folder))
+    return reports.weather_breakdown(inputs.clean(spark, folder, "weather"))
 
 
 def run_incident_series(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.incident_series(inputs.clean(spark, folder), 1.0)
+    return reports.incident_series(inputs.clean(spark, folder, "timestamp"), 1.0)
 
 
 def run_severity_series(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.severity_series(inputs.clean(spark, folder), 1.0)
+    return reports.severity_series(inputs.clean(spark, folder, "timestamp", "severity"), 1.0)
 
 
 def run_nearest_zone(spark: SparkSession, folder: str) -> DataFrame:
-    return zones.nearest_zone(inputs.clean(spark, folder), tables.read_zones(spark, folder))
+    return zones.nearest_zone(inputs.clean(spark, folder, "lat", "lon"), tables.read_zones(spark, folder))
 
 
 def run_zone_incident_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,9 @@ from roadpulse.sources import tables
 from roadpulse.sources.incidents import clean_incidents, latest_micros, valid_incidents
 
 
-def clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean incidents of the folder's incident table."""
-    return clean_incidents(tables.read_incidents(spark, folder))
+def clean(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Clean incidents of the folder's incident table; only ``incident_id`` and ``columns`` if any are named."""
+    return clean_incidents(tables.read_incidents(spark, folder), list(columns) or None)
 
 
 def latest_clean_micros(spark: SparkSession, folder: str) -> int | None:

@@ -42,11 +42,13 @@ def run_risk_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_segment_centroids(spark: SparkSession, folder: str) -> DataFrame:
-    return risk.segment_centroids(inputs.clean(spark, folder))
+    return risk.segment_centroids(
+        inputs.clean(spark, folder, "road_segment_id", "lat", "lon"))
 
 
 def run_risk_map(spark: SparkSession, folder: str) -> DataFrame:
-    return risk.risk_map(_scores(spark, folder), risk.segment_centroids(inputs.clean(spark, folder)))
+    return risk.risk_map(_scores(spark, folder), risk.segment_centroids(
+        inputs.clean(spark, folder, "road_segment_id", "lat", "lon")))
 
 
 def run_segment_score_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadpulse.functions.times import utc_date
 from roadpulse.sources.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 
 CLEAN_SCHEMA = T.StructType(INCIDENT_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
@@ -66,12 +67,14 @@ def valid_incidents(raw: DataFrame) -> DataFrame:
     """
     return (raw.where(is_valid())
             .withColumn("weather", normalise_weather())
-            .withColumn("event_date", F.to_date(F.col("timestamp")))
+            .withColumn("event_date", utc_date(F.col("timestamp")))
             .select(*CLEAN_COLUMNS))
 
 
-def clean_incidents(raw: DataFrame) -> DataFrame:
-    """One row per incident_id among valid rows.
+def clean_incidents(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per incident_id among valid rows, with all columns or ``incident_id`` and the given ones.
+
+    Name the columns a job needs: the others are then neither read nor shuffled.
 
     Repeated deliveries are identical rows (rows equal in incident_id are
     copies), so removing whole-row repeats leaves one row per incident_id.
@@ -80,7 +83,10 @@ def clean_incidents(raw: DataFrame) -> DataFrame:
     lands whole on one task), and lets Catalyst push later filters on any
     column, such as a time range, below the deduplication into the scan.
     """
-    return valid_incidents(raw).distinct()
+    valid = valid_incidents(raw)
+    if columns is not None:
+        valid = valid.select("incident_id", *[c for c in columns if c != "incident_id"])
+    return valid.distinct()
 
 
 def quarantined_incidents(raw: DataFrame) -> DataFrame:

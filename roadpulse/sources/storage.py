@@ -19,7 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by the cluster")
+        # The warehouse is shared storage too; its tables are folders of their own names.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/roadpulse-work"
     return root.rstrip("/")
 
 

@@ -58,7 +58,7 @@ class HotspotHook:
     def __call__(self, spark: SparkSession, store: LandingStore, batch_id: int) -> None:
         now = store.now_micros(spark, batch_id)
         window = cut_lineage(store.window(spark, now, self.minutes, batch_id))
-        vs.write_batch(hs.hotspots_of(window, self.params).coalesce(1), self.path, batch_id)
+        vs.write_batch(hs.hotspots_of(window, self.params), self.path, batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
         rows = vs.last_batch(vs.read_batches(spark, self.path, HOTSPOT_SCHEMA))
@@ -77,7 +77,7 @@ class SegmentRiskHook:
         now = store.now_micros(spark, batch_id)
         window = store.window(spark, now, self.minutes, batch_id)
         scores = risk.segment_risk(window, self.road_weights, self.weather_factors, now, self.params)
-        vs.write_batch(scores.coalesce(1), self.path, batch_id)
+        vs.write_batch(scores, self.path, batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
         rows = vs.last_batch(vs.read_batches(spark, self.path, RISK_SCHEMA))
@@ -106,7 +106,7 @@ class AlertHook:
         earlier = vs.before(self.raised(spark), batch_id).select(*ALERT_COLUMNS)
         ledger = self.ledger.select(*ALERT_COLUMNS).unionByName(earlier)
         alerts, _ = dp.dispatch(hot, ledger, self.zones, now, self.params)
-        vs.write_batch(alerts.coalesce(1), self.path, batch_id)
+        vs.write_batch(alerts, self.path, batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
         return (self.raised(spark)
@@ -143,7 +143,7 @@ class IncidentSeriesHook:
                    .select("bucket_start",
                            (F.coalesce("incident_count", F.lit(0).cast("long")) + F.col("_delta"))
                            .alias("incident_count")))
-        vs.write_batch(updated.coalesce(1), self.path, batch_id)
+        vs.write_batch(updated, self.path, batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Every bucket from the first to the last non-empty one; empty ones give 0."""

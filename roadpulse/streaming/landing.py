@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadpulse.functions.times import utc_date
 from roadpulse.sources.incidents import CLEAN_COLUMNS, clean_incidents, micros_literal, quarantined_incidents
 from roadpulse.sources.schema import INCIDENT_SCHEMA
 from roadpulse.streaming import versions as vs
@@ -109,7 +110,7 @@ class LandingStore:
         lo = int(now_micros - minutes * 60_000_000)
         rows = self.landed(spark, batch_id)
         return rows.where(
-            F.col("event_date").between(F.to_date(micros_literal(lo)), F.to_date(micros_literal(now_micros)))
+            F.col("event_date").between(utc_date(micros_literal(lo)), utc_date(micros_literal(now_micros)))
             & F.col("timestamp").between(micros_literal(lo), micros_literal(now_micros)))
 
 
@@ -134,7 +135,7 @@ def land_batch(batch: DataFrame, batch_id: int, store: LandingStore) -> None:
                            F.unix_micros(F.max("timestamp")).alias("max_event_micros"))
                  .crossJoin(landed.agg(F.count(F.lit(1)).alias("landed_rows")))
                  .select("input_rows", "landed_rows", "max_event_micros"))
-        vs.write_batch(stats.coalesce(1), store.progress_path, batch_id)
+        vs.write_batch(stats, store.progress_path, batch_id)
     finally:
         valid.unpersist()
 

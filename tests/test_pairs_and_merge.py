@@ -26,6 +26,9 @@ def test_pairwise_distances_laws(spark, odd):
     near = d.where((F.col("distance_km") <= 5.0) & (F.col("id_a") != F.col("id_b")))
     joined = pairs.radius_join(clean, 5.0)
     assert sorted(map(tuple, near.collect())) == sorted(map(tuple, joined.collect()))
+    counts = {r.incident_id: r.neighbours for r in pairs.neighbour_counts(clean, 5.0).collect()}
+    assert len(counts) == n and sum(counts.values()) == near.count()
+    assert {i for i, c in counts.items() if c} == {r.id_a for r in near.collect()}
 
 
 def _row(iid, ts, lat=24.0, lon=46.0, weather="Clear "):

@@ -70,8 +70,9 @@ def test_order_does_not_depend_on_partitioning(spark, sf001):
     clean = src.clean_incidents(src.scan_incidents(spark, f"{sf001}/incidents.parquet"))
     a = reports.order_incidents(clean).select("seq", "incident_id").collect()
     b = reports.order_incidents(clean.repartition(7, "severity")).select("seq", "incident_id").collect()
-    assert sorted(a) == sorted(b)
-    assert sorted(r.seq for r in a) == list(range(1, len(a) + 1))
+    # Rows come back in order, not only numbered.
+    assert a == b
+    assert [r.seq for r in a] == list(range(1, len(a) + 1))
 
 
 def test_filter_empty_list_keeps_nothing(spark, sf001):
@@ -94,3 +95,29 @@ def test_quarantine_reasons(spark, odd):
     assert q.count() > 0
     assert clean.join(q, "incident_id", "left_semi").count() == 0
     assert q.where(F.col("reason").isNull()).count() == 0
+
+
+def test_many_zones_give_the_same_nearest_as_few(spark):
+    from roadpulse.operators.zones import nearest_zone
+
+    zones = spark.createDataFrame([(i, f"Z{i}", f"Zone {i}", 20 + i % 25 * 0.4, 40 + i // 25 * 0.4) for i in range(600)],
+                                  "zone_order int, zone_id string, name string, lat double, lon double")
+    points = spark.createDataFrame([(f"I{i}", 20 + i * 0.31 % 9, 40 + i * 0.77 % 9) for i in range(80)],
+                                   "incident_id string, lat double, lon double")
+    whole = {r.incident_id: r for r in nearest_zone(points, zones).collect()}
+    parts = [nearest_zone(points, zones.where(f"zone_order % 12 = {k}")).collect() for k in range(12)]
+    for rows in zip(*(sorted(p) for p in parts)):
+        best = min(rows, key=lambda r: r.distance_km)
+        assert whole[best.incident_id].distance_km == best.distance_km
+
+
+def test_event_dates_are_utc_in_any_session_zone(spark):
+    late = spark.sql("SELECT timestamp_micros(1767308400000000) AS t")  # 2026-01-01 23:00 UTC
+    from roadpulse.functions.times import day_start_micros, utc_date
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Riyadh")
+    try:
+        row = late.select(utc_date(F.col("t")).cast("string"), day_start_micros(utc_date(F.col("t")))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(row) == ("2026-01-01", 1767225600000000)
