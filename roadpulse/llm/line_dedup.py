@@ -10,8 +10,9 @@ for every number of edits a bit mask holds the diagonals that can be reached,
 and one step per character moves all of them at once.
 
 A segment that very many lines share (a template with changing parts) would pair
-them all.  Such groups are divided again: what surrounds the shared segment must
-match within ``max_edits`` too, so it is cut and looked up in the same way.
+them all.  Such groups are divided again: of the segments left free for edits,
+each is halved, and matches agree on all but ``max_edits`` of the halves as well.
+This goes on until groups are small or the free segments are single characters.
 
 Of each class of matching lines the first by document id and line number stays.
 Everything is a built-in DataFrame function.
@@ -25,6 +26,9 @@ returned untouched.
 
 from __future__ import annotations
 
+import functools
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,57 +48,91 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return split.where(F.col("line").rlike(r"\S")).withColumn("line_key", F.xxhash64("line"))
 
 
-def _probes(max_edits: int) -> list[tuple[int, int, int]]:
-    """(shorter, segment, shift): substrings that can equal a segment of a line ``shorter`` characters shorter.
+def _shifts(max_edits: int) -> list[tuple[int, tuple[int, ...]]]:
+    """(shorter, shifts): how far the text behind each free segment moves if the other line is ``shorter`` characters shorter.
 
-    With s edits left of a segment and the rest right of it, the shift is at most
-    s from either end.
+    With up to two edits, a segment that takes both is also free together with the
+    one beside it, so every free segment need account for one character only.
     """
-    out = []
-    for shorter in range(max_edits + 1):
-        for segment in range(max_edits + 1):
-            low = max(-segment, shorter - (max_edits - segment))
-            high = min(segment, shorter + max_edits - segment)
-            out += [(shorter, segment, shift) for shift in range(low, high + 1)]
-    return out
-
-
-def _segment_keys(max_edits: int) -> Column:
-    """The hashes that a row (rest, chars, salt) publishes (``own``) and looks up; ``rest`` is UTF-32."""
-    keys = []
-    parts = max_edits + 1
-    for shorter, segment, shift in _probes(max_edits):
-        start = F.expr(f"CAST((chars - {shorter}) * {segment} DIV {parts} AS INT)")
-        size = F.expr(f"CAST((chars - {shorter}) * {segment + 1} DIV {parts} AS INT)") - start
-        piece = F.substring("rest", (start + shift) * 4 + 1, size * 4)
-        key = F.xxhash64(piece, F.lit(segment), F.col("chars") - shorter, "salt")
-        keys.append(F.struct(key.alias("key"), F.lit(not shorter and not shift).alias("own"),
-                             (start + shift).alias("start"), size.alias("size")))
-    return F.array(*keys)
-
-
-def _shared_keys(rests: DataFrame, max_edits: int) -> DataFrame:
-    """Rows (line_key, salt, key, own, start, size) of the hashes that different lines have in common."""
-    sized = rests.withColumn("chars", (F.octet_length("rest") / 4).cast("int"))
-    rows = sized.select("line_key", "salt", F.explode(_segment_keys(max_edits)).alias("k")).select(
-        "line_key", "salt", "k.*")
+    most = 1 if max_edits <= 2 else max_edits
+    steps = [s for s in itertools.product(range(-most, most + 1), repeat=max_edits)
+             if sum(map(abs, s)) <= max_edits and sum(s) >= 0]
+    return [(sum(s), tuple(itertools.accumulate(s))) for s in steps]
+
+
+def _first_probes(max_edits: int) -> list[tuple[int, tuple[int, ...], tuple[int, ...]]]:
+    """(shorter, free, shifts) for ``max_edits + 1`` segments, all but one of them free."""
+    found = {}
+    for free in itertools.combinations(range(max_edits + 1), max_edits):
+        kept = (set(range(max_edits + 1)) - set(free)).pop()
+        for shorter, shifts in _shifts(max_edits):
+            found.setdefault((shorter, kept, (0, *shifts)[kept]), (shorter, free, shifts))
+    return list(found.values())
+
+
+def _keyed(rows: DataFrame, segments: int, max_edits: int) -> DataFrame:
+    """Add ``key``, the hash of all that is not free, and ``own``, whether the line publishes it.
+
+    ``rows`` has rest (UTF-32), chars, shorter, free and shifts, of a line cut into ``segments``.
+    """
+    target = F.col("chars") - F.col("shorter")
+
+    def edge(segment: Column) -> Column:
+        return F.floor(target.cast("long") * segment / segments).cast("int")
+
+    free = [F.col("free")[t] for t in range(max_edits)]
+    starts = [F.lit(0), *[edge(x + 1) for x in free]]
+    ends = [*[edge(x) for x in free], target]
+    moved = [F.lit(0), *[F.col("shifts")[t] for t in range(max_edits)]]
+    fixed = [F.substring("rest", (a + m) * 4 + 1, (b - a) * 4) for a, b, m in zip(starts, ends, moved)]
+    # A shift in front of nothing moves no text.
+    still = [(m == 0) | (a == b) for a, b, m in zip(starts, ends, moved)]
+    own = functools.reduce(Column.__and__, still, F.col("shorter") == 0)
+    return rows.withColumns({"key": F.xxhash64(*fixed, *free, target, F.lit(segments)), "own": own})
+
+
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows whose key different lines have in common, one of which publishes it."""
     group = Window.partitionBy("key")
     shared = rows.withColumns({"_low": F.min("line_key").over(group), "_high": F.max("line_key").over(group),
                                "_own": F.max("own").over(group)}).where(F.col("_own") & (F.col("_low") != F.col("_high")))
-    return cut_lineage(shared.drop("_low", "_high", "_own").distinct())
+    return shared.drop("_low", "_high", "_own").distinct()
+
+
+def _halves(max_edits: int) -> Column:
+    """Every way to leave ``max_edits`` halves of the free segments free."""
+    halves = [F.col("free")[t] * 2 + side for t in range(max_edits) for side in (0, 1)]
+    return F.array(*[F.array(*some) for some in itertools.combinations(halves, max_edits)])
 
 
 def candidate_pairs(lines: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (src, dst) of line keys to compare, and the texts (line_key, line) of all lines in them."""
-    unsalted = F.lit(0).cast("long").alias("salt")
-    rows = _shared_keys(lines.select("line_key", F.encode("line", "UTF-32").alias("rest"), unsalted), max_edits)
+    rest = F.encode("line", "UTF-32").alias("rest")
+    length = F.length("line").alias("chars")
+    ways = _first_probes(max_edits)
+    no_cells = F.array().cast("array<int>")
+
+    def cells(numbers: tuple[int, ...]) -> Column:
+        return F.array(*map(F.lit, numbers)) if numbers else no_cells
+
+    probes = F.array(*[F.struct(F.lit(i).alias("way"), F.lit(shorter).alias("shorter"), cells(free).alias("free"),
+                                cells(shifts).alias("shifts")) for i, (shorter, free, shifts) in enumerate(ways)])
+    segments = max_edits + 1
+    first = _keyed(lines.select("line_key", rest, length, F.explode(probes).alias("p")).select(
+        "line_key", "rest", "chars", "p.*"), segments, max_edits)
+    free_of = F.element_at(F.array(*[cells(free) for _, free, _ in ways]), F.col("way") + 1)
+    shorter_of = F.element_at(F.array(*[F.lit(shorter) for shorter, _, _ in ways]), F.col("way") + 1)
+    rows = cut_lineage(_shared(first.select("line_key", "key", "own", "chars", "way")).select(
+        "line_key", "key", "own", "chars", shorter_of.alias("shorter"), free_of.alias("free")))
     texts = cut_lineage(lines.select("line_key", "line").join(rows.select("line_key").distinct(), "line_key", "left_semi")
                         .groupBy("line_key").agg(F.min("line").alias("line")))
-    rests = texts.select("line_key", F.encode("line", "UTF-32").alias("rest"), unsalted)
+    shifts_of = F.create_map(*[x for n in range(max_edits + 1) for x in (
+        F.lit(n), F.array(*[cells(shifts) for shorter, shifts in _shifts(max_edits) if shorter == n]))])
     pairs = None
     while True:
         sized = cut_lineage(rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("sharers")), "key"))
-        divisible = (F.col("sharers") > CROWDED) & (F.col("size") > 0)
+        divisible = (F.col("sharers") > CROWDED) & (F.col("chars") - F.col("shorter") > segments)
+        # All rows of a key have the same length to match, so a group is divided as a whole.
         few = sized.where(~divisible)
         found = (few.where("own").select("key", F.col("line_key").alias("a"))
                  .join(few.select("key", F.col("line_key").alias("b")), "key").where("a != b")
@@ -103,10 +141,11 @@ def candidate_pairs(lines: DataFrame, max_edits: int) -> tuple[DataFrame, DataFr
         crowded = sized.where(divisible)
         if crowded.isEmpty():
             return pairs.distinct(), texts
-        around = F.concat(F.expr("substring(rest, 1, start * 4)"), F.expr("substring(rest, (start + size) * 4 + 1)"))
-        rests = cut_lineage(crowded.join(rests, ["line_key", "salt"])
-                            .select("line_key", around.alias("rest"), F.col("key").alias("salt")))
-        rows = _shared_keys(rests, max_edits)
+        segments *= 2
+        narrower = crowded.select("line_key", "chars", "shorter", F.explode(_halves(max_edits)).alias("free")).distinct()
+        keyed = _keyed(narrower.join(texts.select("line_key", rest), "line_key").withColumn(
+            "shifts", F.explode(shifts_of[F.col("shorter")])), segments, max_edits)
+        rows = cut_lineage(_shared(keyed.select("line_key", "key", "own", "chars", "shorter", "free")))
 
 
 def within_edits(a: str, b: str, max_edits: int) -> Column:
