@@ -13,6 +13,7 @@ A segment that very many lines share (a template with changing parts) would pair
 them all.  Such groups are divided again: of the segments left free for edits,
 each is halved, and matches agree on all but ``max_edits`` of the halves as well.
 This goes on until groups are small or the free segments are single characters.
+Within a group only lines with nearly the same letters are paired.
 
 Of each class of matching lines the first by document id and line number stays.
 Everything is a built-in DataFrame function.
@@ -105,6 +106,11 @@ def _halves(max_edits: int) -> Column:
     return F.array(*[F.array(*some) for some in itertools.combinations(halves, max_edits)])
 
 
+def _letter_parity(line: str) -> Column:
+    """64 bits that tell which characters occur an odd number of times; an edit changes at most two."""
+    return F.expr(f"aggregate(split({line}, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) % 64))")
+
+
 def candidate_pairs(lines: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (src, dst) of line keys to compare, and the texts (line_key, line) of all lines in them."""
     rest = F.encode("line", "UTF-32").alias("rest")
@@ -125,7 +131,8 @@ def candidate_pairs(lines: DataFrame, max_edits: int) -> tuple[DataFrame, DataFr
     rows = cut_lineage(_shared(first.select("line_key", "key", "own", "chars", "way")).select(
         "line_key", "key", "own", "chars", shorter_of.alias("shorter"), free_of.alias("free")))
     texts = cut_lineage(lines.select("line_key", "line").join(rows.select("line_key").distinct(), "line_key", "left_semi")
-                        .groupBy("line_key").agg(F.min("line").alias("line")))
+                        .groupBy("line_key").agg(F.min("line").alias("line")).withColumn("parity", _letter_parity("line")))
+    rows = rows.join(texts.select("line_key", "parity"), "line_key")
     shifts_of = F.create_map(*[x for n in range(max_edits + 1) for x in (
         F.lit(n), F.array(*[cells(shifts) for shorter, shifts in _shifts(max_edits) if shorter == n]))])
     pairs = None
@@ -134,8 +141,10 @@ def candidate_pairs(lines: DataFrame, max_edits: int) -> tuple[DataFrame, DataFr
         divisible = (F.col("sharers") > CROWDED) & (F.col("chars") - F.col("shorter") > segments)
         # All rows of a key have the same length to match, so a group is divided as a whole.
         few = sized.where(~divisible)
-        found = (few.where("own").select("key", F.col("line_key").alias("a"))
-                 .join(few.select("key", F.col("line_key").alias("b")), "key").where("a != b")
+        close = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * max_edits
+        found = (few.where("own").select("key", F.col("line_key").alias("a"), F.col("parity").alias("parity_a"))
+                 .join(few.select("key", F.col("line_key").alias("b"), F.col("parity").alias("parity_b")), "key")
+                 .where((F.col("a") != F.col("b")) & close)
                  .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")))
         pairs = found if pairs is None else pairs.unionByName(found)
         crowded = sized.where(divisible)
@@ -143,9 +152,9 @@ def candidate_pairs(lines: DataFrame, max_edits: int) -> tuple[DataFrame, DataFr
             return pairs.distinct(), texts
         segments *= 2
         narrower = crowded.select("line_key", "chars", "shorter", F.explode(_halves(max_edits)).alias("free")).distinct()
-        keyed = _keyed(narrower.join(texts.select("line_key", rest), "line_key").withColumn(
+        keyed = _keyed(narrower.join(texts.select("line_key", "parity", rest), "line_key").withColumn(
             "shifts", F.explode(shifts_of[F.col("shorter")])), segments, max_edits)
-        rows = cut_lineage(_shared(keyed.select("line_key", "key", "own", "chars", "shorter", "free")))
+        rows = cut_lineage(_shared(keyed.select("line_key", "key", "own", "chars", "shorter", "free", "parity")))
 
 
 def within_edits(a: str, b: str, max_edits: int) -> Column:
