@@ -115,19 +115,19 @@ def candidate_pairs(lines: DataFrame, max_edits: int) -> tuple[DataFrame, DataFr
     """Pairs (src, dst) of line keys to compare, and the texts (line_key, line) of all lines in them."""
     rest = F.encode("line", "UTF-32").alias("rest")
     length = F.length("line").alias("chars")
-    ways = _first_probes(max_edits)
+    first_ways = _first_probes(max_edits)
     no_cells = F.array().cast("array<int>")
 
     def cells(numbers: tuple[int, ...]) -> Column:
         return F.array(*map(F.lit, numbers)) if numbers else no_cells
 
     probes = F.array(*[F.struct(F.lit(i).alias("way"), F.lit(shorter).alias("shorter"), cells(free).alias("free"),
-                                cells(shifts).alias("shifts")) for i, (shorter, free, shifts) in enumerate(ways)])
+                                cells(shifts).alias("shifts")) for i, (shorter, free, shifts) in enumerate(first_ways)])
     segments = max_edits + 1
     first = _keyed(lines.select("line_key", rest, length, F.explode(probes).alias("p")).select(
         "line_key", "rest", "chars", "p.*"), segments, max_edits)
-    free_of = F.element_at(F.array(*[cells(free) for _, free, _ in ways]), F.col("way") + 1)
-    shorter_of = F.element_at(F.array(*[F.lit(shorter) for shorter, _, _ in ways]), F.col("way") + 1)
+    free_of = F.element_at(F.array(*[cells(free) for _, free, _ in first_ways]), F.col("way") + 1)
+    shorter_of = F.element_at(F.array(*[F.lit(shorter) for shorter, _, _ in first_ways]), F.col("way") + 1)
     rows = cut_lineage(_shared(first.select("line_key", "key", "own", "chars", "way")).select(
         "line_key", "key", "own", "chars", shorter_of.alias("shorter"), free_of.alias("free")))
     texts = cut_lineage(lines.select("line_key", "line").join(rows.select("line_key").distinct(), "line_key", "left_semi")
@@ -151,8 +151,11 @@ def candidate_pairs(lines: DataFrame, max_edits: int) -> tuple[DataFrame, DataFr
         if crowded.isEmpty():
             return pairs.distinct(), texts
         segments *= 2
-        narrower = crowded.select("line_key", "chars", "shorter", F.explode(_halves(max_edits)).alias("free")).distinct()
-        keyed = _keyed(narrower.join(texts.select("line_key", "parity", rest), "line_key").withColumn(
+        # Only a line's own segments are gathered, however large its groups; its text is fetched once for all.
+        narrower = crowded.select("line_key", "chars", "shorter", F.explode(_halves(max_edits)).alias("free")).groupBy(
+            "line_key", "chars").agg(F.collect_set(F.struct("shorter", "free")).alias("ways"))
+        ways = narrower.join(texts.select("line_key", "parity", rest), "line_key").withColumn("way", F.explode("ways"))
+        keyed = _keyed(ways.select("line_key", "chars", "parity", "rest", "way.*").withColumn(
             "shifts", F.explode(shifts_of[F.col("shorter")])), segments, max_edits)
         rows = cut_lineage(_shared(keyed.select("line_key", "key", "own", "chars", "shorter", "free", "parity")))
 
