@@ -1,19 +1,18 @@
 """Quality classifier: a character n-gram model of trusted text.
 
-An interpolated modified Kneser-Ney trigram model is trained on all documents
-that labels call good.  Its counts are sharded by context: Spark sums them, takes
-the discounts from how many trigrams occur once, twice, three and four times, and
-joins every order's counts with the statistics of their contexts and with the
-probabilities of the next lower order.
+An interpolated modified Kneser-Ney model of ``order`` characters is trained on
+half of the documents that labels call good.  Its counts stay in Spark tables
+that grow with the corpus: no count is sent to the driver but how many n-grams
+occur once, twice, three and four times, which gives the discounts.
 
-Characters fall into ``CLASSES`` classes (printable ASCII one each, all others by
-code point modulo), which bounds the model at ``CLASSES`` cubed numbers however
-large the corpus is.  Tasks therefore look probabilities up in an array instead
-of joining billions of text positions.
+Documents are scored in blocks of about ``BLOCK_CHARS`` characters.  Each block
+lists its distinct n-grams; joins with the counts of every order give their
+probabilities; and each block gets its own back.  Joins so carry an n-gram once
+a block, not once a text position, and a very common n-gram is no heavy key.
 
 A document is rejected if its perplexity per character lies above a high quantile
-of the trusted documents of its language, or, for a language without trusted
-documents, of all trusted documents.
+of the trusted documents of its language that the model was not trained on, or,
+for a language without such documents, of all of them.
 
 Defined results for odd input: a null or empty text has no perplexity and is
 kept; a null language is a language of its own; repeated rows are judged alike;
@@ -23,107 +22,131 @@ every document is kept; other columns are returned untouched.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import read_table
 from roadpulse.sources.storage import cut_lineage
 
-CLASSES = 128
+ORDER = 4
 KEEP_QUANTILE = 0.997
 BROADCAST_IDS = 1_000_000
-_SLICE_ROWS = 256
+BLOCK_CHARS = 8_000_000
+_START = "\x02"  # stands before a text's first character
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def character_classes(text: str) -> np.ndarray:
-    """The text's classes behind two starting blanks."""
-    points = np.frombuffer(("  " + text).encode("utf-32-le", "surrogatepass"), np.uint32)
-    ascii_class = np.where(points >= 32, points - 32, 95)
-    return np.where(points < 127, ascii_class, 96 + points % (CLASSES - 96)).astype(np.int64)
+def gram_hashes(text: str, order: int) -> np.ndarray:
+    """A 64-bit hash of the n-gram that ends at each character."""
+    points = np.frombuffer((_START * (order - 1) + text).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    size = len(text)
+    value = points[:size].copy()
+    for i in range(1, order):
+        value = (value ^ (value >> np.uint64(29))) * _FACTOR + points[i:i + size]
+    return value
 
 
-def trigram_codes(text: str) -> np.ndarray:
-    c = character_classes(text)
-    return (c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:]
+def _distinct_grams(texts: list[str], order: int) -> tuple[list[str], np.ndarray]:
+    """The distinct n-grams of some texts and how often each occurs."""
+    padding = _START * (order - 1)
+    joined = "".join(padding + t for t in texts)
+    shift = np.repeat(np.arange(len(texts)) * (order - 1), [len(t) for t in texts])
+    hashes = np.concatenate([gram_hashes(t, order) for t in texts])
+    _, first, times = np.unique(hashes, return_index=True, return_counts=True)
+    return [joined[i:i + order] for i in (first + shift[first]).tolist()], times
 
 
-def trigram_counts(texts: DataFrame) -> DataFrame:
-    """(a, b, c, n) over a table with the single column ``text``."""
+def gram_counts(docs: DataFrame, text_col: str, order: int) -> DataFrame:
+    """(_block, gram, n) over documents with a column ``_block``; an n-gram may have several rows in a block."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES ** 3, np.int64)
+        waiting: dict[int, list[str]] = {}
+        sizes: dict[int, int] = {}
+
+        def flush(block: int) -> pa.RecordBatch:
+            sizes.pop(block)
+            grams, times = _distinct_grams(waiting.pop(block), order)
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), block, np.int64)), pa.array(grams, pa.string()),
+                                               pa.array(times, pa.int64())], ["_block", "gram", "n"])
+
         for batch in batches:
-            for text in batch.column(0):
-                codes, times = np.unique(trigram_codes(text.as_py() or ""), return_counts=True)
-                total[codes] += times
-        code = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(total[code])], ["code", "n"])
+            for block, text in zip(batch.column("_block").to_pylist(), batch.column(text_col)):
+                if text := text.as_py():
+                    waiting.setdefault(block, []).append(text)
+                    sizes[block] = sizes.get(block, 0) + len(text)
+                    if sizes[block] >= BLOCK_CHARS:
+                        yield flush(block)
+        for block in list(waiting):
+            yield flush(block)
 
-    code = F.col("code")
-    return texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).select(
-        F.shiftright(code, 14).cast("int").alias("a"),
-        F.shiftright(code, 7).bitwiseAND(F.lit(CLASSES - 1)).cast("int").alias("b"),
-        code.bitwiseAND(F.lit(CLASSES - 1)).cast("int").alias("c"), "n")
+    return docs.mapInArrow(count, "_block long, gram string, n long")
 
 
-def _interpolated(counts: DataFrame, context: list[str], lower: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Kneser-Ney probabilities of one order: seen n-grams (context, c, p), and the weight (context, back) of ``lower``.
+def train(texts: DataFrame, order: int = ORDER) -> list[tuple[DataFrame, DataFrame]]:
+    """The model of a table (text): for one character up to ``order``, two tables.
 
-    ``lower`` has the shorter context's columns, c and p for every n-gram that ``counts`` can hold.
+    They are (gram, kept), the counts less their discounts, and (context, total, back),
+    the sum of the counts behind a context and the weight it leaves to the next lower order.
     """
-    of = counts.agg(*[F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in range(1, 5)]).first()
-    scale = of.n1 / (of.n1 + 2 * of.n2) if of.n1 else 0.0
-    discount = [max(0.0, i - (i + 1) * scale * of[f"n{i + 1}"] / of[f"n{i}"]) if of[f"n{i}"] else 0.0
-                for i in (1, 2, 3)]
-    taken = F.when(F.col("n") == 1, discount[0]).when(F.col("n") == 2, discount[1]).otherwise(discount[2])
-    contexts = counts.groupBy(*context).agg(F.sum("n").alias("all"), (F.sum(taken) / F.sum("n")).alias("back"))
-    shared = [x for x in lower.columns if x != "p"]
-    seen = counts.join(contexts, context).join(lower, shared).select(
-        *context, "c", ((F.col("n") - taken) / F.col("all") + F.col("back") * F.col("p")).alias("p"))
-    return seen, contexts.select(*context, "back")
-
-
-def train(texts: DataFrame) -> np.ndarray:
-    """Log probability of every class trigram, indexed by ``trigram_codes``."""
-    spark = texts.sparkSession
-    three = cut_lineage(trigram_counts(texts))
-    two = cut_lineage(three.groupBy("b", "c").agg(F.count(F.lit(1)).alias("n")))
-    one = two.groupBy("c").agg(F.count(F.lit(1)).alias("n"))
-    kinds = one.agg(F.sum("n")).first()[0] or 1
-    # The lowest order: how many classes precede each, with one more spread over all classes.
-    p1 = cut_lineage(spark.range(CLASSES).select(F.col("id").cast("int").alias("c")).join(one, "c", "left").select(
-        "c", ((F.coalesce("n", F.lit(0)) + 1 / CLASSES) / (kinds + 1)).alias("p")))
-    seen2, back2 = _interpolated(two, ["b"], p1)
-    seen2, back2 = cut_lineage(seen2), back2.toPandas()
-    seen3, back3 = _interpolated(three, ["a", "b"], seen2)
-    first, second, third = p1.toPandas(), seen2.toPandas(), seen3.toPandas()
-
-    low = np.zeros(CLASSES)
-    low[first.c] = first.p
-    weight = np.ones(CLASSES)
-    weight[back2.b] = back2.back
-    middle = weight[:, None] * low
-    middle[second.b, second.c] = second.p
-    rows = back3.toPandas()
-    weight = np.ones((CLASSES, CLASSES))
-    weight[rows.a, rows.b] = rows.back
-    top = weight[:, :, None] * middle
-    top[third.a, third.b, third.c] = third.p
-    return np.log(np.maximum(top, 1e-12)).astype(np.float32).ravel()
-
-
-def perplexity(model: np.ndarray) -> Callable[[Column], Column]:
-    """A column function: the perplexity per character of a text, null if it is null or empty."""
-
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([float(np.exp(-model[trigram_codes(t)].mean())) if t else None for t in texts], dtype="float64")
-
-    return F.pandas_udf(score, "double")
+    counts = cut_lineage(gram_counts(texts.select("text", F.lit(0).alias("_block")), "text", order)
+                         .groupBy("gram").agg(F.sum("n").alias("n")))
+    model = []
+    for size in range(order, 0, -1):
+        of = counts.agg(*[F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in range(1, 5)]).first()
+        scale = of.n1 / (of.n1 + 2 * of.n2) if of.n1 else 0.0
+        discount = [max(0.0, i - (i + 1) * scale * of[f"n{i + 1}"] / of[f"n{i}"]) if of[f"n{i}"] else 0.0
+                    for i in (1, 2, 3)]
+        taken = F.when(F.col("n") == 1, discount[0]).when(F.col("n") == 2, discount[1]).otherwise(discount[2])
+        contexts = counts.groupBy(F.substring("gram", 1, size - 1).alias("context")).agg(
+            F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("back"))
+        model.insert(0, (counts.select("gram", (F.col("n") - taken).alias("kept")), cut_lineage(contexts)))
+        if size > 1:  # a shorter n-gram counts as often as different characters precede it
+            counts = cut_lineage(counts.groupBy(F.substring("gram", 2, size - 1).alias("gram")).agg(
+                F.count(F.lit(1)).alias("n")))
+    return model
+
+
+def probabilities(grams: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """(gram, p) for a table (gram) of distinct n-grams of the model's order."""
+    order = len(model)
+    grams = grams.withColumn("p", F.lit(1 / 0x110000))  # below the lowest order, any code point may follow
+    for size, (counts, contexts) in enumerate(model, 1):
+        first = order - size + 1
+        grams = grams.withColumn("end", F.substring("gram", first, size)).withColumn(
+            "context", F.substring("gram", first, size - 1)).join(
+            counts.withColumnRenamed("gram", "end"), "end", "left").join(contexts, "context", "left")
+        grams = grams.select("gram", (F.coalesce(F.col("kept") / F.col("total"), F.lit(0.0))
+                                      + F.coalesce("back", F.lit(1.0)) * F.col("p")).alias("p"))
+    # The floor matters only if no n-gram of an order is rare, which leaves the lower orders no weight.
+    return grams.select("gram", F.greatest("p", F.lit(1e-12)).alias("p"))
+
+
+def score(docs: DataFrame, id_col: str, text_col: str, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """The documents with ``_perplexity``, per character; null if the text is null or empty."""
+    order = len(model)
+    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+    blocks = max(docs.sparkSession.sparkContext.defaultParallelism, chars // BLOCK_CHARS + 1)
+    # Both uses below read all columns, so that Spark shuffles the documents once for the two.
+    blocked = docs.withColumn("_block", F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks))).repartition(blocks, "_block")
+    grams = gram_counts(blocked, text_col, order).select("_block", "gram").distinct()
+    known = grams.join(probabilities(grams.select("gram").distinct(), model), "gram")
+
+    def score_block(texts: pa.Table, known: pa.Table) -> pa.Table:
+        strings = known.column("gram").to_pylist()
+        # Of the hashes along the joined n-grams, those at the end of each belong to it alone.
+        keys = gram_hashes("".join(strings), order)[order - 1::order]
+        places = np.argsort(keys)
+        keys, logs = keys[places], np.log(known.column("p").to_numpy())[places]
+        scores = [float(np.exp(-logs[np.searchsorted(keys, gram_hashes(text, order))].mean())) if text else None
+                  for text in (t.as_py() for t in texts.column(text_col))]
+        return texts.drop_columns(["_block"]).append_column("_perplexity", pa.array(scores, pa.float64()))
+
+    return blocked.groupBy("_block").cogroup(known.groupBy("_block")).applyInArrow(
+        score_block, docs.withColumn("_perplexity", F.lit(None).cast("double")).schema)
 
 
 def _only_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
@@ -136,15 +159,17 @@ def _only_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
 def judge(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang", keep_quantile: float = KEEP_QUANTILE) -> DataFrame:
     """The documents with a struct column ``_judged`` (perplexity, threshold, keep)."""
-    trusted = _only_ids(docs, id_col, trusted_ids).select(
-        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    score = perplexity(train(trusted.select("text")))
-    scores = cut_lineage(trusted.select("lang", score("text").alias("perplexity")).where("perplexity IS NOT NULL"))
-    quantile = F.percentile_approx("perplexity", F.lit(keep_quantile), F.lit(10_000))
+    trusted = cut_lineage(_only_ids(docs, id_col, trusted_ids).select(
+        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"),
+        F.col(id_col).alias("id"), F.pmod(F.xxhash64(id_col), F.lit(2)).alias("held_out")))
+    model = train(trusted.where("held_out = 0").select("text"))
+    scores = cut_lineage(score(trusted.where("held_out = 1"), "id", "text", model)
+                         .where("_perplexity IS NOT NULL").select("lang", "_perplexity"))
+    quantile = F.percentile_approx("_perplexity", F.lit(keep_quantile), F.lit(10_000))
     overall = scores.agg(quantile).first()[0]
     limits = cut_lineage(scores.groupBy("lang").agg(quantile.alias("threshold"))).select(
         F.struct("lang", "threshold").alias("_limit"))
-    judged = docs.withColumn("_perplexity", score(F.col(text_col).cast("string"))).join(
+    judged = score(docs, id_col, text_col, model).join(
         limits, F.col(lang_col).cast("string").eqNullSafe(F.col("_limit.lang")), "left")
     threshold = F.coalesce("_limit.threshold", F.lit(overall).cast("double"))
     keep = F.coalesce(F.col("_perplexity") <= threshold, F.lit(True))

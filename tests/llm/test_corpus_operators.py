@@ -1,9 +1,11 @@
 """Corpus operators against brute-force versions on small, made-up tables with odd rows."""
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -261,6 +263,38 @@ def test_quality_model_separates_held_out_text(spark, none):
     assert quality.judge(none, trusted).count() == 0
 
 
+def test_quality_model_matches_a_direct_computation(spark):
+    texts = ["road rain road", "rain lane", "é😀 road", "lane rain road rain"]
+    order = 3
+    counts = [Counter()] * order
+    counts[-1] = Counter(("\x02\x02" + t)[i:i + order] for t in texts for i in range(len(t)))
+    for size in range(order - 1, 0, -1):
+        counts[size - 1] = Counter(gram[1:] for gram in counts[size])
+
+    def probability(gram):
+        if not gram:
+            return 1 / 0x110000
+        table = counts[len(gram) - 1]
+        times = Counter(table.values())
+        scale = times[1] / (times[1] + 2 * times[2])
+        cut = [max(0, i - (i + 1) * scale * times[i + 1] / times[i]) if times[i] else 0 for i in (1, 2, 3)]
+        behind = [n for g, n in table.items() if g[:-1] == gram[:-1]]
+        lower = probability(gram[1:])
+        if not behind:
+            return lower
+        own = table[gram] - cut[min(table[gram], 3) - 1] if gram in table else 0
+        return (own + sum(cut[min(n, 3) - 1] for n in behind) * lower) / sum(behind)
+
+    model = quality.train(spark.createDataFrame([(t,) for t in texts], "text string"), order)
+    new = ["road lane", "zürich 😀", "", None, "rain"]
+    table = spark.createDataFrame(list(enumerate(new)), "id int, text string")
+    got = {r.text: r._perplexity for r in quality.score(table, "id", "text", model).collect()}
+    assert got[None] is None and got[""] is None
+    for text in filter(None, new):
+        logs = [math.log(max(probability(("\x02\x02" + text)[i:i + order]), 1e-12)) for i in range(len(text))]
+        assert got[text] == pytest.approx(math.exp(-sum(logs) / len(text)))
+
+
 def test_every_speaker_gets_a_perspective(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hello"), (1, 2, "bob", None), (1, 3, None, "hm"),
             (1, 4, "ann", "é😀"), (2, 0, "system", "alone"), (None, 0, "eve", "lost")]
