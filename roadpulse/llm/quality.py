@@ -56,8 +56,11 @@ def _distinct_grams(texts: list[str], order: int) -> tuple[list[str], np.ndarray
     joined = "".join(padding + t for t in texts)
     shift = np.repeat(np.arange(len(texts)) * (order - 1), [len(t) for t in texts])
     hashes = np.concatenate([gram_hashes(t, order) for t in texts])
-    _, first, times = np.unique(hashes, return_index=True, return_counts=True)
-    return [joined[i:i + order] for i in (first + shift[first]).tolist()], times
+    places = np.argsort(hashes)
+    hashes = hashes[places]
+    starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    places = places[starts]
+    return [joined[i:i + order] for i in (places + shift[places]).tolist()], np.diff(starts, append=len(hashes))
 
 
 def gram_counts(docs: DataFrame, text_col: str, order: int) -> DataFrame:
@@ -130,10 +133,12 @@ def score(docs: DataFrame, id_col: str, text_col: str, model: list[tuple[DataFra
     order = len(model)
     chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
     blocks = max(docs.sparkSession.sparkContext.defaultParallelism, chars // BLOCK_CHARS + 1)
-    # Both uses below read all columns, so that Spark shuffles the documents once for the two.
+    # Both uses of the documents read all their columns, and both of the n-grams read the block,
+    # so that Spark makes and shuffles each of the two tables once.
     blocked = docs.withColumn("_block", F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks))).repartition(blocks, "_block")
-    grams = gram_counts(blocked, text_col, order).select("_block", "gram").distinct()
-    known = grams.join(probabilities(grams.select("gram").distinct(), model), "gram")
+    grams = gram_counts(blocked, text_col, order).select("_block", "gram").repartition("gram")
+    distinct = grams.groupBy("gram").agg(F.max("_block").alias("last")).where("last >= 0").select("gram")
+    known = grams.join(probabilities(distinct, model), "gram")
 
     def score_block(texts: pa.Table, known: pa.Table) -> pa.Table:
         strings = known.column("gram").to_pylist()
@@ -141,7 +146,8 @@ def score(docs: DataFrame, id_col: str, text_col: str, model: list[tuple[DataFra
         keys = gram_hashes("".join(strings), order)[order - 1::order]
         places = np.argsort(keys)
         keys, logs = keys[places], np.log(known.column("p").to_numpy())[places]
-        scores = [float(np.exp(-logs[np.searchsorted(keys, gram_hashes(text, order))].mean())) if text else None
+        # Sorted hashes are found faster, and a mean has no order.
+        scores = [float(np.exp(-logs[np.searchsorted(keys, np.sort(gram_hashes(text, order)))].mean())) if text else None
                   for text in (t.as_py() for t in texts.column(text_col))]
         return texts.drop_columns(["_block"]).append_column("_perplexity", pa.array(scores, pa.float64()))
 
