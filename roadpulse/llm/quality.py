@@ -36,6 +36,7 @@ ORDER = 4
 KEEP_QUANTILE = 0.997
 BROADCAST_IDS = 1_000_000
 BLOCK_CHARS = 8_000_000
+SLICE_CHARS = 3_000_000  # characters whose n-grams are listed at once; takes some 30 bytes each
 _START = "\x02"  # stands before a text's first character
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -54,13 +55,16 @@ def _distinct_grams(texts: list[str], order: int) -> tuple[list[str], np.ndarray
     """The distinct n-grams of some texts and how often each occurs."""
     padding = _START * (order - 1)
     joined = "".join(padding + t for t in texts)
-    shift = np.repeat(np.arange(len(texts)) * (order - 1), [len(t) for t in texts])
-    hashes = np.concatenate([gram_hashes(t, order) for t in texts])
+    ends = np.cumsum([len(t) for t in texts])
+    hashes = np.empty(ends[-1], np.uint64)
+    for end, text in zip(ends, texts):
+        hashes[end - len(text):end] = gram_hashes(text, order)
     places = np.argsort(hashes)
     hashes = hashes[places]
     starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
     places = places[starts]
-    return [joined[i:i + order] for i in (places + shift[places]).tolist()], np.diff(starts, append=len(hashes))
+    places += (order - 1) * np.searchsorted(ends, places, "right")  # skip the padding of earlier texts
+    return [joined[i:i + order] for i in places.tolist()], np.diff(starts, append=len(hashes))
 
 
 def gram_counts(docs: DataFrame, text_col: str, order: int) -> DataFrame:
@@ -81,7 +85,7 @@ def gram_counts(docs: DataFrame, text_col: str, order: int) -> DataFrame:
                 if text := text.as_py():
                     waiting.setdefault(block, []).append(text)
                     sizes[block] = sizes.get(block, 0) + len(text)
-                    if sizes[block] >= BLOCK_CHARS:
+                    if sizes[block] >= SLICE_CHARS:
                         yield flush(block)
         for block in list(waiting):
             yield flush(block)
