@@ -304,27 +304,30 @@ def _sorted_repeats(texts: DataFrame, wanted: DataFrame, length: int, buckets: i
                     for column, value in zip(lists, (k, doc, a, raw[a:b])):
                         column.append(value)
             rows = [(bucket, np.array(k, np.uint64).tobytes(), np.array(d, np.int64).tobytes(),
-                     np.array(a, np.int64).tobytes(), b"\0".join(t)) for bucket, (k, d, a, t) in parts.items()]
-            yield from _span_rows(rows, ["bucket", "keys", "docs", "begins", "texts"])
+                     np.array(a, np.int64).tobytes(), np.fromiter(map(len, t), np.int64, len(t)).tobytes(), b"".join(t))
+                    for bucket, (k, d, a, t) in parts.items()]
+            yield from _span_rows(rows, ["bucket", "keys", "docs", "begins", "sizes", "texts"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
-        key, doc, begin = _arrays(iter(batches), [np.uint64, np.int64, np.int64])
-        texts = [t for batch in batches for packed in batch.column(4) for t in packed.as_py().split(b"\0")]
+        key, doc, begin, size = _arrays(iter(batches), [np.uint64, np.int64, np.int64, np.int64])
+        packed = b"".join(text.as_py() for batch in batches for text in batch.column(5))
+        ends = np.cumsum(size)
         order = np.argsort(key, kind="stable")
-        size = np.fromiter(map(len, texts), np.int64, len(texts))[order] + 1
+        taken = size[order] + 1
         # One sort takes whole groups of equal anchors, about _SORT_BYTES at a time.
         new = np.concatenate(([True], key[order][1:] != key[order][:-1])) if len(key) else np.empty(0, bool)
         heads = np.flatnonzero(new)
-        chunk = (np.cumsum(size) - size)[heads] // _SORT_BYTES
+        chunk = (np.cumsum(taken) - taken)[heads] // _SORT_BYTES
         cuts = heads[1:][np.diff(chunk) > 0]
         for part in np.split(order, cuts) if len(order) else []:
-            docs, starts = repeated_starts([texts[i] for i in part.tolist()], doc[part], begin[part], length)
+            docs, starts = repeated_starts([packed[a:b] for a, b in zip((ends - size)[part].tolist(), ends[part].tolist())],
+                                           doc[part], begin[part], length)
             rows = [(d, *x) for d, x in _by_document(*_runs(docs, starts, starts + length))]
             yield from _span_rows(rows, ["doc_id", "begins", "ends"])
 
     asked = _joined(texts, wanted.where("octet_length(wanted) > 0"), ["wanted", "keys"], "inner")
-    pieces = asked.mapInArrow(cut_out, "bucket long, keys binary, docs binary, begins binary, texts binary")
+    pieces = asked.mapInArrow(cut_out, "bucket long, keys binary, docs binary, begins binary, sizes binary, texts binary")
     return pieces.repartition("bucket").mapInArrow(sort, "doc_id long, begins binary, ends binary")
 
 

@@ -152,6 +152,31 @@ def test_passage_removal_equals_brute_force(docs, none):
     assert suffix_dedup.drop_repeated_passages(none).count() == 0
 
 
+def removed_by_brute_force(texts, length):
+    """The kept bytes of each text, given in order of document id."""
+    seen, kept = set(), []
+    for raw in texts:
+        gone = np.zeros(len(raw), bool)
+        for at in range(len(raw) - length + 1):
+            part = raw[at:at + length]
+            if part in seen:
+                gone[at:at + length] = True
+            seen.add(part)
+        kept.append(np.frombuffer(raw, np.uint8)[~gone].tobytes())
+    return kept
+
+
+def test_passages_with_zero_characters_are_removed(spark):
+    rng = random.Random(6)
+    # Text made up for the test: a passage with U+0000 in it, repeated between different sentences.
+    passage = sentence(rng, 9) + "\0" + sentence(rng, 9) + "\0\0" + sentence(rng, 9)
+    texts = [sentence(rng, 12) + passage + sentence(rng, 12) for _ in range(8)] + [sentence(rng, 40) for _ in range(8)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.kept for r in suffix_dedup.drop_repeated_passages(table, length=60).collect()}
+    assert [got[i] for i in range(len(texts))] == removed_by_brute_force([t.encode() for t in texts], 60)
+    assert len(got[1]) < len(texts[1])
+
+
 def test_packing_is_an_exact_round_trip(docs, none):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
