@@ -17,6 +17,12 @@ scan over the buckets of first bytes: the suffix before a sorted one belongs at
 the next free place of its own bucket.  Common prefixes of neighbours give the
 strings that occur more than once.
 
+An anchor with more than ``CROWDED`` different surroundings would make one task's
+sort too large.  The strings around it are dealt out one by one instead, by 128
+bits of hash: equal strings still meet, but each task gets a share of the group.
+Every task first settles the repeats within its own texts, so that even a string
+found everywhere is sent on only once for each slice of text.
+
 Defined results for odd input: a null text counts as empty; texts shorter than
 ``length`` stay whole; rows without an id are returned whole and match nothing;
 repeated rows lose the same bytes, as neither is earlier; an empty table gives an
@@ -37,6 +43,7 @@ from roadpulse.sources.storage import cut_lineage
 
 LENGTH = 100
 ANCHOR = 16
+CROWDED = 4096
 _SLICE_BYTES = 1 << 20
 _SORT_BYTES = 1 << 17
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
@@ -245,8 +252,11 @@ def _arrays(batches: Iterator[pa.RecordBatch], kinds: list) -> list[np.ndarray]:
     return [np.concatenate(parts) if parts else np.empty(0, kind) for parts, kind in zip(packed, kinds)]
 
 
-def _repeats(packed: DataFrame, length: int) -> DataFrame:
-    """(doc_id, begins, ends, wanted, keys): spans repeated as a whole, and anchors whose surroundings differ."""
+def _repeats(packed: DataFrame, length: int, crowded: int) -> DataFrame:
+    """(doc_id, begins, ends, wanted, keys, crowded): spans repeated as a whole, and anchors whose surroundings differ.
+
+    Anchors with more than ``crowded`` different surroundings are listed apart from the wanted ones.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, around, doc, at, size = _arrays(batches, [np.uint64, np.uint64, np.int64, np.int32, np.int32])
@@ -261,16 +271,18 @@ def _repeats(packed: DataFrame, length: int) -> DataFrame:
         oldest = np.repeat(head, np.diff(np.concatenate((head, [len(key)]))))
         later = (doc != doc[oldest]) | (at != at[oldest])
         kinds = np.bincount(np.cumsum(new_key) - 1, weights=new_around)
-        differ = new_around & (kinds > 1)[np.cumsum(new_key) - 1]
+        kinds = kinds[np.cumsum(new_key) - 1]
+        differ, many = new_around & (kinds > 1) & (kinds <= crowded), new_around & (kinds > max(1, crowded))
         begin, end = surroundings(at[later], size[later], length)
         spans = {d: x for d, x in _by_document(*_runs(doc[later], begin, end))}
         wanted = {d: x for d, x in _by_document(doc[differ], at[differ], key[differ])}
-        docs = sorted(spans.keys() | wanted.keys())
-        rows = [(d, *spans.get(d, (b"", b"")), *wanted.get(d, (b"", b""))) for d in docs]
-        yield from _span_rows(rows, ["doc_id", "begins", "ends", "wanted", "keys"])
+        apart = {d: x for d, x in _by_document(doc[many], at[many])}
+        docs = sorted(spans.keys() | wanted.keys() | apart.keys())
+        rows = [(d, *spans.get(d, (b"", b"")), *wanted.get(d, (b"", b"")), *apart.get(d, (b"",))) for d in docs]
+        yield from _span_rows(rows, ["doc_id", "begins", "ends", "wanted", "keys", "crowded"])
 
     return packed.repartition("bucket").mapInArrow(
-        compare, "doc_id long, begins binary, ends binary, wanted binary, keys binary")
+        compare, "doc_id long, begins binary, ends binary, wanted binary, keys binary, crowded binary")
 
 
 def _span_rows(rows: list[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -331,17 +343,78 @@ def _sorted_repeats(texts: DataFrame, wanted: DataFrame, length: int, buckets: i
     return pieces.repartition("bucket").mapInArrow(sort, "doc_id long, begins binary, ends binary")
 
 
+def _earliest(low: np.ndarray, high: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the first occurrence of each string, by both its hashes, and of all later ones."""
+    order = np.lexsort((start, doc, high, low))
+    low, high, doc, start = low[order], high[order], doc[order], start[order]
+    new = np.concatenate(([True], (low[1:] != low[:-1]) | (high[1:] != high[:-1])))[:len(order)]
+    head = np.flatnonzero(new)
+    oldest = np.repeat(head, np.diff(np.concatenate((head, [len(order)]))))
+    return order[new], order[(doc != doc[oldest]) | (start != start[oldest])]
+
+
+def _crowded_repeats(texts: DataFrame, listed: DataFrame, length: int, buckets: int) -> DataFrame:
+    """(doc_id, begins, ends) of the repeats around crowded anchors, whose strings are compared one by one."""
+    wide = 1 << (length.bit_length() - 1)
+
+    def spans(doc: np.ndarray, start: np.ndarray) -> list[tuple]:
+        return [(-1, d, b"", b"", *x) for d, x in _by_document(*_runs(doc, start, start + length))]
+
+    def rows_of(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(rows), 5000):
+            columns = zip(*rows[i:i + 5000])
+            kinds = [pa.int64()] * 2 + [pa.binary()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
+                                             ["bucket", "doc_id", "low", "high", "begins", "ends"])
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, 1):
+            found = []
+            for doc, text, at in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+                raw, at = np.frombuffer(text.as_buffer(), np.uint8), _whole(at, np.int64)
+                begin, end = surroundings(at, len(raw), length)
+                inside = np.zeros(len(raw) + 1, np.int64)
+                np.add.at(inside, begin, 1)
+                np.add.at(inside, end - length + 1, -1)
+                start = np.flatnonzero(np.cumsum(inside))
+                hashes = _hashes(raw, wide)[wide]
+                # Two overlapping pieces cover the string.
+                found.append((hashes[start], hashes[start + length - wide], np.full(len(start), doc), start))
+            low, high, doc, start = (np.concatenate(x) for x in zip(*found))
+            first, later = _earliest(low, high, doc, start)
+            yield from rows_of(spans(doc[later], start[later]))
+            low, high, doc, start = (x[first] for x in (low, high, doc, start))
+            bucket = ((low ^ (low >> np.uint64(32))) % np.uint64(buckets)).astype(np.int64)
+            # A bucket's rows hold documents in ``begins`` and positions in ``ends``.
+            yield from rows_of([(b, None, *x) for b, x in _by_document(bucket, low, high, doc, start)])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low, high, doc, start = _arrays(batches, [np.uint64, np.uint64, np.int64, np.int64])
+        _, later = _earliest(low, high, doc, start)
+        rows = [(d, *x) for d, x in _by_document(*_runs(doc[later], start[later], start[later] + length))]
+        yield from _span_rows(rows, ["doc_id", "begins", "ends"])
+
+    asked = _joined(texts, listed.where("octet_length(crowded) > 0"), ["crowded"], "inner")
+    strings = cut_lineage(asked.mapInArrow(
+        cut_out, "bucket long, doc_id long, low binary, high binary, begins binary, ends binary"))
+    met = strings.where("bucket >= 0").select("bucket", "low", "high", "begins", "ends").repartition("bucket").mapInArrow(
+        compare, "doc_id long, begins binary, ends binary")
+    return strings.where("bucket < 0").select("doc_id", "begins", "ends").unionByName(met)
+
+
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           length: int = LENGTH) -> DataFrame:
+                           length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans): the UTF-8 bytes that stay, joined, and what was removed."""
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
     named = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    whole = cut_lineage(_repeats(_anchor_table(named, length, buckets), length))
-    sorted_out = cut_lineage(_sorted_repeats(named, whole, length, buckets))
-    spans = whole.where("octet_length(begins) > 0").select("doc_id", "begins", "ends").unionByName(sorted_out)
+    whole = cut_lineage(_repeats(_anchor_table(named, length, buckets), length, crowded))
+    spans = whole.where("octet_length(begins) > 0").select("doc_id", "begins", "ends").unionByName(
+        cut_lineage(_sorted_repeats(named, whole, length, buckets)))
+    if not whole.where("octet_length(crowded) > 0").isEmpty():
+        spans = spans.unionByName(cut_lineage(_crowded_repeats(named, whole, length, buckets)))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, 1):

@@ -177,6 +177,23 @@ def test_passages_with_zero_characters_are_removed(spark):
     assert len(got[1]) < len(texts[1])
 
 
+def test_surroundings_of_a_crowded_anchor_are_divided(spark):
+    rng = random.Random(7)
+    phrase = "the same phrase stands in all of these texts, "
+    texts = [sentence(rng, 12) + phrase + rng.choice(["and goes on alike for a while; ", ""]) + sentence(rng, 12)
+             for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    named = table.select("doc_id", F.col("text").cast("binary").alias("text"))
+    listed = suffix_dedup._repeats(suffix_dedup._anchor_table(named, 60, 8), 60, 10).collect()
+    sorted_together = Counter(k for r in listed for k in np.frombuffer(r["keys"], np.uint64).tolist())
+    assert max(sorted_together.values(), default=0) <= 10 and any(r.crowded for r in listed)
+    want = removed_by_brute_force([t.encode() for t in texts], 60)
+    for crowded in (0, 10):
+        got = {r.doc_id: r.kept for r in suffix_dedup.drop_repeated_passages(table, length=60, crowded=crowded).collect()}
+        assert [got[i] for i in range(len(texts))] == want
+    assert sum(map(len, want)) < sum(map(len, texts))
+
+
 def test_packing_is_an_exact_round_trip(docs, none):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
