@@ -10,9 +10,13 @@ lists its distinct n-grams; joins with the counts of every order give their
 probabilities; and each block gets its own back.  Joins so carry an n-gram once
 a block, not once a text position, and a very common n-gram is no heavy key.
 
-A document is rejected if its perplexity per character lies above a high quantile
-of the trusted documents of its language that the model was not trained on, or,
-for a language without such documents, of all of them.
+A document is rejected if its perplexity per character lies above the threshold of
+its language, a high quantile of trusted documents under a model that was not
+trained on them.  For this a second model, of the other half, scores the first
+one's documents.  A few documents say little about a high quantile, so thresholds
+of languages with few are raised towards what the spread within all languages
+suggests, with a margin for the uncertain mean.  A language that the model was not
+trained on has no threshold, and its documents are kept.
 
 Defined results for odd input: a null or empty text has no perplexity and is
 kept; a null language is a language of its own; repeated rows are judged alike;
@@ -34,6 +38,8 @@ from roadpulse.sources.storage import cut_lineage
 
 ORDER = 4
 KEEP_QUANTILE = 0.997
+USUAL_SPREAD = 0.2  # of the logarithm of perplexity within a language; counts as much as SPREAD_WEIGHT documents
+SPREAD_WEIGHT = 10
 BROADCAST_IDS = 1_000_000
 BLOCK_CHARS = 8_000_000
 SLICE_CHARS = 3_000_000  # characters whose n-grams are listed at once; takes some 30 bytes each
@@ -166,22 +172,45 @@ def _only_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
     return docs.join(side, F.col(id_col).cast("long") == F.col("_id"), "left_semi")
 
 
+def language_limits(scores: DataFrame, keep_quantile: float = KEEP_QUANTILE) -> DataFrame:
+    """(lang, threshold) from a table (lang, held_out, _perplexity) of trusted documents.
+
+    ``held_out`` is 0 for the documents that the model was trained on, which another one scored.
+    """
+    logs = scores.select("lang", "held_out", F.log("_perplexity").alias("log"))
+    quantile = F.percentile_approx("log", F.lit(keep_quantile), F.lit(10_000))
+    trained, held = F.when(F.col("held_out") == 0, F.col("log")), F.when(F.col("held_out") == 1, F.col("log"))
+    # The halves differ where one has less text of the language; the higher mean is the safe one.
+    own = cut_lineage(logs.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n"), F.count(trained).alias("trained"), F.avg("log").alias("mean"),
+        F.greatest(F.avg(trained), F.avg(held)).alias("level"), quantile.alias("own")))
+    means = own.select(F.col("lang").alias("_lang"), "mean")
+    off = logs.join(F.broadcast(means), F.col("lang").eqNullSafe(F.col("_lang"))).select(
+        (F.col("log") - F.col("mean")).alias("log"))
+    pooled = off.agg(quantile.alias("high"), F.sum(F.col("log") ** 2).alias("squares"), F.count(F.lit(1)).alias("n")).first()
+    free = pooled.n - own.count() + SPREAD_WEIGHT
+    spread = (((pooled.squares or 0.0) + SPREAD_WEIGHT * USUAL_SPREAD ** 2) / free) ** 0.5
+    usual = F.col("level") + max(pooled.high or 0.0, 3 * spread) + 3 * spread / F.sqrt("n")
+    # Below 1 / (1 - keep_quantile) documents the quantile is their maximum.
+    few = 1 / (1 + F.col("n") * (1 - keep_quantile))
+    return own.where("trained > 0").select(
+        "lang", F.exp(F.col("own") + few * F.greatest(F.lit(0.0), usual - F.col("own"))).alias("threshold"))
+
+
 def judge(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang", keep_quantile: float = KEEP_QUANTILE) -> DataFrame:
     """The documents with a struct column ``_judged`` (perplexity, threshold, keep)."""
     trusted = cut_lineage(_only_ids(docs, id_col, trusted_ids).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"),
         F.col(id_col).alias("id"), F.pmod(F.xxhash64(id_col), F.lit(2)).alias("held_out")))
-    model = train(trusted.where("held_out = 0").select("text"))
-    scores = cut_lineage(score(trusted.where("held_out = 1"), "id", "text", model)
-                         .where("_perplexity IS NOT NULL").select("lang", "_perplexity"))
-    quantile = F.percentile_approx("_perplexity", F.lit(keep_quantile), F.lit(10_000))
-    overall = scores.agg(quantile).first()[0]
-    limits = cut_lineage(scores.groupBy("lang").agg(quantile.alias("threshold"))).select(
-        F.struct("lang", "threshold").alias("_limit"))
+    halves = [trusted.where(f"held_out = {half}") for half in (0, 1)]
+    model, other = (train(half.select("text")) for half in halves)
+    scores = cut_lineage(score(halves[1], "id", "text", model).unionByName(score(halves[0], "id", "text", other))
+                         .where("_perplexity IS NOT NULL").select("lang", "held_out", "_perplexity"))
+    limits = cut_lineage(language_limits(scores, keep_quantile)).select(F.struct("lang", "threshold").alias("_limit"))
     judged = score(docs, id_col, text_col, model).join(
         limits, F.col(lang_col).cast("string").eqNullSafe(F.col("_limit.lang")), "left")
-    threshold = F.coalesce("_limit.threshold", F.lit(overall).cast("double"))
+    threshold = F.col("_limit.threshold")
     keep = F.coalesce(F.col("_perplexity") <= threshold, F.lit(True))
     return judged.withColumn("_judged", F.struct(F.col("_perplexity").alias("perplexity"), threshold.alias("threshold"),
                                                  keep.alias("keep"))).drop("_perplexity", "_limit")

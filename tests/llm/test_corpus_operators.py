@@ -305,6 +305,31 @@ def test_quality_model_separates_held_out_text(spark, none):
     assert quality.judge(none, trusted).count() == 0
 
 
+def test_few_trusted_documents_do_not_reject_clean_ones(spark):
+    rng = np.random.default_rng(9)
+
+    # Perplexities made up for the test: two languages of the same spread, one with few trusted documents.
+    def drawn(level, n):
+        return np.exp(rng.normal(level, 0.15, n)).tolist()
+
+    rows = [("en", i % 2, p) for i, p in enumerate(drawn(1.5, 2000))]
+    rows += [("es", i % 2, p) for i, p in enumerate(drawn(2.0, 6))] + [("fi", 1, 30.0)]
+    limits = {r.lang: r.threshold for r in quality.language_limits(
+        spark.createDataFrame(rows, "lang string, held_out int, _perplexity double")).collect()}
+    assert set(limits) == {"en", "es"}
+    for lang, level in (("en", 1.5), ("es", 2.0)):
+        assert np.mean(np.array(drawn(level, 5000)) > limits[lang]) < 0.01
+        assert limits[lang] < 2.5 * math.exp(level)
+
+
+def test_languages_without_trusted_text_are_kept(spark):
+    rng = random.Random(10)
+    rows = [(i, "en", sentence(rng, 30)) for i in range(60)] + [(100 + i, "el", "ο δρόμος είναι κλειστός " * 3) for i in range(5)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    judged = quality.judge(table, spark.range(0, 40).withColumnRenamed("id", "doc_id"))
+    assert judged.where("lang = 'el' AND _judged.keep").count() == 5
+
+
 def test_quality_model_matches_a_direct_computation(spark):
     texts = ["road rain road", "rain lane", "é😀 road", "lane rain road rain"]
     order = 3
