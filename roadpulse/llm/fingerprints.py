@@ -8,7 +8,8 @@ check bits reveal, gives it up, and removing it from its two other cells exposes
 more.  If peeling gets stuck, the tables were too small for the difference: the
 digests are then spread over as many tables as their number calls for, and any of
 these that still fails is tried again at twice, eight and sixty-four times the
-size.  The digests recovered give the likeness of the two texts: shared pieces
+size, each time with cells chosen by a new hash.  Should all of these fail, the
+digests are compared one by one.  The digests recovered give the likeness of the two texts: shared pieces
 over all pieces.
 
 Everything is a built-in DataFrame function.
@@ -43,23 +44,26 @@ def piece_digests(text: str) -> Column:
                   f"p -> {key} | (xxhash64({key}) & {_CHECK}L)))")
 
 
-def _slot(digest: str, part: int, width: int) -> str:
-    return f"(shiftrightunsigned({digest}, {24 + 11 * part}) % {width})"
+def _slot(digest: str, part: int | str, width: int, salt: int = 0) -> str:
+    """SQL for a digest's cell within a part, from its own bits or, with a ``salt``, from a new hash."""
+    if salt:
+        return f"(shiftrightunsigned(xxhash64({digest}, {salt}), 20 * {part}) % {width})"
+    return f"(shiftrightunsigned({digest}, 24 + 11 * {part}) % {width})"
 
 
-def sketch_sql(digests: str, width: int) -> str:
+def sketch_sql(digests: str, width: int, salt: int = 0) -> str:
     """SQL for the table of an array of digests: three parts of ``width`` cells."""
-    parts = [f"transform(sequence(0, {width - 1}), j -> aggregate(filter({digests}, d -> {_slot('d', k, width)} = j), "
+    parts = [f"transform(sequence(0, {width - 1}), j -> aggregate(filter({digests}, d -> {_slot('d', k, width, salt)} = j), "
              "0L, (x, d) -> x ^ d))" for k in range(3)]
     return f"concat({', '.join(parts)})"
 
 
-def peeled_sql(cells: str, width: int) -> str:
+def peeled_sql(cells: str, width: int, salt: int = 0) -> str:
     """SQL for the number of digests in a subtracted table, null if it can't be peeled to nothing."""
     single = (f"(c, j) -> c != 0 AND (c & {_CHECK}L) = (xxhash64(c & ~{_CHECK}L) & {_CHECK}L) AND "
-              f"shiftrightunsigned(c, 24 + 11 * CAST(j DIV {width} AS INT)) % {width} = j % {width}")
+              f"{_slot('c', f'CAST(j DIV {width} AS INT)', width, salt)} = j % {width}")
     parts = [f"transform(slice(s.cells, {k * width + 1}, {width}), (c, j) -> "
-             f"aggregate(filter(s.free, d -> {_slot('d', k, width)} = j), c, (x, d) -> x ^ d))" for k in range(3)]
+             f"aggregate(filter(s.free, d -> {_slot('d', k, width, salt)} = j), c, (x, d) -> x ^ d))" for k in range(3)]
     free = f"array_distinct(filter(t.cells, {single}))"
     step = (f"if(size(s.free) = 0, s, transform(array(named_struct('cells', concat({', '.join(parts)}), "
             f"'n', s.n + size(s.free))), t -> named_struct('cells', t.cells, 'free', {free}, 'n', t.n))[0])")
@@ -69,8 +73,8 @@ def peeled_sql(cells: str, width: int) -> str:
             f"s -> if(exists(s.cells, c -> c != 0), NULL, s.n))")
 
 
-def _difference_sql(a: str, b: str, width: int) -> str:
-    return peeled_sql(f"zip_with({a}, {b}, (x, y) -> x ^ y)", width)
+def _difference_sql(a: str, b: str, width: int, salt: int = 0) -> str:
+    return peeled_sql(f"zip_with({a}, {b}, (x, y) -> x ^ y)", width, salt)
 
 
 def likeness(a: str, b: str, sketch_a: str, sketch_b: str) -> Column:
@@ -78,10 +82,11 @@ def likeness(a: str, b: str, sketch_a: str, sketch_b: str) -> Column:
     tables = f"greatest(1, CAST(ceil((size({a}) + size({b})) / {PIECES_PER_TABLE}D) AS INT))"
 
     def in_table(digests: str) -> str:
-        return f"filter({digests}, d -> shiftrightunsigned(d, 27) % {tables} = q)"
+        return f"filter({digests}, d -> pmod(xxhash64(d), {tables}) = q)"
 
-    tries = [_difference_sql(sketch_sql("h.a", TABLE_WIDTH * n), sketch_sql("h.b", TABLE_WIDTH * n), TABLE_WIDTH * n)
+    tries = [_difference_sql(*[sketch_sql(x, TABLE_WIDTH * n, n) for x in ("h.a", "h.b")], TABLE_WIDTH * n, n)
              for n in (1, 2, 8, 64)]
+    tries.append("size(array_except(h.a, h.b)) + size(array_except(h.b, h.a))")
     spread = (f"aggregate(sequence(0, {tables} - 1), 0, (n, q) -> n + transform(array(named_struct("
               f"'a', {in_table(a)}, 'b', {in_table(b)})), h -> coalesce({', '.join(tries)}))[0])")
     differ = f"coalesce({_difference_sql(sketch_a, sketch_b, TABLE_WIDTH)}, {spread})"
