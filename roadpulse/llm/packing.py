@@ -1,16 +1,16 @@
 """Mixture-controlled packing of documents into fixed-length training windows.
 
-Every source is a queue of tokens.  Deficit round-robin serves the queues in
-grains of ``grain`` tokens: in each round a source earns credit in proportion to
-its target share, pays for whole grains, and carries what is left over to later
-rounds.  The order in which grains are served depends only on the sources'
-totals, so the place of a grain has a closed form: the number of grains that all
-sources have been served before it.  Credits thereby carry across windows and
-across partitions, and no task needs to see more than its own documents.
+Every source is a queue of tokens.  A source earns credit in proportion to its
+target share and pays for its tokens one by one, so each window takes every
+source's share of it, and only the fraction of a token that is left over is
+carried on.  A source's part of a window is one run of its queue.  Where these
+runs begin depends only on the sources' totals and has a closed form up to a
+search for the time at which a window is full.  Credits thereby carry across
+windows and across partitions, and no task needs to see more than its own documents.
 
 Two passes over the text: the first encodes it and notes how many tokens of each
 source every partition holds; the second reads the stored tokens and cuts them at
-grain borders.  Token ids are never shuffled.
+the windows' borders.  Token ids are never shuffled.
 
 A mixture is given for a moderate number of sources.  Sources beyond the
 ``MAX_QUEUES`` largest share queues by hash, in which each keeps its natural
@@ -37,7 +37,6 @@ from roadpulse.llm.tables import read_table
 from roadpulse.sources.storage import cut_lineage
 
 WINDOW_TOKENS = 1024
-GRAIN_TOKENS = 256
 END_TOKEN = 0
 MAX_QUEUES = 256
 
@@ -47,6 +46,7 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 _CACHE_ENTRIES = 300_000
 _SLICE_ROWS = 256
+_SEARCHED_WINDOWS = 4096
 # White space before a blank joins it, so such texts cannot be cut at every blank.
 _WIDE_SPACE = re.compile(r"\s  |\s $")
 
@@ -132,28 +132,36 @@ def encode_documents(docs: DataFrame, ranks_path: str, largest: list[str | None]
         encode, "part int, doc_id long, queue int, before long, doc_tokens long, ids binary"))
 
 
-def served_before(queue: np.ndarray, grain: np.ndarray, grains: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """How many whole grains deficit round-robin serves before grain number ``grain`` of ``queue``.
+def window_borders(windows: np.ndarray, held: np.ndarray, shares: np.ndarray, window: int) -> np.ndarray:
+    """How many tokens of each queue lie before each of ``windows``; a row for each window.
 
-    A queue's credit reaches the price of its n-th grain (from 0) at time
-    (n + 1) / share; queues are visited in order, so ties go to the lower queue.
+    At time t a queue has been served t times its share, in whole tokens, until it
+    is empty.  Of the tokens due at the very moment at which the windows before are
+    full, those of lower queues come first.
     """
-    due = (grain + 1) / shares[queue]
-    served = np.zeros(len(queue), np.int64)
-    for q, share in enumerate(shares):
-        def earlier(n: np.ndarray) -> np.ndarray:
-            time = (n + 1) / share
-            return (time < due) | ((time == due) & (q < queue))
-
-        n = np.floor(due * share).astype(np.int64)
-        n = n + earlier(n)
-        n = n - ((n > 0) & ~earlier(n - 1))
-        served += np.minimum(np.where(q == queue, grain, n), grains[q])
-    return served
+    out = [np.empty((0, len(held)), np.int64)]
+    for at in range(0, len(windows), _SEARCHED_WINDOWS):
+        target = np.minimum(windows[at:at + _SEARCHED_WINDOWS] * window, held.sum())
+
+        def served(time: np.ndarray) -> np.ndarray:
+            return np.minimum(np.floor(time.view(np.float64)[:, None] * shares), held).astype(np.int64)
+
+        # Positive floating-point numbers are ordered like their bits, so halving ends at two neighbours.
+        low = np.zeros(len(target), np.int64)
+        high = np.full(len(target), 2 * (held / shares).max() + 1).view(np.int64)
+        while (high - low > 1).any():
+            middle = low + (high - low) // 2
+            early = served(middle).sum(1) <= target
+            low, high = np.where(early, middle, low), np.where(early, high, middle)
+        before = served(low)
+        due = served(high) - before
+        left = (target - before.sum(1))[:, None]
+        out.append(before + np.clip(left - np.cumsum(due, 1) + due, 0, due))
+    return np.concatenate(out)
 
 
 def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-         shares: dict[str | None, float] | None = None, window: int = WINDOW_TOKENS, grain: int = GRAIN_TOKENS,
+         shares: dict[str | None, float] | None = None, window: int = WINDOW_TOKENS,
          end_token: int = END_TOKEN) -> DataFrame:
     """Cut all documents into pieces and place each in a window of ``window`` tokens.
 
@@ -163,8 +171,6 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
     the share of all tokens that it has, so all queues end together.  Only the
     last window can have room left.
     """
-    if window % grain:
-        raise ValueError("the window must be a whole number of grains")
     largest = largest_sources(docs, source_col)
     encoded = encode_documents(docs, ranks_path, largest, id_col, text_col, source_col, end_token)
     parts = encoded.groupBy("part", "queue").agg(F.sum("doc_tokens").alias("held"))
@@ -176,14 +182,12 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
     wanted = {largest.index(name): weight for name, weight in (shares or {}).items() if name in largest}
     scale = held.sum() / sum(wanted.values()) if wanted else 1.0
     share = np.array([float(wanted[q] * scale if q in wanted else totals[q]) for q in names])
-    grains = held // grain
-    rest_start = grains.sum() * grain + np.concatenate(([0], np.cumsum(held - grains * grain)))[:-1].astype(np.int64)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, _SLICE_ROWS):
                 batch = whole.slice(at, _SLICE_ROWS)
-                yield _cut(batch, names, grains, share, rest_start, window, grain)
+                yield _cut(batch, names, held, share, window)
 
     rows = encoded.join(parts.select("part", "queue", "earlier"), ["part", "queue"]).select(
         "doc_id", "queue", (F.col("earlier") + F.col("before")).alias("begin"), "doc_tokens", "ids")
@@ -191,26 +195,30 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
                                   "sequence_id long, offset long")
 
 
-def _cut(batch: pa.RecordBatch, names: list[int], grains: np.ndarray, share: np.ndarray, rest_start: np.ndarray,
-         window: int, grain: int) -> pa.RecordBatch:
+def _cut(batch: pa.RecordBatch, names: list[int], held: np.ndarray, share: np.ndarray, window: int) -> pa.RecordBatch:
     queue = np.searchsorted(names, batch.column(1).to_numpy())
     begin, tokens = batch.column(2).to_numpy(), batch.column(3).to_numpy()
-    first, last = begin // grain, (begin + tokens - 1) // grain
+
+    def place(token: np.ndarray) -> np.ndarray:
+        """A token's place among all, give or take one token of each queue."""
+        time = (token + 1) / share[queue]
+        return sum(np.minimum(np.floor(time * s), h) for s, h in zip(share, held)).astype(np.int64)
+
+    first = np.maximum(place(begin) - len(held) - 1, 0) // window
+    last = np.minimum(place(begin + tokens - 1) + len(held) + 1, held.sum() - 1) // window
     count = last - first + 1
     row = np.repeat(np.arange(len(begin)), count)
     nth = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    left = np.maximum(begin[row], nth * grain)
-    right = np.minimum((begin + tokens)[row], (nth + 1) * grain)
-    tail = nth >= grains[queue[row]]
-    at = np.where(tail, rest_start[queue[row]], 0) + left - nth * grain
-    at[~tail] += served_before(queue[row[~tail]], nth[~tail], grains, share) * grain
-    # What remains of each queue lies behind all whole grains and may cross a window's border.
-    crosses = at // window != (at + right - left - 1) // window
-    border = (at // window + 1) * window - at
-    row = np.concatenate((row, row[crosses]))
-    left, right, at = (np.concatenate(x) for x in (
-        (left, (left + border)[crosses]), (np.where(crosses, left + border, right), right[crosses]),
-        (at, (at + border)[crosses])))
+    windows = np.unique(np.concatenate((nth, nth + 1)))
+    borders = window_borders(windows, held, share, window)
+    here = np.searchsorted(windows, nth)
+    # Rows of windows that do not follow each other give runs that nothing asks for.
+    runs = np.diff(borders, axis=0)
+    ahead = np.cumsum(runs, 1) - runs
+    left = np.maximum(begin[row], borders[here, queue[row]])
+    right = np.minimum((begin + tokens)[row], borders[here + 1, queue[row]])
+    at = nth * window + ahead[here, queue[row]] + left - borders[here, queue[row]]
+    row, left, right, at = (x[left < right] for x in (row, left, right, at))
     start = left - begin[row]
     ids = [x.as_py() for x in batch.column(4)]
     pieces = [ids[r][4 * a:4 * b] for r, a, b in zip(row.tolist(), start.tolist(), (right - begin[row]).tolist())]

@@ -212,6 +212,21 @@ def test_packing_is_an_exact_round_trip(docs, none):
     assert packing.pack(none, packing.ranks_file(folder)).count() == 0
 
 
+def test_every_window_holds_all_sources_in_proportion(spark):
+    rng = random.Random(11)
+    rows = [(i, sentence(rng, 300), f"s{i % 20}") for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    pieces = packing.pack(table, packing.ranks_file()).collect()
+    held, filled = Counter(), Counter()
+    for r in pieces:
+        held[f"s{r.doc_id % 20}"] += r.length
+        filled[r.sequence_id, f"s{r.doc_id % 20}"] += r.length
+    total = sum(held.values())
+    for window in range(total // packing.WINDOW_TOKENS):
+        for source, tokens in held.items():
+            assert abs(filled[window, source] - tokens / total * packing.WINDOW_TOKENS) <= 2
+
+
 def test_cached_encoder_handles_wide_space():
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -256,6 +271,16 @@ def test_fingerprint_likeness_is_exact(docs, none):
     assert fingerprints.compare_with_edits(none).count() == 0
 
 
+def test_digests_with_equal_cells_are_still_told_apart(spark):
+    # Digests made up for the test: they share all three cells of a table of any size.
+    keys = spark.createDataFrame([([1 << 24, 1 << 24 | 1 << 33],)], "k array<long>")
+    row = keys.select(F.expr(f"transform(k, x -> x | (xxhash64(x) & {fingerprints._CHECK}L))").alias("a"),
+                      F.expr("CAST(array() AS array<long>)").alias("b"))
+    width = fingerprints.TABLE_WIDTH
+    row = row.withColumns({f"{c}_sketch": F.expr(fingerprints.sketch_sql(c, width)) for c in "ab"})
+    assert row.select(fingerprints.likeness("a", "b", "a_sketch", "b_sketch")).first()[0] == 0.0
+
+
 def test_top_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     data = rng.integers(-9, 9, (300, 6)) / 8
