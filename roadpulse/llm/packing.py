@@ -12,8 +12,8 @@ Two passes over the text: the first encodes it and notes how many tokens of each
 source every partition holds; the second reads the stored tokens and cuts them at
 the windows' borders.  Token ids are never shuffled.
 
-A mixture is given for a moderate number of sources.  Sources beyond the
-``MAX_QUEUES`` largest share queues by hash, in which each keeps its natural
+A mixture is given for a moderate number of sources, each of which has a queue of
+its own.  Of the others, those beyond the ``MAX_QUEUES`` largest share queues by hash, in which each keeps its natural
 share; no document is left out.
 
 Defined results for odd input: a null or empty text is its end token alone; a
@@ -92,12 +92,12 @@ class CachedEncoder:
 
 
 def largest_sources(docs: DataFrame, source_col: str = "source") -> list[str | None]:
-    """The sources with most documents, at most ``MAX_QUEUES``; each gets a queue of its own."""
+    """The sources with most documents, at most ``MAX_QUEUES``."""
     sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.count(F.lit(1)).alias("docs"))
     return [r.source for r in sizes.orderBy(F.desc("docs"), "source").limit(MAX_QUEUES).collect()]
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, largest: list[str | None], id_col: str = "doc_id",
+def encode_documents(docs: DataFrame, ranks_path: str, own_queue: list[str | None], id_col: str = "doc_id",
                      text_col: str = "text", source_col: str = "source", end_token: int = END_TOKEN) -> DataFrame:
     """(part, doc_id, queue, before, doc_tokens, ids): encoded documents in queue order.
 
@@ -109,13 +109,13 @@ def encode_documents(docs: DataFrame, ranks_path: str, largest: list[str | None]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = CachedEncoder(ranks_path)
-        queues = {name: k for k, name in enumerate(largest)}
+        queues = {name: k for k, name in enumerate(own_queue)}
         served: dict[int, int] = {}
         for whole in batches:
             for at in range(0, whole.num_rows, _SLICE_ROWS):
                 batch = whole.slice(at, _SLICE_ROWS)
                 ids = [encoder(text.as_py() or "") + ending for text in batch.column(3)]
-                queue = [queues.get(s.as_py(), MAX_QUEUES + h.as_py()) for s, h in zip(batch.column(2), batch.column(4))]
+                queue = [queues.get(s.as_py(), len(own_queue) + h.as_py()) for s, h in zip(batch.column(2), batch.column(4))]
                 before = []
                 for q, x in zip(queue, ids):
                     before.append(served.get(q, 0))
@@ -171,15 +171,16 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
     the share of all tokens that it has, so all queues end together.  Only the
     last window can have room left.
     """
-    largest = largest_sources(docs, source_col)
-    encoded = encode_documents(docs, ranks_path, largest, id_col, text_col, source_col, end_token)
+    own_queue = list(dict.fromkeys([*(shares or {}), *largest_sources(docs, source_col)]))
+    encoded = encode_documents(docs, ranks_path, own_queue, id_col, text_col, source_col, end_token)
     parts = encoded.groupBy("part", "queue").agg(F.sum("doc_tokens").alias("held"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = cut_lineage(parts.withColumn("earlier", F.coalesce(F.sum("held").over(earlier), F.lit(0))))
     totals = {r.queue: r.held for r in parts.groupBy("queue").agg(F.sum("held").alias("held")).collect()}
     names = sorted(totals)
     held = np.array([totals[q] for q in names], np.int64)
-    wanted = {largest.index(name): weight for name, weight in (shares or {}).items() if name in largest}
+    wanted = {own_queue.index(name): weight for name, weight in (shares or {}).items()}
+    wanted = {q: weight for q, weight in wanted.items() if q in totals}
     scale = held.sum() / sum(wanted.values()) if wanted else 1.0
     share = np.array([float(wanted[q] * scale if q in wanted else totals[q]) for q in names])
 

@@ -227,6 +227,19 @@ def test_every_window_holds_all_sources_in_proportion(spark):
             assert abs(filled[window, source] - tokens / total * packing.WINDOW_TOKENS) <= 2
 
 
+def test_small_sources_keep_their_target_shares(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
+    rng = random.Random(12)
+    sources = ["a"] * 30 + ["b"] * 25 + ["c"] * 12 + ["d"] * 11
+    table = spark.createDataFrame([(i, sentence(rng, 300), s) for i, s in enumerate(sources)],
+                                  "doc_id long, text string, source string").coalesce(2)
+    pieces = packing.pack(table, packing.ranks_file(), shares={"a": 1.0, "b": 1.0, "c": 1.0, "d": 1.0, "none": 5.0})
+    first = Counter()
+    for r in pieces.where("sequence_id < 4").collect():
+        first[sources[r.doc_id]] += r.length
+    assert set(first) == set("abcd") and max(first.values()) - min(first.values()) <= 4
+
+
 def test_cached_encoder_handles_wide_space():
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
