@@ -12,11 +12,11 @@ similarity of at least ``similarity`` are linked, and linked documents form one
    below ``miss_chance``; most pairs need one or two batches.
 4. What is left is compared on the full sets, so every link is right.
 
-Buckets of large groups are not expanded into all pairs.  In a first round two random
-members of each bucket are compared with the others, later eight times as many, until
-all are; after each round, members that already belong to one group are not compared
-any more.  A group of near copies melts in the first rounds, and no pair of members
-from different groups is left out.
+Only small buckets are expanded into pairs.  In a large one, two random members are
+compared with all others, which joins most of a group of near copies.  Where several
+groups are left in it, the members outside the first one's group are held against the
+whole bucket, block by block: a block's sets are sent to one task once, not once a pair,
+and what belongs together by then is not compared any more.  No pair is left out.
 
 Defined results for odd input: a text with fewer words than a shingle is one shingle, its
 words; a null text or one without words has no shingle and is linked with nothing; rows
@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +48,11 @@ BANDS = 25
 BAND_ROWS = 5
 HASHES = BANDS * BAND_ROWS
 BATCH_HASHES = 25
-FIRST_CENTRES = 2
-CENTRE_GROWTH = 8
+# Buckets of up to so many sets are expanded into pairs; in larger ones, so many members meet all others.
+SMALL_BUCKET = 16
+CENTRES = 2
+# Shingles of the sets that one task holds at a time.
+BLOCK_SHINGLES = 2_000_000
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _random = np.random.default_rng(20)
@@ -113,7 +117,9 @@ def _set_lister(shingle_words: int):
     def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py(), shingle_words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets)], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "n_shingles", "shingles"])
 
     return list_sets
 
@@ -134,27 +140,98 @@ def needed_agreements(similarity: float, miss_chance: float) -> list[int]:
     return needed
 
 
-def _pruner(similarity: float, miss_chance: float):
-    needed = needed_agreements(similarity, miss_chance)
+def still_likely(a: np.ndarray, b: np.ndarray, needed: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Indices and agreements of the rows of two signature tables that pass every batch."""
+    alive, agreed = np.arange(len(b)), np.zeros(len(b), np.int32)
+    for i, least in enumerate(needed):
+        part = slice(i * BATCH_HASHES, (i + 1) * BATCH_HASHES)
+        left = a[alive, part] if len(a) > 1 else a[:, part]
+        agreed[alive] += (left == b[alive, part]).sum(axis=1, dtype=np.int32)
+        alive = alive[agreed[alive] >= least]
+    return alive, agreed[alive]
+
+
+def _signatures(values: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(values), np.uint16).reshape(-1, HASHES)
+
 
+def _pruner(needed: list[int]):
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep the pairs that stay likely through all batches of their signatures."""
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, HASHES)
-                    for i in (2, 3))
-            alive, agreed = np.arange(len(a)), np.zeros(len(a), np.int32)
-            for i, least in enumerate(needed):
-                part = slice(i * BATCH_HASHES, (i + 1) * BATCH_HASHES)
-                agreed[alive] += (a[alive, part] == b[alive, part]).sum(axis=1, dtype=np.int32)
-                alive = alive[agreed[alive] >= least]
-            kept = pa.array(alive)
+            kept, agreed = still_likely(*(_signatures(batch.column(i).to_pylist()) for i in (2, 3)), needed)
+            kept = pa.array(kept)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(kept), batch.column(1).take(kept), pa.array(agreed[alive])],
-                ["src", "dst", "agreed"])
+                [batch.column(0).take(kept), batch.column(1).take(kept), pa.array(agreed)], ["src", "dst", "agreed"])
 
     return prune
 
 
+def _similar(shared: np.ndarray, size: int, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    return 100 * shared >= round(100 * similarity) * (size + sizes - shared)
+
+
+def _confirmer(similarity: float):
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keep the pairs whose full sets are similar enough."""
+        for batch in batches:
+            pairs = zip(*([np.frombuffer(s, np.uint64) for s in batch.column(i).to_pylist()] for i in (2, 3)))
+            kept = [bool(_similar(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), similarity))
+                    for a, b in pairs]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(i).filter(pa.array(kept, pa.bool_())) for i in (0, 1)], ["src", "dst"])
+
+    return confirm
+
+
+def block_links(members: list[tuple], probes: list[tuple], needed: list[int],
+                similarity: float) -> list[tuple[int, int]]:
+    """Links that join the groups of a block; members and probes are (id, group, signature, shingles).
+
+    A probe's shingles are marked once, which gives its overlap with all members.
+    """
+    signatures = _signatures([m[2] for m in members])
+    sets = [np.frombuffer(m[3], np.uint64) for m in members]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+    known, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(known), np.int32)
+    ids, groups = np.array([m[0] for m in members]), np.array([m[1] for m in members])
+    own = np.array([p[1] for p in probes])
+    links = []
+    for k, (probe, _, signature_, shingles) in enumerate(probes):
+        apart = np.flatnonzero(groups != own[k])
+        likely, _ = still_likely(_signatures([signature_]), signatures[apart], needed)
+        apart = apart[likely]
+        if not len(apart):
+            continue
+        mine = np.frombuffer(shingles, np.uint64)
+        at = np.minimum(np.searchsorted(known, mine), len(known) - 1)
+        at = at[known[at] == mine]
+        marked[at] = 1
+        shared = np.add.reduceat(marked[codes], starts)[apart]
+        marked[at] = 0
+        found = apart[_similar(shared, len(mine), sizes[apart], similarity)]
+        for group, first in zip(*np.unique(groups[found], return_index=True)):
+            links.append((probe, int(ids[found[first]])))
+            groups[groups == group] = own[k]
+            own[own == group] = own[k]
+    return links
+
+
+def _block_linker(needed: list[int], similarity: float):
+    def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, block in groupby(rows, key=lambda r: r[:3]):
+            members, probes = [], []
+            for row in block:
+                (probes if row[3] else members).append(row[4:])
+            links = block_links(members, probes, needed, similarity) if members and probes else []
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["src", "dst"])
+
+    return link_blocks
+
+
 def _with_groups(rows: DataFrame, groups: DataFrame | None, column: str, name: str) -> DataFrame:
     """Add the group of ``column``; a set without a link is its own."""
     if groups is None:
@@ -171,15 +248,43 @@ def _apart(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
     return both.where("_a != _b").drop("_a", "_b")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    a = sets.select(F.col("id").alias("src"), F.col("shingles").alias("_s"))
-    b = sets.select(F.col("id").alias("dst"), F.col("shingles").alias("_t"))
-    shared = F.size(F.array_intersect("_s", "_t"))
-    percent = round(100 * similarity)
-    return (pairs.join(a, "src").join(b, "dst")
-            .select("src", "dst", shared.alias("_n"), (F.size("_s") + F.size("_t") - shared).alias("_all"))
-            .where(100 * F.col("_n") >= percent * F.col("_all")).select("src", "dst"))
+def _merged(groups: DataFrame | None, found: DataFrame) -> DataFrame | None:
+    """The groups once more links are known."""
+    if found.isEmpty():
+        return groups
+    links = found.select("src", "dst")
+    if groups is not None:
+        links = links.unionByName(groups.select(F.col("node").alias("src"), F.col("component").alias("dst")))
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("node"))
+    return cut_lineage(connected_components(links, nodes))
+
+
+def _mixed_blocks(live: DataFrame, groups: DataFrame | None, sets: DataFrame) -> DataFrame:
+    """The sets of every bucket with several groups, dealt into blocks of bounded size.
+
+    Probes are the sets outside the group of the bucket's first member.  Slices of them
+    meet every block of the bucket.
+    """
+    named = _with_groups(live, groups, "id", "component").join(sets.select("id", "n_shingles"), "id")
+    first = named.groupBy("bucket").agg(F.min_by("component", "place").alias("main"), F.min("component").alias("_lo"),
+                                        F.max("component").alias("_hi")).where("_lo != _hi").select("bucket", "main")
+    rows = named.join(first, "bucket").withColumn("outside", F.col("component") != F.col("main"))
+    weight = F.col("n_shingles")
+    parts = rows.groupBy("bucket").agg(
+        F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks"),
+        F.ceil(F.sum(F.when(F.col("outside"), weight)) / BLOCK_SHINGLES).alias("slices"))
+    rows = rows.join(parts, "bucket").withColumn("draw", F.xxhash64("id"))
+
+    def dealt(probe: bool) -> DataFrame:
+        block, slice_ = F.pmod("draw", "blocks"), F.pmod("draw", "slices")
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks" if probe else "slices") - 1))
+        return (rows.where("outside") if probe else rows).select(
+            "bucket", (every if probe else block).alias("block"), (slice_ if probe else every).alias("slice"),
+            F.lit(probe).alias("probe"), "id", "component")
+
+    return (dealt(True).unionByName(dealt(False)).join(sets, "id")
+            .select("bucket", "block", "slice", "probe", "id", "component", "signature", "shingles")
+            .repartition("bucket", "block", "slice").sortWithinPartitions("bucket", "block", "slice"))
 
 
 def linked_groups(classes: DataFrame, texts: DataFrame, shingle_words: int, similarity: float,
@@ -188,47 +293,42 @@ def linked_groups(classes: DataFrame, texts: DataFrame, shingle_words: int, simi
 
     ``classes`` holds (id, signature, buckets) and ``texts`` (id, text).
     """
+    needed = needed_agreements(similarity, miss_chance)
     rows = classes.select("id", F.explode("buckets").alias("bucket"))
     sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    # A member's place is its turn to be compared with its whole bucket, drawn at random.
+    # A member's place in its bucket, drawn at random; the first ones meet all others.
     place = F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 30)) / float(1 << 30) * F.col("size")
-    live = cut_lineage(rows.join(sizes, "bucket").select("bucket", "id", "size", place.alias("place")))
+    live = cut_lineage(rows.join(sizes, "bucket").select(
+        "bucket", "id", "size", place.alias("place"),
+        F.when(F.col("size") <= SMALL_BUCKET, F.col("size")).otherwise(F.lit(CENTRES)).alias("centres")))
     wanted = live.select("id").distinct()
+    signatures = classes.select("id", "signature").join(wanted, "id", "left_semi")
     sets = cut_lineage(texts.join(wanted, "id", "left_semi").select("id", F.col("text").cast("binary").alias("text"))
-                       .mapInArrow(_set_lister(shingle_words), "id long, shingles array<long>"))
-    signatures = cut_lineage(classes.select("id", "signature").join(wanted, "id", "left_semi"))
-    groups, links = None, None
-    done, centres = 0, FIRST_CENTRES
-    while not live.isEmpty():
-        named = _with_groups(live, groups, "id", "component")
-        first = named.where((F.col("place") >= done) & (F.col("place") < centres)).select(
-            "bucket", F.col("id").alias("centre"), F.col("place").alias("turn"), F.col("component").alias("_group"))
-        pairs = (named.where(F.col("place") >= done).join(first, "bucket")
-                 .where((F.col("component") != F.col("_group"))
-                        & ((F.col("place") >= centres) | (F.col("place") > F.col("turn"))))
-                 .select(F.least("id", "centre").alias("src"), F.greatest("id", "centre").alias("dst")).distinct())
-        a = signatures.toDF("src", "_a")
-        b = signatures.toDF("dst", "_b")
-        likely = cut_lineage(pairs.join(a, "src").join(b, "dst").select("src", "dst", "_a", "_b")
-                             .mapInArrow(_pruner(similarity, miss_chance), "src long, dst long, agreed int"))
-        # The likeliest partner of each set first: it usually settles the others.
-        ends = likely.select("src", "dst", "agreed", F.explode(F.array("src", "dst")).alias("end"))
-        best = ends.groupBy("end").agg(F.max(F.struct("agreed", "src", "dst")).alias("b")).select(
-            "b.src", "b.dst").distinct()
-        for chosen in (best, likely.join(best, ["src", "dst"], "left_anti")):
-            found = cut_lineage(_confirmed(_apart(chosen.select("src", "dst"), groups), sets, similarity))
-            if found.isEmpty():
-                continue
-            links = found if links is None else links.unionByName(found)
-            nodes = links.select(F.explode(F.array("src", "dst")).alias("node"))
-            groups = cut_lineage(connected_components(links, nodes))
-        done, centres = centres, centres * CENTRE_GROWTH
-        # Buckets stay while they hold several groups and members that had no turn.
-        named = _with_groups(live.where(F.col("size") > done), groups, "id", "component")
-        mixed = named.groupBy("bucket").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi")).where(
-            "_lo != _hi").select("bucket")
-        live = cut_lineage(named.join(mixed, "bucket", "left_semi").select(*live.columns))
-    return groups
+                       .mapInArrow(_set_lister(shingle_words), "id long, n_shingles long, shingles binary")
+                       .join(signatures, "id"))
+
+    centres = live.where(F.col("place") < F.col("centres")).select(
+        "bucket", F.col("id").alias("centre"), F.col("place").alias("turn"))
+    pairs = (live.join(centres, "bucket")
+             .where((F.col("id") != F.col("centre"))
+                    & ((F.col("place") >= F.col("centres")) | (F.col("id") > F.col("centre"))))
+             .select(F.least("id", "centre").alias("src"), F.greatest("id", "centre").alias("dst")).distinct())
+    a, b = sets.select(F.col("id").alias("src"), "*"), sets.select(F.col("id").alias("dst"), "*")
+    likely = cut_lineage(pairs.join(a.select("src", F.col("signature").alias("_a")), "src")
+                         .join(b.select("dst", F.col("signature").alias("_b")), "dst")
+                         .select("src", "dst", "_a", "_b").mapInArrow(_pruner(needed), "src long, dst long, agreed int"))
+    # The likeliest partner of each set first: it usually settles the others.
+    ends = likely.select("src", "dst", "agreed", F.explode(F.array("src", "dst")).alias("end"))
+    best = ends.groupBy("end").agg(F.max(F.struct("agreed", "src", "dst")).alias("b")).select(
+        "b.src", "b.dst").distinct()
+    groups = None
+    for chosen in (best, likely.select("src", "dst").join(best, ["src", "dst"], "left_anti")):
+        full = (_apart(chosen, groups).join(a.select("src", F.col("shingles").alias("_a")), "src")
+                .join(b.select("dst", F.col("shingles").alias("_b")), "dst").select("src", "dst", "_a", "_b"))
+        groups = _merged(groups, cut_lineage(full.mapInArrow(_confirmer(similarity), "src long, dst long")))
+
+    blocks = _mixed_blocks(live.where(F.col("size") > F.col("centres")), groups, sets)
+    return _merged(groups, cut_lineage(blocks.mapInArrow(_block_linker(needed, similarity), "src long, dst long")))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
