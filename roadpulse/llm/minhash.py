@@ -296,8 +296,9 @@ def linked_groups(classes: DataFrame, texts: DataFrame, shingle_words: int, simi
     needed = needed_agreements(similarity, miss_chance)
     rows = classes.select("id", F.explode("buckets").alias("bucket"))
     sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    # A member's place in its bucket, drawn at random; the first ones meet all others.
-    place = F.pmod(F.xxhash64("id", "bucket"), F.lit(1 << 30)) / float(1 << 30) * F.col("size")
+    # A set's place, drawn at random; the first ones of a bucket meet all others.  It is the same
+    # in all buckets, so near copies that share many of them meet the same few sets in each.
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30) * F.col("size")
     live = cut_lineage(rows.join(sizes, "bucket").select(
         "bucket", "id", "size", place.alias("place"),
         F.when(F.col("size") <= SMALL_BUCKET, F.col("size")).otherwise(F.lit(CENTRES)).alias("centres")))
