@@ -110,12 +110,23 @@ def _chunks(points: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def spatial_dbscan(points: DataFrame, params: ClusterParams = ClusterParams(),
-                   id_col: str = "incident_id", order_cols=("timestamp", "incident_id")) -> DataFrame:
+                   id_col: str = "incident_id", order_cols=("timestamp", "incident_id"),
+                   within: str | None = None) -> DataFrame:
     """Label every point with its cluster number or -1; returns (id_col, cluster_id).
 
     ``points`` needs ``id_col`` (unique), lat, lon (degrees, not null) and the
     columns of ``order_cols``, which must give a total order.
+
+    With ``within``, the points of each value of that column are clustered on their
+    own, all in one job.  An id may then recur under other values, clusters are numbered
+    by value first, and the column is returned too.
     """
+    part = [within] if within else []
+    keys = [*part, "cell"]
+
+    def node(cell: str) -> Column:
+        return F.struct(F.col(within).alias("part"), F.col(cell).alias("cell")) if within else F.col(cell)
+
     eps, min_pts = float(params.eps_km), int(params.min_samples)
     chord = chord_for_km(eps)
     side = chord / 1.75
@@ -124,67 +135,70 @@ def spatial_dbscan(points: DataFrame, params: ClusterParams = ClusterParams(),
     slack = chord * (1.0 + 1e-9)
     slack2 = slack * slack
     x, y, z = unit_vector("lat", "lon")
-    pts = points.select(F.col(id_col).alias("pid"), F.struct(*order_cols).alias("okey"),
+    pid = F.struct(F.col(within).alias("part"), F.col(id_col).alias("id")) if within else F.col(id_col)
+    pts = points.select(*part, pid.alias("pid"), F.struct(*order_cols).alias("okey"),
                         F.radians("lat").alias("phi"), F.radians("lon").alias("lam"),
                         x.alias("x"), y.alias("y"), z.alias("z"))
     pts = pts.withColumn("cphi", F.cos("phi")).withColumn(
         "cell", _pack(F.floor(F.col("x") / side), F.floor(F.col("y") / side), F.floor(F.col("z") / side)))
 
-    sizes = pts.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
-    pts = pts.join(F.broadcast(sizes) if is_small(sizes) else sizes, "cell")
+    sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    pts = pts.join(F.broadcast(sizes) if is_small(sizes) else sizes, keys)
     nchunks = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(params.chunk_size))).cast("long")
     pts = cut_lineage(pts.withColumn("chunk", F.pmod(F.xxhash64("pid"), nchunks))
                       .withColumn("dense", F.col("n") >= min_pts))
 
     # Neighbour counts of points in sparse cells, against every point around them.
-    chunks = cut_lineage(_chunks(pts, ["cell", "chunk"]))
+    chunks = cut_lineage(_chunks(pts, [*keys, "chunk"]))
     sparse = pts.where(~F.col("dense"))
-    probes = sparse.select("pid", "phi", "lam", "cphi", "x", "y", "z", _around("cell", False).alias("cell"))
-    seen = probes.join(chunks, "cell").where(_point_gap("box") <= slack)
+    probes = sparse.select(*part, "pid", "phi", "lam", "cphi", "x", "y", "z", _around("cell", False).alias("cell"))
+    seen = probes.join(chunks, keys).where(_point_gap("box") <= slack)
     me = {c: F.col(c) for c in ("phi", "lam", "cphi", "x", "y", "z")}
     near = F.size(F.filter("pts", lambda q: _close(me, q, eps, slack2)))
     counted = seen.groupBy("pid").agg(F.sum(near).alias("around"))
     sparse_flags = (sparse.select("pid", "n").join(counted, "pid", "left")
                     .select("pid", ((F.col("n") + F.coalesce("around", F.lit(0))) >= min_pts).alias("core")))
-    flags = cut_lineage(pts.select("pid", "cell", "okey", "dense", "phi", "lam", "cphi", "x", "y", "z")
+    flags = cut_lineage(pts.select(*part, "pid", "cell", "okey", "dense", "phi", "lam", "cphi", "x", "y", "z")
                         .join(sparse_flags, "pid", "left")
                         .withColumn("core", F.col("dense") | F.coalesce("core", F.lit(False))))
 
     # Chunks of core points only: dense chunks as they are, core points of sparse cells per cell.
     sparse_core = flags.where(F.col("core") & ~F.col("dense")).withColumn("chunk", F.lit(0).cast("long"))
     core_chunks = cut_lineage(chunks.join(
-        pts.where("dense").select("cell").distinct(), "cell", "left_semi").unionByName(
-        _chunks(sparse_core, ["cell", "chunk"])))
+        pts.where("dense").select(*keys).distinct(), keys, "left_semi").unionByName(
+        _chunks(sparse_core, [*keys, "chunk"])))
 
     # Links between neighbouring core cells: some pair of core points within eps.
-    left = core_chunks.select(F.col("cell").alias("src"), F.col("pts").alias("pa"), F.col("box").alias("ba"),
+    left = core_chunks.select(*part, F.col("cell").alias("src"), F.col("pts").alias("pa"), F.col("box").alias("ba"),
                               _around("cell", False).alias("cell")).where(F.col("cell") > F.col("src"))
-    right = core_chunks.select("cell", F.col("pts").alias("pb"), F.col("box").alias("bb"))
-    pairs = left.join(right, "cell").where(_box_gap("ba", "bb") <= slack)
+    right = core_chunks.select(*keys, F.col("pts").alias("pb"), F.col("box").alias("bb"))
+    pairs = left.join(right, keys).where(_box_gap("ba", "bb") <= slack)
     # Only points near the other chunk's box can take part in a link.
     pa = F.filter("pa", lambda p: _gap_to("bb", p) <= slack2)
     pb = F.filter("pb", lambda q: _gap_to("ba", q) <= slack2)
     linked = F.exists(pa, lambda p: F.exists(pb, lambda q: _close(p, q, eps, slack2)))
-    edges = pairs.where(linked).select("src", F.col("cell").alias("dst")).distinct()
-    nodes = core_chunks.select(F.col("cell").alias("node")).distinct()
+    edges = pairs.where(linked).select(node("src").alias("src"), node("cell").alias("dst")).distinct()
+    nodes = core_chunks.select(node("cell").alias("node")).distinct()
     comps = connected_components(edges, nodes)
 
     # Number clusters by their first core point in the given order.
-    core_pts = flags.where("core").join(comps.withColumnRenamed("node", "cell"), "cell")
+    core_pts = flags.where("core").withColumn("node", node("cell")).join(comps, "node")
     firsts = core_pts.groupBy("component").agg(F.min("okey").alias("first"))
-    numbered = with_sequence(firsts, ["first"], "cluster_id", 0).select("component", "cluster_id")
-    cell_cluster = cut_lineage(comps.join(numbered, "component")
-                               .select(F.col("node").alias("cell"), "cluster_id"))
-    core_labels = core_pts.join(cell_cluster, "cell").select("pid", "cluster_id")
+    order = ["component.part", "first"] if within else ["first"]
+    numbered = with_sequence(firsts, order, "cluster_id", 0).select("component", "cluster_id")
+    cell_cluster = cut_lineage(comps.join(numbered, "component").select("node", "cluster_id"))
+    core_labels = core_pts.join(cell_cluster, "node").select("pid", "cluster_id")
 
     # Border points: the lowest cluster among core cells within reach.
-    loose = flags.where(~F.col("core")).select("pid", "phi", "lam", "cphi", "x", "y", "z",
+    loose = flags.where(~F.col("core")).select(*part, "pid", "phi", "lam", "cphi", "x", "y", "z",
                                                 _around("cell", True).alias("cell"))
-    targets = core_chunks.join(cell_cluster, "cell").select("cell", "pts", "box", "cluster_id")
-    reach = loose.join(targets, "cell").where(_point_gap("box") <= slack)
+    targets = (core_chunks.withColumn("node", node("cell")).join(cell_cluster, "node")
+               .select(*keys, "pts", "box", "cluster_id"))
+    reach = loose.join(targets, keys).where(_point_gap("box") <= slack)
     touches = F.exists("pts", lambda q: _close(me, q, eps, slack2))
     border = reach.where(touches).groupBy("pid").agg(F.min("cluster_id").alias("cluster_id"))
 
     labels = core_labels.unionByName(border)
+    names = [F.col("pid.part").alias(within), F.col("pid.id").alias(id_col)] if within else [F.col("pid").alias(id_col)]
     return (pts.select("pid").join(labels, "pid", "left")
-            .select(F.col("pid").alias(id_col), F.coalesce("cluster_id", F.lit(-1).cast("long")).alias("cluster_id")))
+            .select(*names, F.coalesce("cluster_id", F.lit(-1).cast("long")).alias("cluster_id")))

@@ -111,35 +111,36 @@ def greedy_suppression(ranked_cands: DataFrame, blocked: DataFrame | None = None
     """
     pts = ranked_cands.select("cluster_id", "rank", F.col("center_lat").alias("lat"),
                               F.col("center_lon").alias("lon"))
-    conflicts = radius_join(pts.withColumnRenamed("cluster_id", "cid"), params.base_radius_km, "cid", strict=True)
-    ranks = pts.select(F.col("cluster_id").alias("cid"), "rank")
-    edges = cut_lineage(conflicts.join(ranks.toDF("id_a", "rank_a"), "id_a")
-                        .join(ranks.toDF("id_b", "rank_b"), "id_b")
-                        .select("id_a", "rank_a", "id_b", "rank_b"))
-    state = pts.select("cluster_id", "rank", F.lit("undecided").alias("state"))
+    near = radius_join(pts.withColumnRenamed("cluster_id", "cid"), params.base_radius_km, "cid", strict=True)
+    ranks = pts.select("cluster_id", "rank")
+    conflicts = (near.join(ranks.toDF("id_a", "rank_a"), "id_a").join(ranks.toDF("id_b", "rank_b"), "id_b")
+                 .where("rank_a < rank_b").select(F.col("id_a").alias("first"), F.col("id_b").alias("second")))
+    blocked = None if blocked is None else blocked.withColumnRenamed("cluster_id", "id")
+    settled = accepted_in_order(ranks.select(F.col("cluster_id").alias("id")), conflicts, blocked)
+    return ranks.join(settled.withColumnRenamed("id", "cluster_id"), "cluster_id")
+
+
+def accepted_in_order(candidates: DataFrame, conflicts: DataFrame, blocked: DataFrame | None = None) -> DataFrame:
+    """(id, accepted) as if candidates were visited one by one; see ``greedy_suppression``.
+
+    ``conflicts`` holds (first, second) ids, ``first`` being visited before.
+    """
+    edges = cut_lineage(conflicts)
+    state = candidates.select("id", F.lit("undecided").alias("state"))
     if blocked is not None:
-        state = (state.join(blocked.withColumn("_b", F.lit(True)), "cluster_id", "left")
-                 .select("cluster_id", "rank", F.when(F.col("_b"), F.lit("suppressed"))
-                         .otherwise(F.col("state")).alias("state")))
+        state = state.join(blocked.select("id").withColumn("_b", F.lit(True)), "id", "left").select(
+            "id", F.when(F.col("_b"), F.lit("suppressed")).otherwise(F.col("state")).alias("state"))
     state = cut_lineage(state)
-    while True:
-        open_ = state.where(F.col("state") == "undecided").select("cluster_id")
-        if open_.isEmpty():
-            break
-        und_a = open_.toDF("id_a")
-        und_b = open_.toDF("id_b")
-        waiting = (edges.join(und_a, "id_a").join(und_b, "id_b")
-                   .where(F.col("rank_b") < F.col("rank_a")).select(F.col("id_a").alias("cluster_id")).distinct())
-        accept = open_.join(waiting, "cluster_id", "left_anti")
-        reject = (edges.join(accept.toDF("id_a"), "id_a").join(und_b, "id_b")
-                  .select(F.col("id_b").alias("cluster_id")).distinct().join(accept, "cluster_id", "left_anti"))
+    while not (open_ := state.where(F.col("state") == "undecided").select("id")).isEmpty():
+        live = (edges.join(open_.withColumnRenamed("id", "first"), "first", "left_semi")
+                .join(open_.withColumnRenamed("id", "second"), "second", "left_semi"))
+        accept = open_.join(live.select(F.col("second").alias("id")), "id", "left_anti")
+        reject = (live.join(accept.withColumnRenamed("id", "first"), "first", "left_semi")
+                  .select(F.col("second").alias("id")).distinct())
         marks = (accept.withColumn("_new", F.lit("accepted"))
                  .unionByName(reject.withColumn("_new", F.lit("suppressed"))))
-        state = cut_lineage(state.join(marks, "cluster_id", "left").select(
-            "cluster_id", "rank", F.coalesce("_new", "state").alias("state")))
-    else:
-        raise RuntimeError("suppression did not finish")
-    return state.select("cluster_id", "rank", (F.col("state") == "accepted").alias("accepted"))
+        state = cut_lineage(state.join(marks, "id", "left").select("id", F.coalesce("_new", "state").alias("state")))
+    return state.select("id", (F.col("state") == "accepted").alias("accepted"))
 
 
 def _action(severity: Column) -> Column:
@@ -147,24 +148,25 @@ def _action(severity: Column) -> Column:
     return F.coalesce(F.element_at(m, severity), F.lit(RECOMMENDED_ACTIONS[1]))
 
 
-def build_alerts(accepted: DataFrame, zones: DataFrame, as_of_micros: int,
-                 params: AlertParams = AlertParams()) -> DataFrame:
-    """Alert records for accepted candidates (hotspot columns in, alert columns out).
+def build_alerts(accepted: DataFrame, zones: DataFrame, as_of_micros: int | Column,
+                 params: AlertParams = AlertParams(), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Alert records for accepted candidates (hotspot columns and ``keep`` in, alert columns and ``keep`` out).
 
     The id hashes (as_of, centre, cluster id), so a rerun of the same run
-    yields the same ids.
+    yields the same ids.  ``as_of_micros`` may be a column, one time for each candidate.
     """
+    as_of = as_of_micros if isinstance(as_of_micros, Column) else F.lit(int(as_of_micros))
     zone = nearest_zone_struct(F.col("center_lat"), F.col("center_lon"), zone_rows(zones))
     sev = F.least(F.lit(4), F.greatest(F.lit(1), F.rint("avg_severity").cast("int")))
     base = F.lit(params.base_radius_km)
     radius = (F.when(F.col("incident_count") > 15, base * 1.5)
               .when(F.col("incident_count") > 10, base * 1.2).otherwise(base))
-    ident = F.concat_ws("|", F.lit(str(as_of_micros)), F.col("center_lat").cast("string"),
+    ident = F.concat_ws("|", as_of.cast("string"), F.col("center_lat").cast("string"),
                         F.col("center_lon").cast("string"), F.col("cluster_id").cast("string"))
     return accepted.select(
-        "cluster_id",
+        *keep, "cluster_id",
         F.concat(F.lit("ALT-"), F.upper(F.substring(F.sha2(ident, 256), 1, 12))).alias("alert_id"),
-        micros_literal(as_of_micros).alias("timestamp"),
+        F.timestamp_micros(as_of).alias("timestamp"),
         round_half_even("center_lat", 4).alias("lat"),
         round_half_even("center_lon", 4).alias("lon"),
         round_half_even(radius, 1).alias("radius_km"),

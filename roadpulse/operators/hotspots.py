@@ -22,22 +22,25 @@ from roadpulse.sources.schema import HOTSPOT_COLUMNS, HOTSPOT_SCHEMA
 from roadpulse.sources.storage import cut_lineage
 
 
-def st_dbscan(clean: DataFrame, params: ClusterParams = ClusterParams()) -> DataFrame:
+def st_dbscan(clean: DataFrame, params: ClusterParams = ClusterParams(), within: str | None = None) -> DataFrame:
     """(incident_id, cluster_id, st_cluster_id) for every incident.
 
     Space-time clusters are numbered 0, 1, ... by spatial cluster, then by
-    their earliest member; -1 marks rows in no space-time cluster.
+    their earliest member; -1 marks rows in no space-time cluster.  ``within``
+    is as in ``spatial_dbscan``.
     """
+    keys = [within, "incident_id"] if within else ["incident_id"]
     # Read twice below: materialise it so the clustering runs once.
-    spatial = cut_lineage(spatial_dbscan(clean, params))
-    rows = clean.select("incident_id", "timestamp").join(spatial.where(F.col("cluster_id") >= 0), "incident_id")
+    spatial = cut_lineage(spatial_dbscan(clean, params, within=within))
+    rows = clean.select(*keys, "timestamp").join(spatial.where(F.col("cluster_id") >= 0), keys)
     labels = time_clusters(rows, ["cluster_id"], params)
     starts = cluster_starts(labels, ["cluster_id"])
     numbered = with_sequence(starts, ["cluster_id", "label"], "st_cluster_id", 0)
     st = (labels.join(numbered, ["cluster_id", "label"])
-          .select(F.col("id").alias("incident_id"), "st_cluster_id"))
-    return (spatial.join(st, "incident_id", "left")
-            .select("incident_id", "cluster_id",
+          .select(F.col("id").alias("incident_id"), "st_cluster_id", *(["cluster_id"] if within else [])))
+    # A cluster's number belongs to one value of ``within``, so it tells recurring ids apart.
+    return (spatial.join(st, ["incident_id", "cluster_id"] if within else "incident_id", "left")
+            .select(*keys, "cluster_id",
                     F.coalesce("st_cluster_id", F.lit(-1).cast("long")).alias("st_cluster_id")))
 
 
@@ -49,15 +52,18 @@ def drop_noise(clean: DataFrame, labels: DataFrame) -> DataFrame:
         "cluster_id", "st_cluster_id")
 
 
-def hotspot_summary(clean: DataFrame, labels: DataFrame, cluster_col: str = "st_cluster_id") -> DataFrame:
+def hotspot_summary(clean: DataFrame, labels: DataFrame, cluster_col: str = "st_cluster_id",
+                    within: str | None = None) -> DataFrame:
     """One row per cluster other than -1, largest first (ties by cluster id).
 
     Means of fixed-decimal columns are summed as decimals so that the rounded
     centre does not depend on the order rows are added in.
     """
-    rows = clean.join(labels.where(F.col(cluster_col) != -1).select("incident_id", cluster_col), "incident_id")
+    part = [within] if within else []
+    keys = [*part, "incident_id"]
+    rows = clean.join(labels.where(F.col(cluster_col) != -1).select(*keys, cluster_col), keys)
     span = (F.max(F.unix_micros("timestamp")) - F.min(F.unix_micros("timestamp"))).cast("double") / 6e7
-    summary = rows.groupBy(F.col(cluster_col).alias("cluster_id")).agg(
+    summary = rows.groupBy(*part, F.col(cluster_col).alias("cluster_id")).agg(
         round_half_even(exact_mean("lat"), 4).alias("center_lat"),
         round_half_even(exact_mean("lon"), 4).alias("center_lon"),
         F.count(F.lit(1)).alias("incident_count"),
@@ -66,12 +72,12 @@ def hotspot_summary(clean: DataFrame, labels: DataFrame, cluster_col: str = "st_
         round_half_even(span, 1).alias("time_span_minutes"),
         F.mode("highway_id", deterministic=True).alias("dominant_highway"),
         round_half_even(exact_mean("visibility_km", 2), 2).alias("avg_visibility"))
-    return summary.orderBy(F.desc("incident_count"), F.asc("cluster_id")).select(*HOTSPOT_COLUMNS)
+    return summary.orderBy(F.desc("incident_count"), F.asc("cluster_id")).select(*part, *HOTSPOT_COLUMNS)
 
 
-def hotspots_of(clean: DataFrame, params: ClusterParams = ClusterParams()) -> DataFrame:
-    """hotspot_summary of st_dbscan over the given rows."""
-    return hotspot_summary(clean, st_dbscan(clean, params))
+def hotspots_of(clean: DataFrame, params: ClusterParams = ClusterParams(), within: str | None = None) -> DataFrame:
+    """hotspot_summary of st_dbscan over the given rows, for each value of ``within`` if given."""
+    return hotspot_summary(clean, st_dbscan(clean, params, within), within=within)
 
 
 def baseline_means(baseline: DataFrame) -> tuple[float | None, float | None, int]:

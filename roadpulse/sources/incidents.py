@@ -68,7 +68,7 @@ def valid_incidents(raw: DataFrame) -> DataFrame:
     return (raw.where(is_valid())
             .withColumn("weather", normalise_weather())
             .withColumn("event_date", utc_date(F.col("timestamp")))
-            .select(*CLEAN_COLUMNS))
+            .select(*CLEAN_COLUMNS, *[c for c in raw.columns if c not in CLEAN_COLUMNS]))
 
 
 def clean_incidents(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:

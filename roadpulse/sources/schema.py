@@ -20,6 +20,9 @@ INCIDENT_SCHEMA = T.StructType([
 
 INCIDENT_COLUMNS = [f.name for f in INCIDENT_SCHEMA.fields]
 
+# A live feed: incidents with the number of the delivery that brought them.
+FEED_SCHEMA = T.StructType(INCIDENT_SCHEMA.fields + [T.StructField("batch_no", T.IntegerType())])
+
 ALERT_SCHEMA = T.StructType([
     T.StructField("alert_id", T.StringType()),
     T.StructField("timestamp", T.TimestampType()),
@@ -93,6 +96,8 @@ RISK_COLUMNS = ["road_segment_id", "risk_score", "risk_level", "incident_count",
 
 TABLE_SCHEMAS = {
     "incidents": INCIDENT_SCHEMA,
+    "incident_feed": FEED_SCHEMA,
+    "rural_incidents": INCIDENT_SCHEMA,
     "alert_ledger": ALERT_SCHEMA,
     "alert_status_changes": STATUS_CHANGE_SCHEMA,
     "position_pings": PING_SCHEMA,

@@ -7,9 +7,7 @@ its result into its own ``batch_id`` partition, replacing what an earlier
 attempt of the same batch wrote.  Cluster ids hold only within one
 evaluation; the current result is the latest batch's partition.
 
-Alerts carry the cooldown across batches: a batch checks its candidates
-against the input ledger and the alerts raised by earlier batches only, so a
-replayed batch does not suppress its own alerts.
+Alerts are raised by ``feed_alerts``.
 """
 
 from __future__ import annotations
@@ -18,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.config import AlertParams, ClusterParams, RiskParams
-from roadpulse.operators import dispatch as dp
+from roadpulse.config import ClusterParams, RiskParams
 from roadpulse.operators import hotspots as hs
 from roadpulse.operators import risk
-from roadpulse.sources.schema import ALERT_COLUMNS, ALERT_SCHEMA, HOTSPOT_COLUMNS, HOTSPOT_SCHEMA
+from roadpulse.sources.schema import HOTSPOT_COLUMNS, HOTSPOT_SCHEMA
 from roadpulse.sources.storage import cut_lineage
 from roadpulse.streaming import versions as vs
 from roadpulse.streaming.landing import LandingStore
@@ -46,9 +43,6 @@ SERIES_SCHEMA = T.StructType([
     T.StructField("incident_count", T.LongType()),
 ])
 
-STREAM_ALERT_SCHEMA = T.StructType([T.StructField("cluster_id", T.LongType())] + list(ALERT_SCHEMA.fields))
-
-
 class HotspotHook:
     """Hotspots of the trailing window after every batch."""
 
@@ -84,36 +78,6 @@ class SegmentRiskHook:
         return rows.orderBy(F.desc("risk_score"), F.asc("road_segment_id")).select(*RISK_SCHEMA.names)
 
 
-class AlertHook:
-    """Dispatch alerts from the trailing window's hotspots after every batch."""
-
-    def __init__(self, root: str, ledger: DataFrame, zones: DataFrame, minutes: float = 60.0,
-                 cluster_params: ClusterParams = ClusterParams(), params: AlertParams = AlertParams()):
-        self.path, self.minutes = f"{root}/alerts", minutes
-        self.ledger, self.zones = ledger, zones
-        self.cluster_params, self.params = cluster_params, params
-
-    def raised(self, spark: SparkSession) -> DataFrame:
-        return vs.read_batches(spark, self.path, STREAM_ALERT_SCHEMA)
-
-    def __call__(self, spark: SparkSession, store: LandingStore, batch_id: int) -> None:
-        now = store.now_micros(spark, batch_id)
-        if now is None:
-            vs.write_batch(spark.createDataFrame([], STREAM_ALERT_SCHEMA), self.path, batch_id)
-            return
-        window = cut_lineage(store.window(spark, now, self.minutes, batch_id))
-        hot = cut_lineage(hs.hotspots_of(window, self.cluster_params))
-        earlier = vs.before(self.raised(spark), batch_id).select(*ALERT_COLUMNS)
-        ledger = self.ledger.select(*ALERT_COLUMNS).unionByName(earlier)
-        alerts, _ = dp.dispatch(hot, ledger, self.zones, now, self.params)
-        vs.write_batch(alerts, self.path, batch_id)
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        return (self.raised(spark)
-                .orderBy(vs.BATCH_COL, F.desc("incident_count"), F.asc("cluster_id"))
-                .select(vs.BATCH_COL, *STREAM_ALERT_SCHEMA.names))
-
-
 class IncidentSeriesHook:
     """Hourly incident counts, updated by the rows each batch lands.
 
