@@ -108,7 +108,8 @@ def run_export_snapshot(spark: SparkSession, folder: str, target: str | None = N
     hot = cut_lineage(hs.hotspots_of(clean))
     scores = risk.segment_risk(clean, tables.read_road_weights(spark, folder),
                                tables.read_weather_factors(spark, folder), t)
-    alerts, _ = dispatch_jobs.run_dispatch(spark, folder, as_of=t, with_ledger=False)
+    alerts, _ = dp.dispatch(dispatch_jobs.recent_hotspots(spark, folder, t), dispatch_jobs.empty_ledger(spark),
+                            tables.read_zones(spark, folder), t or 0)
     series = reports.incident_series(clean, 1.0)
     return write_snapshot({"hotspots": hot, "risk_scores": scores, "alerts": alerts, "incident_series": series},
                           target)

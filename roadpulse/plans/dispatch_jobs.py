@@ -1,9 +1,9 @@
 """Dispatch jobs over one data folder: candidates, suppression, alerts, ledger, stats.
 
-The decision ledger a run appends to lives under the shared root, one
-partition per run id (the run's as_of time).  A rerun overwrites its own
-partition, so repeating a run appends nothing new, and the cooldown of a run
-reads only the input ledger and the decisions of other runs.
+Runs keep their alerts in a ledger at a fixed place for each data folder, so a
+later run finds them: its cooldown counts the alerts of the folder's own ledger
+and those of earlier runs.  A run is named by its as_of time, and its alerts'
+ids follow from it, so repeating a run adds nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from roadpulse.config import AlertParams
 from roadpulse.operators import dispatch as dp
@@ -22,9 +22,12 @@ from roadpulse.operators.risk import filter_since
 from roadpulse.plans import inputs
 from roadpulse.sources import tables
 from roadpulse.sources.schema import ALERT_COLUMNS, ALERT_SCHEMA
-from roadpulse.sources.storage import cut_lineage, new_folder
+from roadpulse.sources.storage import cut_lineage
+from roadpulse.sources.stored_table import StoredTable, state_folder
 
-_HOUR_US = 3_600_000_000
+_LEDGER_SCHEMA = T.StructType(ALERT_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
+_RUN_SCHEMA = T.StructType([T.StructField("run_id", T.StringType())] + [
+    T.StructField(c, T.LongType()) for c in ("candidates", "accepted", "suppressed", "suppressed_by_cooldown")])
 
 
 def recent_hotspots(spark: SparkSession, folder: str, as_of: int | None, hours: float = 24.0) -> DataFrame:
@@ -37,46 +40,39 @@ def empty_ledger(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ALERT_SCHEMA)
 
 
-def stored_ledger(spark: SparkSession, store: str, exclude_run: str | None = None) -> DataFrame:
-    """Decisions appended by earlier runs (every run but ``exclude_run``)."""
-    path = f"{store}/ledger"
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return empty_ledger(spark)
-    if exclude_run is not None:
-        df = df.where(F.col("run_id") != exclude_run)
-    return df.select(*ALERT_COLUMNS)
+def decision_ledger(spark: SparkSession, store: str) -> StoredTable:
+    """Every alert that dispatch runs have raised, with the run that raised it."""
+    return StoredTable(spark, f"{store}/alert_ledger", _LEDGER_SCHEMA, ["alert_id"])
+
+
+def run_counters(spark: SparkSession, store: str) -> StoredTable:
+    """One row per dispatch run: candidates, accepted and suppressed ones."""
+    return StoredTable(spark, f"{store}/dispatch_runs", _RUN_SCHEMA, ["run_id"])
 
 
 def run_dispatch(spark: SparkSession, folder: str, store: str | None = None, as_of: int | None = None,
-                 with_ledger: bool = True, params: AlertParams = AlertParams()) -> tuple[DataFrame, DataFrame]:
-    """One dispatch run; appends its alerts and its counters to the store.
+                 params: AlertParams = AlertParams()) -> tuple[DataFrame, DataFrame]:
+    """One dispatch run; adds its alerts and its counters to the store.
 
     Returns (alerts, decisions).  The counters record candidates, accepted,
-    suppressed (by cooldown or within the run) and critical alerts.
+    suppressed (by cooldown or within the run) and critical alerts.  Alerts of
+    earlier runs count for the cooldown like those of the folder's ledger.
     """
     as_of = as_of if as_of is not None else inputs.latest_clean_micros(spark, folder)
-    store = store or new_folder(spark, "dispatch")
+    store = store or state_folder(spark, folder)
     run_id = str(as_of)
+    raised, runs = decision_ledger(spark, store), run_counters(spark, store)
+    earlier = raised.read().where(F.col("run_id") != run_id).select(*ALERT_COLUMNS)
+    ledger = tables.read_ledger(spark, folder).unionByName(earlier)
     hot = recent_hotspots(spark, folder, as_of, params.recent_hours)
-    if with_ledger:
-        ledger = tables.read_ledger(spark, folder).unionByName(stored_ledger(spark, store, run_id))
-    else:
-        ledger = empty_ledger(spark)
     alerts, decisions = dp.dispatch(hot, ledger, tables.read_zones(spark, folder), as_of or 0, params)
     alerts = cut_lineage(alerts)
-    (alerts.select(*ALERT_COLUMNS).withColumn("run_id", F.lit(run_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-     .parquet(f"{store}/ledger"))
-    counters = decisions.agg(
+    raised.upsert(alerts.withColumn("run_id", F.lit(run_id)))
+    runs.upsert(decisions.agg(
         F.count(F.lit(1)).alias("candidates"),
         F.count_if("accepted").alias("accepted"),
         F.count_if(~F.col("accepted")).alias("suppressed"),
-        F.count_if(F.col("cooled")).alias("suppressed_by_cooldown"))
-    (counters.withColumn("run_id", F.lit(run_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-     .parquet(f"{store}/runs"))
+        F.count_if(F.col("cooled")).alias("suppressed_by_cooldown")).withColumn("run_id", F.lit(run_id)))
     return alerts.orderBy(F.desc("incident_count"), F.asc("cluster_id")), decisions
 
 

@@ -29,6 +29,11 @@ def run_write_incidents(spark: SparkSession, folder: str, target: str | None = N
     return src.write_incidents(inputs.clean(spark, folder), target)
 
 
+def run_incident_csv_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """All raw incident rows written as CSV files and read back."""
+    return exchange_incidents(tables.read_incidents(spark, folder), target or new_folder(spark, "incidents_csv"))
+
+
 def run_filter_recent(spark: SparkSession, folder: str) -> DataFrame:
     return reports.filter_recent(inputs.clean(spark, folder), 24.0,
                                  inputs.latest_clean_micros(spark, folder))

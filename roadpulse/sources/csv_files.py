@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from roadpulse.sources.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 
-# A text that stands for the empty one while a file is read; no text in a file can hold these noncharacters.
-_EMPTY = "﷐﷑"
+# Stands for the empty text while a file is read: two code points that are set aside as no characters.
+_EMPTY = "\ufdd0\ufdd1"
 
 _FORMAT = {
     "header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8", "lineSep": "\n",

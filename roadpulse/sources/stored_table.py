@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.sources.storage import shared_root
+from roadpulse.sources.storage import cut_lineage, shared_root
 
 
 def state_folder(spark: SparkSession, folder: str) -> str:
@@ -46,28 +46,31 @@ class StoredTable:
 
         ``rows`` has one row for each key; of several, any one is taken.
         """
-        rows = rows.select(*self.schema.names).dropDuplicates(self.keys)
+        # Written down first: the rows may be built from this very table.
+        rows = cut_lineage(rows.select(*self.schema.names).dropDuplicates(self.keys))
         while True:
             number, parts = self._last_commit()
-            fresh = rows.exceptAll(self._rows(parts)) if parts else rows
-            level, merged = 0, []
-            kept = list(parts)
-            while kept and kept[-1]["level"] == level:
-                merged.insert(0, kept.pop())
-                level += 1
-            name = uuid.uuid4().hex
-            written = f"{self.path}/new/{name}"
-            fresh.write.parquet(written)
-            changed = self.spark.read.schema(self.schema).parquet(written)
+            changed = cut_lineage(rows.exceptAll(self._rows(parts))) if parts else rows
             if changed.isEmpty():
                 return False
-            if merged:
-                self._latest([*map(self._part, merged), changed]).write.parquet(f"{self.path}/parts/{name}")
-            else:
-                changed.write.parquet(f"{self.path}/parts/{name}")
-            if self._commit(number + 1, [*kept, {"name": name, "level": level}]):
+            level, merged = 0, [changed]
+            while parts and parts[-1]["level"] == level:
+                merged.insert(0, self._part(parts.pop()))
+                level += 1
+            if self._commit(number + 1, [*parts, self._write(self._latest(merged), level)]):
                 return True
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows, one for each key, the table's whole content."""
+        part = self._write(rows.select(*self.schema.names), 0)
+        while not self._commit(self._last_commit()[0] + 1, [part]):
+            pass
+
+    def _write(self, rows: DataFrame, level: int) -> dict:
+        name = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/parts/{name}")
+        return {"name": name, "level": level}
+
     def _part(self, part: dict) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/parts/{part['name']}")
 
