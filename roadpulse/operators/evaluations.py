@@ -31,12 +31,16 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
     return rows.groupBy("incident_id", *others).agg(F.min("delivery").alias("delivery"))
 
 
-def evaluation_times(rows: DataFrame) -> DataFrame:
+def evaluation_times(rows: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """(evaluation, as_of): after every delivery, the latest incident time known.
 
-    The window sees one row for each delivery, not for each incident.
+    ``deliveries`` may name further deliveries that brought nothing of use.  The window
+    sees one row for each delivery, not for each incident.
     """
-    newest = rows.groupBy(F.col("delivery").alias("evaluation")).agg(F.max("timestamp").alias("_newest"))
+    dated = rows.select("delivery", "timestamp")
+    if deliveries is not None:
+        dated = dated.unionByName(deliveries.select("delivery", F.lit(None).cast("timestamp").alias("timestamp")))
+    newest = dated.groupBy(F.col("delivery").alias("evaluation")).agg(F.max("timestamp").alias("_newest"))
     so_far = Window.orderBy("evaluation").rowsBetween(Window.unboundedPreceding, 0)
     return newest.select("evaluation", F.max("_newest").over(so_far).alias("as_of"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.operators import risk
+from roadpulse.operators import risk, risk_checks
 from roadpulse.plans import inputs
 from roadpulse.sources import tables
 from roadpulse.sources.storage import new_folder
@@ -64,3 +64,14 @@ def run_daily_risk_backfill(spark: SparkSession, folder: str, target: str | None
     risk.write_daily_risk(daily, target)
     back = spark.read.schema(risk.DAILY_RISK_SCHEMA).parquet(target)
     return back.select("day", "road_segment_id", "risk_score", "risk_level", "incident_count")
+
+
+def run_segment_risk_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's daily risk of every segment against the week before."""
+    return risk_checks.segment_risk_trend(run_daily_risk_backfill(spark, folder))
+
+
+def run_risk_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What the day after each risk level brought, over the whole history."""
+    return risk_checks.risk_backtest(run_daily_risk_backfill(spark, folder),
+                                     inputs.clean(spark, folder, "timestamp", "road_segment_id", "severity"))
