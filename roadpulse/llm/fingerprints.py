@@ -79,42 +79,61 @@ def _difference_sql(a: str, b: str, width: int, salt: int = 0) -> str:
 
 def likeness(a: str, b: str, sketch_a: str, sketch_b: str) -> Column:
     """Shared over all pieces of two texts, given the columns of their digests and of their sketches."""
-    tables = f"greatest(1, CAST(ceil((size({a}) + size({b})) / {PIECES_PER_TABLE}D) AS INT))"
+    # Digests are dealt to groups first and then to the tables of a group, so a long text is not read for each table.
+    groups = f"CAST(ceil(sqrt(greatest(1, (size({a}) + size({b})) / {PIECES_PER_TABLE}D))) AS INT)"
+    table = f"pmod(xxhash64(d), {groups} * {groups})"
 
-    def in_table(digests: str) -> str:
-        return f"filter({digests}, d -> pmod(xxhash64(d), {tables}) = q)"
+    def dealt(x: str, y: str, place: str) -> str:
+        return f"array(named_struct('a', filter({x}, d -> {place}), 'b', filter({y}, d -> {place})))"
 
     tries = [_difference_sql(*[sketch_sql(x, TABLE_WIDTH * n, n) for x in ("h.a", "h.b")], TABLE_WIDTH * n, n)
              for n in (1, 2, 8, 64)]
     tries.append("size(array_except(h.a, h.b)) + size(array_except(h.b, h.a))")
-    spread = (f"aggregate(sequence(0, {tables} - 1), 0, (n, q) -> n + transform(array(named_struct("
-              f"'a', {in_table(a)}, 'b', {in_table(b)})), h -> coalesce({', '.join(tries)}))[0])")
+    inner = (f"aggregate(sequence(0, {groups} - 1), 0, (m, r) -> m + transform("
+             f"{dealt('g.a', 'g.b', f'{table} % {groups} = r')}, h -> coalesce({', '.join(tries)}))[0])")
+    spread = (f"aggregate(sequence(0, {groups} - 1), 0, (n, q) -> n + transform("
+              f"{dealt(a, b, f'{table} DIV {groups} = q')}, g -> {inner})[0])")
     differ = f"coalesce({_difference_sql(sketch_a, sketch_b, TABLE_WIDTH)}, {spread})"
     both = f"(size({a}) + size({b}))"
     return F.expr(f"transform(array({differ}), n -> if({both} = 0, 1D, ({both} - n) / CAST({both} + n AS DOUBLE)))[0]")
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """Add ``next_text`` and ``next_pieces``: those of the document with the next higher id, the first one after the last.
+def _edited(next_text: str) -> Column:
+    """Column ``text`` with its last half replaced by the first characters of the next text."""
+    half = "CAST(length(text) DIV 2 AS INT)"
+    return F.expr(f"concat(substring(text, 1, length(text) - {half}), substring({next_text}, 1, {half}))")
 
-    Ids are cut into blocks; a window within each block finds the next document,
-    and the last one of a block takes the first one of the block that follows.
+
+def edited_digests(docs: DataFrame) -> DataFrame:
+    """Digests of every text, of its edited version and of the next document.
+
+    The next document is the one with the next higher id; after the last comes the first.
+    Ids are cut into blocks, and a window within each block finds the next document.  What
+    is written down are digests; only the texts at the ends of a block are kept, since the
+    last document of a block takes the first one of the block that follows.
     """
-    block = F.floor(F.col("doc_id") / NEIGHBOUR_BLOCK)
     order = Window.partitionBy("block").orderBy("doc_id", "text")
-    follower = F.lead(F.struct("text", "pieces")).over(order)
-    rows = docs.withColumn("block", block).withColumns({"follower": follower, "nth": F.row_number().over(order)})
-    rows = cut_lineage(rows)
+    rows = (docs.withColumn("pieces", piece_digests("text"))
+            .withColumn("block", F.floor(F.col("doc_id") / NEIGHBOUR_BLOCK))
+            .withColumns({"follower": F.lead(F.struct("text", "pieces")).over(order), "nth": F.row_number().over(order)})
+            .withColumn("is_last", F.col("follower").isNull())
+            .withColumn("edited", F.when(~F.col("is_last"), _edited("follower.text"))))
+    rows = cut_lineage(rows.select(
+        "doc_id", "block", "nth", "is_last", F.length("text").cast("long").alias("n_chars"), "pieces",
+        F.sha2("edited", 256).alias("edited_sha256"), piece_digests("edited").alias("edited_pieces"),
+        F.col("follower.pieces").alias("next_pieces"),
+        F.when((F.col("nth") == 1) | F.col("is_last"), F.col("text")).alias("text")))
     firsts = with_sequence(rows.where("nth = 1").select("block", F.struct("text", "pieces").alias("first")), ["block"],
                            start=0)
     count = firsts.count()
     before = firsts.select(F.pmod(F.col("seq") - 1, F.lit(max(1, count))).alias("seq"), "first")
     ends = cut_lineage(firsts.select("block", "seq").join(before, "seq").select(F.col("block").alias("b"), "first"))
-    inner = rows.where("follower IS NOT NULL").select("doc_id", "text", "pieces", "follower")
-    last = rows.where("follower IS NULL").join(ends, F.col("block").eqNullSafe(F.col("b"))).select(
-        "doc_id", "text", "pieces", F.col("first").alias("follower"))
-    return inner.unionByName(last).select("doc_id", "text", "pieces", F.col("follower.text").alias("next_text"),
-                                          F.col("follower.pieces").alias("next_pieces"))
+    last = (rows.where("is_last").join(ends, F.col("block").eqNullSafe(F.col("b")))
+            .withColumn("edited", _edited("first.text"))
+            .withColumns({"edited_sha256": F.sha2("edited", 256), "edited_pieces": piece_digests("edited"),
+                          "next_pieces": F.col("first.pieces")}))
+    names = ["doc_id", "n_chars", "edited_sha256", "pieces", "edited_pieces", "next_pieces"]
+    return rows.where("NOT is_last").select(*names).unionByName(last.select(*names))
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,12 +142,7 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns (doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next).
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    both = with_next(texts.withColumn("pieces", piece_digests("text")))
-    edited = both.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited", F.expr(
-        "concat(substring(text, 1, CAST(n_chars - n_chars DIV 2 AS INT)), "
-        "substring(next_text, 1, CAST(n_chars DIV 2 AS INT)))"))
-    digests = edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "pieces", "next_pieces",
-                            piece_digests("edited").alias("edited_pieces"))
+    digests = edited_digests(texts)
     names = ("pieces", "edited_pieces", "next_pieces")
     sketched = digests.withColumns({f"{c}_sketch": F.expr(sketch_sql(c, TABLE_WIDTH)) for c in names})
 
