@@ -8,6 +8,7 @@ from roadpulse.operators import reports, zones
 from roadpulse.plans import inputs
 from roadpulse.sources import incidents as src
 from roadpulse.sources import tables
+from roadpulse.sources.csv_files import exchange_incidents
 from roadpulse.sources.storage import new_folder
 
 
