@@ -81,18 +81,19 @@ def likeness(a: str, b: str, sketch_a: str, sketch_b: str) -> Column:
     """Shared over all pieces of two texts, given the columns of their digests and of their sketches."""
     # Digests are dealt to groups first and then to the tables of a group, so a long text is not read for each table.
     groups = f"CAST(ceil(sqrt(greatest(1, (size({a}) + size({b})) / {PIECES_PER_TABLE}D))) AS INT)"
-    table = f"pmod(xxhash64(d), {groups} * {groups})"
+    table = "pmod(xxhash64(d), o.n * o.n)"
 
-    def dealt(x: str, y: str, place: str) -> str:
-        return f"array(named_struct('a', filter({x}, d -> {place}), 'b', filter({y}, d -> {place})))"
+    def dealt(of: str, place: str) -> str:
+        return f"array(named_struct('a', filter({of}.a, d -> {place}), 'b', filter({of}.b, d -> {place})))"
 
     tries = [_difference_sql(*[sketch_sql(x, TABLE_WIDTH * n, n) for x in ("h.a", "h.b")], TABLE_WIDTH * n, n)
              for n in (1, 2, 8, 64)]
     tries.append("size(array_except(h.a, h.b)) + size(array_except(h.b, h.a))")
-    inner = (f"aggregate(sequence(0, {groups} - 1), 0, (m, r) -> m + transform("
-             f"{dealt('g.a', 'g.b', f'{table} % {groups} = r')}, h -> coalesce({', '.join(tries)}))[0])")
-    spread = (f"aggregate(sequence(0, {groups} - 1), 0, (n, q) -> n + transform("
-              f"{dealt(a, b, f'{table} DIV {groups} = q')}, g -> {inner})[0])")
+    inner = (f"aggregate(sequence(0, o.n - 1), 0, (m, r) -> m + transform("
+             f"{dealt('g', f'{table} % o.n = r')}, h -> coalesce({', '.join(tries)}))[0])")
+    spread = (f"transform(array(named_struct('a', {a}, 'b', {b}, 'n', {groups})), o -> "
+              f"aggregate(sequence(0, o.n - 1), 0, (n, q) -> n + transform("
+              f"{dealt('o', f'{table} DIV o.n = q')}, g -> {inner})[0]))[0]")
     differ = f"coalesce({_difference_sql(sketch_a, sketch_b, TABLE_WIDTH)}, {spread})"
     both = f"(size({a}) + size({b}))"
     return F.expr(f"transform(array({differ}), n -> if({both} = 0, 1D, ({both} - n) / CAST({both} + n AS DOUBLE)))[0]")
