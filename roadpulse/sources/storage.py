@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folder for intermediate tables of each Spark application this process has run.
+_intermediate: dict[str, str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared working folder, read from the session."""
@@ -35,6 +38,22 @@ def new_folder(spark: SparkSession, kind: str) -> str:
     return f"{shared_root(spark)}/{kind}/run-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """This application's folder for intermediate tables, which is deleted when its driver ends.
+
+    Results may still be read from it until then, so it cannot go any earlier.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in _intermediate:
+        folder = new_folder(spark, "lineage")
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        _intermediate[application] = folder
+    return _intermediate[application]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write a DataFrame as a Parquet table under the shared root and read it back.
 
@@ -43,6 +62,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint, the rows are computed once.
     """
     spark = df.sparkSession
-    path = new_folder(spark, "lineage")
+    path = f"{intermediate_folder(spark)}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

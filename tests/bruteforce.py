@@ -58,3 +58,24 @@ def time_dbscan(items, eps, min_pts):
         elif nxt and ts[nxt[0]] - t <= eps:
             lab[i] = lab[nxt[0]]
     return {items[i][1]: lab[i] for i in range(len(items))}
+
+
+def distance_km(a, b):
+    """Great-circle distance of two (lat, lon) positions."""
+    return haversine_matrix(np.array([a[0], b[0]]), np.array([a[1], b[1]]))[0, 1]
+
+
+def summarised_hotspots(rows):
+    """(count, mean severity, lat, lon) of every space-time cluster; rows are (time in µs, id, lat, lon, severity)."""
+    rows = sorted(rows)
+    spatial = dbscan([r[1] for r in rows], [r[2] for r in rows], [r[3] for r in rows], range(len(rows)))
+    out = []
+    for cluster in sorted(set(spatial.values()) - {-1}):
+        members = [r for r in rows if spatial[r[1]] == cluster]
+        times = time_dbscan([r[:2] for r in members], 7_200_000_000, 3)
+        for number in sorted(set(times.values()) - {-1}):
+            spot = [r for r in members if times[r[1]] == number]
+            known = [r[4] for r in spot if r[4] is not None]
+            out.append((len(spot), round(np.mean(known), 2) if known else 0,
+                        round(np.mean([r[2] for r in spot]), 4), round(np.mean([r[3] for r in spot]), 4)))
+    return out

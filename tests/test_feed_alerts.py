@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.sources import tables
 from roadpulse.streaming import feed_alerts as fa
-from tests.bruteforce import dbscan, haversine_matrix, time_dbscan
+from tests.bruteforce import distance_km, summarised_hotspots
 
 HOUR, COOLDOWN = 3_600_000_000, 1_800_000_000
 
@@ -18,27 +18,6 @@ def folder(data_root):
     return os.path.join(data_root, "sf0.1")
 
 
-def distance(a, b):
-    return haversine_matrix(np.array([a[0], b[0]]), np.array([a[1], b[1]]))[0, 1]
-
-
-def hotspots(rows):
-    """(count, mean severity, centre) of every space-time cluster, by its number; rows are (time, id, lat, lon, severity)."""
-    rows = sorted(rows)
-    ids = [r[1] for r in rows]
-    spatial = dbscan(ids, [r[2] for r in rows], [r[3] for r in rows], range(len(rows)))
-    out = []
-    for cluster in sorted(set(spatial.values()) - {-1}):
-        members = [r for r in rows if spatial[r[1]] == cluster]
-        times = time_dbscan([r[:2] for r in members], 2 * HOUR, 3)
-        for number in sorted(set(times.values()) - {-1}):
-            spot = [r for r in members if times[r[1]] == number]
-            known = [r[4] for r in spot if r[4] is not None]
-            out.append((len(spot), round(np.mean(known), 2) if known else 0,
-                        round(np.mean([r[2] for r in spot]), 4), round(np.mean([r[3] for r in spot]), 4)))
-    return out
-
-
 def walk(feed, ledger):
     """Visit the deliveries in order, carrying every alert raised before."""
     known, alerts, out = {}, list(ledger), []
@@ -48,11 +27,11 @@ def walk(feed, ledger):
             if valid:
                 known.setdefault(r.incident_id, (r.us, r.incident_id, r.lat, r.lon, r.severity))
         now = max(r[0] for r in known.values())
-        spots = hotspots([r for r in known.values() if now - HOUR <= r[0] <= now])
+        spots = summarised_hotspots([r for r in known.values() if now - HOUR <= r[0] <= now])
         order = sorted((-n, i) for i, (n, severity, _, _) in enumerate(spots) if n >= 5 and severity >= 3)
         for _, i in order:
             place = spots[i][2:]
-            if all(distance(place, a[:2]) >= 10 for a in alerts if now - COOLDOWN <= a[2] <= now):
+            if all(distance_km(place, a[:2]) >= 10 for a in alerts if now - COOLDOWN <= a[2] <= now):
                 alerts.append((*place, now))
                 out.append((delivery, now, i, *spots[i]))
     return out
