@@ -19,15 +19,21 @@ def chain(spark, data_root, tmp_path_factory):
     """A folder whose incidents are those of the live feed, and what a plain walk makes of them."""
     source, folder = os.path.join(data_root, "sf0.1"), str(tmp_path_factory.mktemp("chain"))
     tables.read_table(spark, source, "incident_feed").drop("batch_no").write.parquet(f"{folder}/incidents.parquet")
-    for name in ("alert_ledger", "alert_status_changes", "response_zones", "road_weights", "weather_factors"):
+    for name in ("alert_status_changes", "response_zones", "road_weights", "weather_factors"):
         os.symlink(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
     raw = tables.read_incidents(spark, folder).withColumn("us", F.unix_micros("timestamp")).collect()
     rows = {r.incident_id: r for r in raw
             if None not in (r.us, r.lat, r.lon) and (r.lat, r.lon) != (0, 0)}.values()
-    ledger = {r.alert_id: r for r in tables.read_ledger(spark, folder).withColumn("us", F.unix_micros("timestamp")).collect()}
     now = max(r.us for r in rows)
     spots = summarised_hotspots([(r.us, r.incident_id, r.lat, r.lon, r.severity) for r in rows])
     candidates = [spots[i] for _, i in sorted((-s[0], i) for i, s in enumerate(spots) if s[0] >= 5 and s[1] >= 3)]
+    # A made-up alert, raised ten minutes ago at the largest candidate, which has to cool down.
+    old = tables.read_ledger(spark, source)
+    near = old.limit(1).withColumns({"alert_id": F.lit("ALT-RECENT"), "lat": F.lit(float(candidates[0][2])),
+                                     "lon": F.lit(float(candidates[0][3])),
+                                     "timestamp": F.timestamp_micros(F.lit(int(now - HOUR // 6)))})
+    old.unionByName(near).write.parquet(f"{folder}/alert_ledger.parquet")
+    ledger = {r.alert_id: r for r in tables.read_ledger(spark, folder).withColumn("us", F.unix_micros("timestamp")).collect()}
     recent = [(a.lat, a.lon) for a in ledger.values() if now - HOUR / 2 <= a.us <= now]
     return SimpleNamespace(folder=folder, rows=rows, ledger=ledger, now=now, spots=spots, candidates=candidates,
                            alerts=accepted(candidates, recent), free_alerts=accepted(candidates, []))

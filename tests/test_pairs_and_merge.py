@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from roadpulse.operators import pairs
+from roadpulse.operators.range_count import neighbour_counts
 from roadpulse.plans import hotspot_reports as hr
 from roadpulse.sources import incidents as src
 from roadpulse.sources.schema import INCIDENT_SCHEMA
@@ -26,7 +27,7 @@ def test_pairwise_distances_laws(spark, odd):
     near = d.where((F.col("distance_km") <= 5.0) & (F.col("id_a") != F.col("id_b")))
     joined = pairs.radius_join(clean, 5.0)
     assert sorted(map(tuple, near.collect())) == sorted(map(tuple, joined.collect()))
-    counts = {r.incident_id: r.neighbours for r in pairs.neighbour_counts(clean, 5.0).collect()}
+    counts = {r.incident_id: r.neighbours for r in neighbour_counts(clean, 5.0).collect()}
     assert len(counts) == n and sum(counts.values()) == near.count()
     assert {i for i, c in counts.items() if c} == {r.id_a for r in near.collect()}
 
