@@ -252,7 +252,7 @@ def _arrays(batches: Iterator[pa.RecordBatch], kinds: list) -> list[np.ndarray]:
     return [np.concatenate(parts) if parts else np.empty(0, kind) for parts, kind in zip(packed, kinds)]
 
 
-def _repeats(packed: DataFrame, length: int, crowded: int) -> DataFrame:
+def _repeats(packed: DataFrame, length: int, crowded: int, buckets: int) -> DataFrame:
     """(doc_id, begins, ends, wanted, keys, crowded): spans repeated as a whole, and anchors whose surroundings differ.
 
     Anchors with more than ``crowded`` different surroundings are listed apart from the wanted ones.
@@ -274,15 +274,48 @@ def _repeats(packed: DataFrame, length: int, crowded: int) -> DataFrame:
         kinds = kinds[np.cumsum(new_key) - 1]
         differ, many = new_around & (kinds > 1) & (kinds <= crowded), new_around & (kinds > max(1, crowded))
         begin, end = surroundings(at[later], size[later], length)
-        spans = {d: x for d, x in _by_document(*_runs(doc[later], begin, end))}
-        wanted = {d: x for d, x in _by_document(doc[differ], at[differ], key[differ])}
-        apart = {d: x for d, x in _by_document(doc[many], at[many])}
-        docs = sorted(spans.keys() | wanted.keys() | apart.keys())
-        rows = [(d, *spans.get(d, (b"", b"")), *wanted.get(d, (b"", b"")), *apart.get(d, (b"",))) for d in docs]
-        yield from _span_rows(rows, ["doc_id", "begins", "ends", "wanted", "keys", "crowded"])
+        yield from _span_rows(_dealt([_runs(doc[later], begin, end), (doc[differ], at[differ], key[differ]),
+                                      (doc[many], at[many])], buckets), ["bucket", *_columns(lists)])
 
-    return packed.repartition("bucket").mapInArrow(
-        compare, "doc_id long, begins binary, ends binary, wanted binary, keys binary, crowded binary")
+    lists = [["begins", "ends"], ["wanted", "keys"], ["crowded"]]
+    return _by_id(packed.repartition("bucket").mapInArrow(compare, _packed_schema("bucket", _columns(lists))), lists)
+
+
+def _columns(lists: list[list[str]]) -> list[str]:
+    """Column names of packed lists, each behind the documents that its entries belong to."""
+    return [name for columns in lists for name in (f"docs_{columns[0]}", *columns)]
+
+
+def _packed_schema(key: str, columns: list[str]) -> str:
+    return ", ".join([f"{key} long", *[f"{c} binary" for c in columns]])
+
+
+def _dealt(lists: list[tuple], buckets: int) -> list[tuple]:
+    """One row per bucket of documents with its share of each list (documents, values, ...).
+
+    A task meets most documents; a row for each of them would make as many rows as
+    there are documents and tasks together.
+    """
+    shares = []
+    for doc, *columns in lists:
+        bucket = ((doc.astype(np.uint64) * _MIX[0]) >> np.uint64(32)) % np.uint64(buckets)
+        shares.append(dict(_by_document(bucket.astype(np.int64), doc, *columns)))
+    return [(b, *[part for columns, share in zip(lists, shares) for part in share.get(b, [b""] * len(columns))])
+            for b in sorted(set().union(*shares))]
+
+
+def _by_id(dealt: DataFrame, lists: list[list[str]]) -> DataFrame:
+    """One row per document, with its entries of each list, from what the tasks dealt to its bucket."""
+    names = [name for columns in lists for name in columns]
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = iter(_arrays(batches, [np.int64] * len(_columns(lists))))
+        found = [dict(_by_document(*[next(arrays) for _ in range(len(columns) + 1)])) for columns in lists]
+        rows = [(d, *[part for columns, of in zip(lists, found) for part in of.get(d, [b""] * len(columns))])
+                for d in sorted(set().union(*found))]
+        yield from _span_rows(rows, ["doc_id", *names])
+
+    return dealt.repartition("bucket").mapInArrow(collect, _packed_schema("doc_id", names))
 
 
 def _span_rows(rows: list[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -332,15 +365,19 @@ def _sorted_repeats(texts: DataFrame, wanted: DataFrame, length: int, buckets: i
         heads = np.flatnonzero(new)
         chunk = (np.cumsum(taken) - taken)[heads] // _SORT_BYTES
         cuts = heads[1:][np.diff(chunk) > 0]
+        found = []
         for part in np.split(order, cuts) if len(order) else []:
             docs, starts = repeated_starts([packed[a:b] for a, b in zip((ends - size)[part].tolist(), ends[part].tolist())],
                                            doc[part], begin[part], length)
-            rows = [(d, *x) for d, x in _by_document(*_runs(docs, starts, starts + length))]
-            yield from _span_rows(rows, ["doc_id", "begins", "ends"])
+            found.append(_runs(docs, starts, starts + length))
+        if found:
+            spans = _runs(*[np.concatenate(x) for x in zip(*found)])
+            yield from _span_rows(_dealt([spans], buckets), ["bucket", *_columns(lists)])
 
     asked = _joined(texts, wanted.where("octet_length(wanted) > 0"), ["wanted", "keys"], "inner")
     pieces = asked.mapInArrow(cut_out, "bucket long, keys binary, docs binary, begins binary, sizes binary, texts binary")
-    return pieces.repartition("bucket").mapInArrow(sort, "doc_id long, begins binary, ends binary")
+    lists = [["begins", "ends"]]
+    return _by_id(pieces.repartition("bucket").mapInArrow(sort, _packed_schema("bucket", _columns(lists))), lists)
 
 
 def _earliest(low: np.ndarray, high: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -356,6 +393,7 @@ def _earliest(low: np.ndarray, high: np.ndarray, doc: np.ndarray, start: np.ndar
 def _crowded_repeats(texts: DataFrame, listed: DataFrame, length: int, buckets: int) -> DataFrame:
     """(doc_id, begins, ends) of the repeats around crowded anchors, whose strings are compared one by one."""
     wide = 1 << (length.bit_length() - 1)
+    lists = [["begins", "ends"]]
 
     def spans(doc: np.ndarray, start: np.ndarray) -> list[tuple]:
         return [(-1, d, b"", b"", *x) for d, x in _by_document(*_runs(doc, start, start + length))]
@@ -391,14 +429,14 @@ def _crowded_repeats(texts: DataFrame, listed: DataFrame, length: int, buckets:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, high, doc, start = _arrays(batches, [np.uint64, np.uint64, np.int64, np.int64])
         _, later = _earliest(low, high, doc, start)
-        rows = [(d, *x) for d, x in _by_document(*_runs(doc[later], start[later], start[later] + length))]
-        yield from _span_rows(rows, ["doc_id", "begins", "ends"])
+        spans = _runs(doc[later], start[later], start[later] + length)
+        yield from _span_rows(_dealt([spans], buckets), ["bucket", *_columns(lists)])
 
     asked = _joined(texts, listed.where("octet_length(crowded) > 0"), ["crowded"], "inner")
     strings = cut_lineage(asked.mapInArrow(
         cut_out, "bucket long, doc_id long, low binary, high binary, begins binary, ends binary"))
-    met = strings.where("bucket >= 0").select("bucket", "low", "high", "begins", "ends").repartition("bucket").mapInArrow(
-        compare, "doc_id long, begins binary, ends binary")
+    met = _by_id(strings.where("bucket >= 0").select("bucket", "low", "high", "begins", "ends").repartition("bucket")
+                 .mapInArrow(compare, _packed_schema("bucket", _columns(lists))), lists)
     return strings.where("bucket < 0").select("doc_id", "begins", "ends").unionByName(met)
 
 
@@ -410,7 +448,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
     named = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    whole = cut_lineage(_repeats(_anchor_table(named, length, buckets), length, crowded))
+    whole = cut_lineage(_repeats(_anchor_table(named, length, buckets), length, crowded, buckets))
     spans = whole.where("octet_length(begins) > 0").select("doc_id", "begins", "ends").unionByName(
         cut_lineage(_sorted_repeats(named, whole, length, buckets)))
     if not whole.where("octet_length(crowded) > 0").isEmpty():

@@ -148,6 +148,7 @@ def test_passage_removal_equals_brute_force(docs, none):
                 gone[at:at + 60] = True
             seen.add(part)
         assert (got[i].n_bytes, got[i].n_removed) == (len(raw), int(gone.sum()))
+        assert got[i].n_spans == int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         assert got[i].kept == np.frombuffer(raw, np.uint8)[~gone].tobytes()
     assert suffix_dedup.drop_repeated_passages(none).count() == 0
 
@@ -184,7 +185,7 @@ def test_surroundings_of_a_crowded_anchor_are_divided(spark):
              for _ in range(60)]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     named = table.select("doc_id", F.col("text").cast("binary").alias("text"))
-    listed = suffix_dedup._repeats(suffix_dedup._anchor_table(named, 60, 8), 60, 10).collect()
+    listed = suffix_dedup._repeats(suffix_dedup._anchor_table(named, 60, 8), 60, 10, 8).collect()
     sorted_together = Counter(k for r in listed for k in np.frombuffer(r["keys"], np.uint64).tolist())
     assert max(sorted_together.values(), default=0) <= 10 and any(r.crowded for r in listed)
     want = removed_by_brute_force([t.encode() for t in texts], 60)
