@@ -22,7 +22,7 @@ from roadpulse.operators.alert_state import ledger_alerts
 from roadpulse.operators.hotspots import RECENT_HOTSPOTS_SQL
 from roadpulse.operators.lookup import is_small
 from roadpulse.operators.pairs import radius_join
-from roadpulse.operators.zones import haversine_sql, nearest_zone_struct, zone_rows
+from roadpulse.operators.zones import haversine_sql, with_nearest_zone
 from roadpulse.sources.incidents import micros_literal
 from roadpulse.sources.schema import HOTSPOT_COLUMNS
 from roadpulse.sources.storage import cut_lineage
@@ -156,14 +156,14 @@ def build_alerts(accepted: DataFrame, zones: DataFrame, as_of_micros: int | Colu
     yields the same ids.  ``as_of_micros`` may be a column, one time for each candidate.
     """
     as_of = as_of_micros if isinstance(as_of_micros, Column) else F.lit(int(as_of_micros))
-    zone = nearest_zone_struct(F.col("center_lat"), F.col("center_lon"), zone_rows(zones))
+    zone = F.col("_zone")
     sev = F.least(F.lit(4), F.greatest(F.lit(1), F.rint("avg_severity").cast("int")))
     base = F.lit(params.base_radius_km)
     radius = (F.when(F.col("incident_count") > 15, base * 1.5)
               .when(F.col("incident_count") > 10, base * 1.2).otherwise(base))
     ident = F.concat_ws("|", as_of.cast("string"), F.col("center_lat").cast("string"),
                         F.col("center_lon").cast("string"), F.col("cluster_id").cast("string"))
-    return accepted.select(
+    return with_nearest_zone(accepted, zones, "center_lat", "center_lon").select(
         *keep, "cluster_id",
         F.concat(F.lit("ALT-"), F.upper(F.substring(F.sha2(ident, 256), 1, 12))).alias("alert_id"),
         F.timestamp_micros(as_of).alias("timestamp"),

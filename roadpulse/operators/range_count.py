@@ -27,20 +27,20 @@ _MARGIN = 1.000001
 _SLACK = 1e-9
 
 
-def _cell(side: float, level: int) -> Column:
+def nested_cell(side: float, level: int) -> Column:
     """The cell of a place; each level halves the side, so cells nest exactly."""
     return F.struct(*[F.floor(F.col(a) / (side / 2**level)).cast("long").alias(f"c{a}") for a in "xyz"])
 
 
-def _cells(places: DataFrame, side: float, level: int) -> DataFrame:
+def cells_at(places: DataFrame, side: float, level: int) -> DataFrame:
     box = [f(a).alias(f"{name}_{a}") for a in "xyz" for name, f in (("lo", F.min), ("hi", F.max))]
     up = F.struct(*[F.floor(F.col(f"cell.c{a}") / 2).cast("long").alias(f"c{a}") for a in "xyz"])
-    return (places.groupBy(_cell(side, level).alias("cell"))
+    return (places.groupBy(nested_cell(side, level).alias("cell"))
             .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("places"), F.struct(*box).alias("box"))
             .withColumn("parent", up))
 
 
-def _least_and_most(a: Column, b: Column) -> tuple[Column, Column]:
+def box_distances(a: Column, b: Column) -> tuple[Column, Column]:
     """Bounds of the squared straight-line distance between points of two boxes."""
     least, most = [], []
     for x in "xyz":
@@ -51,7 +51,7 @@ def _least_and_most(a: Column, b: Column) -> tuple[Column, Column]:
     return least[0] + least[1] + least[2], most[0] + most[1] + most[2]
 
 
-def _side(cells: DataFrame, name: str) -> DataFrame:
+def one_side(cells: DataFrame, name: str) -> DataFrame:
     return cells.select(*[F.col(c).alias(f"{name}_{c}") for c in ("cell", "rows", "places", "box", "parent")])
 
 
@@ -65,12 +65,12 @@ def neighbour_counts(points: DataFrame, eps_km: float = 5.0, id_col: str = "inci
                          .withColumns({"x": x, "y": y, "z": z}))
 
     level = 0
-    cells = cut_lineage(_cells(places, side, level))
-    around = _side(cells, "a").withColumn("b_cell", F.explode(neighbour_cells(F.col("a_cell"))))
-    pairs = around.join(_side(cells, "b"), "b_cell")
+    cells = cut_lineage(cells_at(places, side, level))
+    around = one_side(cells, "a").withColumn("b_cell", F.explode(neighbour_cells(F.col("a_cell"))))
+    pairs = around.join(one_side(cells, "b"), "b_cell")
     sums, exact = None, []
     while True:
-        least, most = _least_and_most(F.col("a_box"), F.col("b_box"))
+        least, most = box_distances(F.col("a_box"), F.col("b_box"))
         few = F.lit(level == LAST_LEVEL) | (F.col("a_places") * F.col("b_places") <= PAIRS_PER_LEAF)
         judged = cut_lineage(pairs.where(least <= near).select(
             "a_cell", "b_cell", "b_rows",
@@ -83,7 +83,7 @@ def neighbour_counts(points: DataFrame, eps_km: float = 5.0, id_col: str = "inci
         sums = cut_lineage(found.select("cell", (F.coalesce("_own", F.lit(0)) + (
             F.lit(0) if level == 0 else F.col("known"))).cast("long").alias("known")))
         leaves = judged.where("case = 'leaf'").select("a_cell", "b_cell")
-        of = places.withColumn("cell", _cell(side, level))
+        of = places.withColumn("cell", nested_cell(side, level))
         a = of.select(F.col("cell").alias("a_cell"), "lat", "lon")
         b = of.select(F.col("cell").alias("b_cell"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "n")
         exact.append(leaves.join(a, "a_cell").join(b, "b_cell")
@@ -93,14 +93,14 @@ def neighbour_counts(points: DataFrame, eps_km: float = 5.0, id_col: str = "inci
         if divided.isEmpty():
             break
         level += 1
-        cells = cut_lineage(_cells(places, side, level))
-        pairs = divided.join(_side(cells, "a"), "a_parent").join(_side(cells, "b"), "b_parent")
+        cells = cut_lineage(cells_at(places, side, level))
+        pairs = divided.join(one_side(cells, "a"), "a_parent").join(one_side(cells, "b"), "b_parent")
 
     listed = exact[0]
     for more in exact[1:]:
         listed = listed.unionByName(more)
     listed = listed.groupBy("lat", "lon").agg(F.sum("n").alias("_listed"))
-    total = (places.withColumn("cell", _cell(side, level)).join(sums, "cell").join(listed, ["lat", "lon"], "left")
+    total = (places.withColumn("cell", nested_cell(side, level)).join(sums, "cell").join(listed, ["lat", "lon"], "left")
              .select("lat", "lon", (F.col("known") + F.coalesce("_listed", F.lit(0))).alias("_all")))
     # Every point has counted itself.
     return points.select(id_col, "lat", "lon").join(total, ["lat", "lon"]).select(

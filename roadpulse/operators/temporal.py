@@ -13,6 +13,10 @@ a block edge are copied into the neighbouring block as read-only context, so
 every range window sees exactly the rows it needs.  The only values carried
 across blocks are the cluster starts, through a table with one row per
 (group, block).
+
+Rows of one group and time are core together and share their cluster, so they
+are one weighted point: with times in whole seconds, a week of the busiest group
+is never more than 604,800 points, however many rows it has.
 """
 
 from __future__ import annotations
@@ -46,13 +50,15 @@ def time_clusters(rows: DataFrame, group_cols: list[str], params: ClusterParams
     eps = int(round(params.eps_minutes * 60_000_000))
     width = max(int(params.block_hours * 3_600_000_000), 2 * eps, 1)
     g = list(group_cols)
-    base = rows.select(*g, F.col(id_col).alias("id"), F.unix_micros(time_col).alias("t"))
+    # Read twice, for the points and for the result.
+    members = cut_lineage(rows.select(*g, F.col(id_col).alias("id"), F.unix_micros(time_col).alias("t")))
+    base = members.groupBy(*g, "t").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
     base = base.withColumn("blk", F.floor(F.col("t") / F.lit(width)).cast("long"))
 
     # Core flags: counts over a range frame, with context rows from both neighbours.
     ctx = _with_copies(base, eps, width, True, True)
     frame = Window.partitionBy(*g, "tb").orderBy("t").rangeBetween(-eps, eps)
-    flags = (ctx.withColumn("cnt", F.count(F.lit(1)).over(frame)).where(F.col("tb") == F.col("blk"))
+    flags = (ctx.withColumn("cnt", F.sum("n").over(frame)).where(F.col("tb") == F.col("blk"))
              .select(*g, "id", "t", "blk", (F.col("cnt") >= params.min_samples).alias("core")))
     flags = cut_lineage(flags)
 
@@ -90,11 +96,12 @@ def time_clusters(rows: DataFrame, group_cols: list[str], params: ClusterParams
     nxt = F.last(core_pt, ignorenulls=True).over(rev.rowsBetween(Window.unboundedPreceding, 0))
     border = (near.withColumn("_p", prev).withColumn("_n", nxt)
               .where((F.col("kind") == 1) & (F.col("tb") == F.col("blk")))
-              .select(*g, "id", "t",
+              .select(*g, "t",
                       F.when(F.col("_p").isNotNull() & (F.col("t") - F.col("_p.ct") <= eps), F.col("_p.cl"))
                       .when(F.col("_n").isNotNull() & (F.col("_n.ct") - F.col("t") <= eps), F.col("_n.cl"))
                       .alias("label")))
-    return core_labels.select(*g, "id", "t", "label").unionByName(border)
+    points = core_labels.select(*g, "t", "label").unionByName(border)
+    return members.join(points, [*g, "t"], "left").select(*g, "id", "t", "label")
 
 
 def cluster_starts(labels: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -1,26 +1,23 @@
 """Nearest response zone of points, and per-zone incident load.
 
-Zones are a dimension table, turned into one expression per row: the struct
-(distance, zone_order, zone_id, name) of every zone, of which the least is the
-nearest, with the declaration order breaking ties.  No join or shuffle is needed.
-A few zones become one term each, which stays in generated code; more become a
-constant array that every row is held against.
+The answer for a row is the least struct (distance, zone_order, zone_id, name) over
+all zones, so the declaration order breaks ties.  A few zones become one term each
+of an expression, without join or shuffle.  More than ``INLINE_ZONES`` stay in their
+table and are searched by grid cells.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import haversine_km
 from roadpulse.functions.numeric import round_half_even
+from roadpulse.operators.nearest import nearest_sites
 from roadpulse.sources.incidents import CLEAN_INCIDENTS_SQL
 
 # Up to so many zones become a term each of the generated code.
 INLINE_ZONES = 64
-_ZONE_ARRAY = "array<struct<zone_order:int,zone_id:string,name:string,lat:double,lon:double>>"
 
 
 def zone_rows(zones: DataFrame) -> list:
@@ -33,12 +30,6 @@ def nearest_zone_struct(lat: Column, lon: Column, zones: list) -> Column:
     """Struct (distance_km, zone_order, zone_id, name) of the nearest zone; null if no zones."""
     if not zones:
         return F.lit(None).cast("struct<distance_km:double,zone_order:int,zone_id:string,name:string>")
-    if len(zones) > INLINE_ZONES:
-        fields = ("zone_order", "zone_id", "name", "lat", "lon")
-        held = F.from_json(F.lit(json.dumps([{f: z[f] for f in fields} for z in zones])), _ZONE_ARRAY)
-        return F.array_min(F.transform(held, lambda z: F.struct(
-            haversine_km(lat, lon, z["lat"], z["lon"]).alias("distance_km"), z["zone_order"].alias("zone_order"),
-            z["zone_id"].alias("zone_id"), z["name"].alias("name"))))
     cands = [F.struct(haversine_km(lat, lon, F.lit(float(z["lat"])), F.lit(float(z["lon"]))).alias("distance_km"),
                       F.lit(int(z["zone_order"])).alias("zone_order"),
                       F.lit(z["zone_id"]).alias("zone_id"),
@@ -46,23 +37,32 @@ def nearest_zone_struct(lat: Column, lon: Column, zones: list) -> Column:
     return cands[0] if len(cands) == 1 else F.least(*cands)
 
 
+def with_nearest_zone(rows: DataFrame, zones: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Rows with ``_zone``, the struct (distance_km, zone_order, zone_id, name) of their nearest zone."""
+    few = zone_rows(zones.limit(INLINE_ZONES + 1))
+    if len(few) <= INLINE_ZONES:
+        return rows.withColumn("_zone", nearest_zone_struct(F.col(lat), F.col(lon), few))
+    found = nearest_sites(rows.select(F.col(lat).alias("lat"), F.col(lon).alias("lon")), zones,
+                          ["zone_order", "zone_id", "name"])
+    found = found.select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), F.col("nearest").alias("_zone"))
+    return rows.join(found, (F.col(lat) == F.col("_lat")) & (F.col(lon) == F.col("_lon")), "left").drop("_lat", "_lon")
+
+
 def nearest_zone(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """For each incident, the nearest zone and its unrounded distance."""
-    z = nearest_zone_struct(F.col("lat"), F.col("lon"), zone_rows(zones))
-    return clean.select("incident_id", z.alias("_z")).select(
-        "incident_id", F.col("_z.zone_id").alias("zone_id"), F.col("_z.distance_km").alias("distance_km"))
+    return with_nearest_zone(clean.select("incident_id", "lat", "lon"), zones).select(
+        "incident_id", F.col("_zone.zone_id").alias("zone_id"), F.col("_zone.distance_km").alias("distance_km"))
 
 
 def zone_incident_load(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Per zone: incidents nearest to it, their mean distance (1 decimal), severe ones."""
-    z = nearest_zone_struct(F.col("lat"), F.col("lon"), zone_rows(zones))
-    assigned = clean.select("severity", z.alias("_z")).select(
-        F.col("_z.zone_id").alias("zone_id"), F.col("_z.distance_km").alias("distance_km"), "severity")
+    assigned = with_nearest_zone(clean.select("severity", "lat", "lon"), zones).select(
+        F.col("_zone.zone_id").alias("zone_id"), F.col("_zone.distance_km").alias("distance_km"), "severity")
     load = assigned.groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("incidents"),
         round_half_even(F.avg("distance_km"), 1).alias("avg_distance_km"),
         F.count_if(F.col("severity") >= 3).alias("severe_incidents"))
-    return (zones.select("zone_order", "zone_id").join(F.broadcast(load), "zone_id", "left")
+    return (zones.select("zone_order", "zone_id").join(load, "zone_id", "left")
             .orderBy("zone_order")
             .select("zone_id", F.coalesce("incidents", F.lit(0).cast("long")).alias("incidents"),
                     "avg_distance_km",

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import alert_state as st
 from roadpulse.operators import geofence
 from roadpulse.plans import alert_reports as ar
+from tests.bruteforce import distance_km
 from tests.oracle import assert_same
 
 CASES = [
@@ -100,3 +102,37 @@ def test_history_zero_and_order(spark, sf001):
     rows = st.alert_history(state, 3).collect()
     assert [r.seq for r in rows] == list(range(1, len(rows) + 1))
     assert [r.timestamp for r in rows] == sorted(r.timestamp for r in rows)
+
+
+def test_geofences_of_any_duration_equal_brute_force(spark):
+    rng = random.Random(3)
+    minute = dt.timedelta(minutes=1)
+    # Made up for the test: alerts that lasted minutes, days or years, and some that never ended.
+    lasted = [0, 1, 90, 1500, 2880, 2881, 60_000, 92_160, 3_000_000, None]
+    alerts = []
+    for i in range(150):
+        raised = T0 + rng.randrange(900_000) * minute
+        ends = rng.choice(lasted)
+        alerts.append((f"A{i:03}", raised, None if ends is None else raised + ends * minute,
+                       24 + rng.random() * 0.2, 46 + rng.random() * 0.2, rng.choice([5.0, 15.0])))
+    pings = [(i, i % 9, rng.choice(alerts)[1] + rng.choice([0, 1, 89, 90, 2880, 50_000]) * minute,
+              24 + rng.random() * 0.2, 46 + rng.random() * 0.2) for i in range(200)]
+    intervals = spark.createDataFrame(
+        alerts, "alert_id string, timestamp timestamp, inactive_from timestamp, lat double, lon double, radius_km double")
+    table = spark.createDataFrame(pings, "ping_id long, vehicle_id long, ping_time timestamp, lat double, lon double")
+    got = {r.ping_id: r.alert_ids for r in geofence.geofence_scan(table, intervals).collect()}
+    for ping, _, at, lat, lon in pings:
+        want = [a for _, a in sorted((raised, a) for a, raised, ends, y, x, radius in alerts
+                                     if raised <= at and (ends is None or at < ends)
+                                     and distance_km((lat, lon), (y, x)) <= radius)]
+        assert got[ping] == want
+    assert sum(map(len, got.values())) > 200
+
+
+def test_old_alerts_of_one_place_never_meet_in_one_array(spark):
+    ended = [(f"A{i:04}", T0 + dt.timedelta(days=i), T0 + dt.timedelta(days=i, hours=20), 24.0, 46.0, 10.0)
+             for i in range(3000)]
+    intervals = spark.createDataFrame(
+        ended, "alert_id string, timestamp timestamp, inactive_from timestamp, lat double, lon double, radius_km double")
+    entries = geofence._alert_entries(intervals, 0.01)
+    assert entries.groupBy("_width", "_slot", "_cell").count().agg(F.max("count")).first()[0] <= 3
