@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.operators import reports, zones
+from roadpulse.operators import reports, tiles, traffic, zones
 from roadpulse.plans import inputs
 from roadpulse.sources import incidents as src
 from roadpulse.sources import tables
 from roadpulse.sources.csv_files import exchange_incidents
 from roadpulse.sources.storage import new_folder
+from roadpulse.sources.stored_table import StoredTable, state_folder
 
 
 def run_scan_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +85,17 @@ def run_nearest_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_zone_incident_load(spark: SparkSession, folder: str) -> DataFrame:
     return zones.zone_incident_load(inputs.clean(spark, folder), tables.read_zones(spark, folder))
+
+
+def run_map_tiles(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Incident counts of every map tile, stored by zoom level in place of the earlier ones."""
+    table = StoredTable(spark, f"{store or state_folder(spark, folder)}/map_tiles", tiles.TILE_SCHEMA, ["zoom", "x", "y"],
+                        ("zoom",))
+    table.replace(tiles.map_tiles(inputs.clean(spark, folder, "lat", "lon", "severity")))
+    return table.read()
+
+
+def run_segment_crash_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per 1,000 vehicle positions on every road segment."""
+    return traffic.segment_crash_rate(inputs.clean(spark, folder, "lat", "lon", "severity", "road_segment_id"),
+                                      tables.read_pings(spark, folder))

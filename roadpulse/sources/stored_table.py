@@ -32,10 +32,12 @@ def state_folder(spark: SparkSession, folder: str) -> str:
 
 
 class StoredTable:
-    """The rows of ``schema``, one for each key."""
+    """The rows of ``schema``, one for each key; files are laid out by the columns ``partition_by``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                 partition_by: tuple[str, ...] = ()):
         self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, keys
+        self.partition_by = partition_by
 
     def read(self) -> DataFrame:
         """The current row of every key; empty before the first update."""
@@ -68,11 +70,12 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, level: int) -> dict:
         name = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/parts/{name}")
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/parts/{name}")
         return {"name": name, "level": level}
 
     def _part(self, part: dict) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/parts/{part['name']}")
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/parts/{part['name']}")
+        return rows.select(*self.schema.names)
 
     def _rows(self, parts: list[dict]) -> DataFrame:
         if not parts:

@@ -88,6 +88,15 @@ def test_temporal_dbscan_matches_brute_force(spark, block_hours):
     assert got == exp
 
 
+def test_rows_at_one_time_count_and_share_their_cluster(spark):
+    # Two places in time with many rows each, and single rows near them; ids run against time.
+    minutes = [0] * 2000 + [100] + [300] * 2 + [420] * 2000 + [541, 900, 900, 1100]
+    rows = [(f"I{9999 - i}", EPOCH + dt.timedelta(minutes=m), "S1") for i, m in enumerate(minutes)]
+    df = spark.createDataFrame(rows, "incident_id string, timestamp timestamp, road_segment_id string")
+    got = {r.incident_id: r.time_cluster_id for r in temporal_dbscan(df).collect()}
+    assert got == bf.time_dbscan([(_micros(r[1]), r[0]) for r in rows], 120 * 60_000_000, 3)
+
+
 def test_st_dbscan_matches_brute_force(spark, sf001):
     clean = inputs.clean(spark, sf001)
     got = {r.incident_id: (r.cluster_id, r.st_cluster_id) for r in hs.st_dbscan(clean).collect()}

@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 
 from roadpulse.operators import zones
+from roadpulse.plans import incident_reports, inputs
+from roadpulse.sources import tables
 from tests.bruteforce import haversine_matrix
 
 ZONES = "zone_order int, zone_id string, name string, lat double, lon double"
@@ -42,3 +44,26 @@ def test_first_of_many_zones_wins_a_tie_and_points_without_position_have_none(sp
     got = {r.incident_id: r.zone_id for r in zones.nearest_zone(
         spark.createDataFrame(points, POINTS), spark.createDataFrame(sites, ZONES)).collect()}
     assert got["at"] == got["again"] == "Z4" and got["between"] in ("Z8", "Z10") and got["none"] is None
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_crash_rate_equals_brute_force(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    clean = inputs.clean(spark, folder, "lat", "lon", "severity", "road_segment_id").toPandas()
+    clean = clean[clean.road_segment_id.notna()].sort_values("incident_id")
+    pings = tables.read_pings(spark, folder).toPandas().dropna(subset=["lat", "lon"])
+    pings = pings[pings.lat.between(-90, 90) & pings.lon.between(-180, 180) & ((pings.lat != 0) | (pings.lon != 0))]
+    want = dict.fromkeys(clean.road_segment_id, 0)
+    for part in np.array_split(np.arange(len(pings)), len(pings) // 200 + 1):
+        lat, lon = (np.concatenate((pings[c].to_numpy()[part], clean[c].to_numpy())) for c in ("lat", "lon"))
+        # Only the rows of this part's pings are needed.
+        p, lam = np.radians(lat), np.radians(lon)
+        k = len(part)
+        a = (np.sin((p[None, k:] - p[:k, None]) / 2) ** 2
+             + np.cos(p[:k, None]) * np.cos(p[None, k:]) * np.sin((lam[None, k:] - lam[:k, None]) / 2) ** 2)
+        for i in a.argmin(1) if k else []:
+            want[clean.road_segment_id.iloc[i]] += 1
+    got = {r.road_segment_id: r for r in incident_reports.run_segment_crash_rate(spark, folder).collect()}
+    assert {s: r.pings for s, r in got.items()} == want and sum(want.values()) == len(pings)
+    assert {s: r.incidents for s, r in got.items()} == clean.groupby("road_segment_id").size().to_dict()
+    assert all(r.incidents_per_1000_pings == (1000 * r.incidents / r.pings if r.pings else None) for r in got.values())

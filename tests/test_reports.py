@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.operators import reports, zones
+from roadpulse.operators import reports, tiles, zones
 from roadpulse.plans import incident_reports as ir
 from roadpulse.sources import incidents as src
 from tests.oracle import assert_same
@@ -22,6 +22,7 @@ CASES = [
     (ir.run_incident_series, reports.INCIDENT_SERIES_SQL, True),
     (ir.run_severity_series, reports.SEVERITY_SERIES_SQL, True),
     (ir.run_nearest_zone, zones.NEAREST_ZONE_SQL, False),
+    (ir.run_map_tiles, tiles.MAP_TILES_SQL, False),
     (ir.run_zone_incident_load, zones.ZONE_INCIDENT_LOAD_SQL, True),
 ]
 
@@ -121,3 +122,9 @@ def test_event_dates_are_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert tuple(row) == ("2026-01-01", 1767225600000000)
+
+
+def test_tiles_at_the_edges_of_the_map(spark):
+    rows = spark.createDataFrame([(90.0, 180.0, 4), (-90.0, -180.0, None), (0.0, 0.0, 1)], "lat double, lon double, severity int")
+    got = {(r.x, r.y): (r.severe_incidents, r.avg_severity) for r in tiles.map_tiles(rows, 1, 3).where("zoom = 3").collect()}
+    assert got == {(7, 0): (1, 4.0), (0, 7): (0, None), (4, 4): (0, 1.0)}
