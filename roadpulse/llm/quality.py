@@ -5,10 +5,12 @@ half of the documents that labels call good.  Its counts stay in Spark tables
 that grow with the corpus: no count is sent to the driver but how many n-grams
 occur once, twice, three and four times, which gives the discounts.
 
-Documents are scored in blocks of about ``BLOCK_CHARS`` characters.  Each block
-lists its distinct n-grams; joins with the counts of every order give their
-probabilities; and each block gets its own back.  Joins so carry an n-gram once
-a block, not once a text position, and a very common n-gram is no heavy key.
+A model of at most ``BROADCAST_GRAMS`` n-grams is sent to all tasks, 16 bytes for
+each, and documents are scored where they are read.  With a larger one, documents are
+scored in blocks of about ``BLOCK_CHARS`` characters.  Each block lists its distinct
+n-grams; joins with the counts of every order give their probabilities; and each block
+gets its own back.  Joins so carry an n-gram once a block, not once a text position,
+and a very common n-gram is no heavy key.  Both ways give the same perplexities.
 
 A document is rejected if its perplexity per character lies above the threshold of
 its language, a high quantile of trusted documents under a model that was not
@@ -41,6 +43,7 @@ KEEP_QUANTILE = 0.997
 USUAL_SPREAD = 0.2  # of the logarithm of perplexity within a language; counts as much as SPREAD_WEIGHT documents
 SPREAD_WEIGHT = 10
 BROADCAST_IDS = 1_000_000
+BROADCAST_GRAMS = 4_000_000
 BLOCK_CHARS = 8_000_000
 SLICE_CHARS = 3_000_000  # characters whose n-grams are listed at once; takes some 30 bytes each
 _START = "\x02"  # stands before a text's first character
@@ -138,9 +141,79 @@ def probabilities(grams: DataFrame, model: list[tuple[DataFrame, DataFrame]]) ->
     return grams.select("gram", F.greatest("p", F.lit(1e-12)).alias("p"))
 
 
-def score(docs: DataFrame, id_col: str, text_col: str, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+def _by_hash(table: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a table's n-grams in ascending order, and the values that belong to them.
+
+    The table is (n-gram of ``order`` characters, value); one more hash closes the list, so that every search ends in it.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                # Of the hashes along the joined n-grams, those at the end of each belong to it alone.
+                keys = gram_hashes("".join(batch.column(0).to_pylist()), order)[order - 1::order]
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(1)], ["key", "value"])
+
+    rows = table.mapInArrow(hashed, "key long, value double").toArrow()
+    keys = np.append(rows.column("key").to_numpy().view(np.uint64), np.uint64(2**64 - 1))
+    places = np.argsort(keys, kind="stable")
+    return keys[places], np.append(rows.column("value").to_numpy(), 1.0)[places]
+
+
+def _find(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash, whether the table has it, and the value (any, if it has not)."""
+    keys, values = table
+    places = np.searchsorted(keys, hashes)
+    return keys[places] == hashes, values[places]
+
+
+def score_in_place(docs: DataFrame, text_col: str, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """As ``score``, with the model in every task: no document is moved.
+
+    An n-gram that the model has seen has its probability in a table; any other one has that of its
+    end, one character shorter, times the weight that its context leaves to shorter ones.
+    """
+    order = len(model)
+    seen = [_by_hash(probabilities(counts.select("gram"), model[:size]), size)
+            for size, (counts, _) in enumerate(model, 1)]
+    left = [_by_hash(contexts.select("context", "back"), size) for size, (_, contexts) in enumerate(model[1:], 1)]
+    lowest = model[0][1].select("back").first()
+    shared = docs.sparkSession.sparkContext.broadcast((seen, left, lowest.back if lowest else 1.0))
+
+    def perplexity(text: str) -> float:
+        seen, left, lowest = shared.value
+        found = np.empty(len(text))
+        weight = np.ones(len(text))
+        places = np.arange(len(text))  # of the characters without a probability so far
+        for size in range(order, 0, -1):
+            known, values = _find(seen[size - 1], gram_hashes(text, size)[places])
+            found[places[known]] = weight[known] * values[known]
+            places, weight = places[~known], weight[~known]
+            if not len(places):
+                break
+            if size == 1:
+                weight = weight * lowest
+            else:  # the context of a character ends just before it
+                known, values = _find(left[size - 2], gram_hashes(_START + text, size - 1)[places])
+                weight = weight * np.where(known, values, 1.0)
+        found[places] = weight / 0x110000
+        return float(np.exp(-np.log(np.maximum(found, 1e-12)).mean()))
+
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [perplexity(text) if text else None for text in (t.as_py() for t in batch.column(text_col))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
+                                             [*batch.schema.names, "_perplexity"])
+
+    return docs.mapInArrow(score_batches, docs.withColumn("_perplexity", F.lit(None).cast("double")).schema)
+
+
+def score(docs: DataFrame, id_col: str, text_col: str, model: list[tuple[DataFrame, DataFrame]],
+          broadcast_grams: int = BROADCAST_GRAMS) -> DataFrame:
     """The documents with ``_perplexity``, per character; null if the text is null or empty."""
     order = len(model)
+    if sum(table.count() for tables in model for table in tables) <= broadcast_grams:
+        return score_in_place(docs, text_col, model)
     chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
     blocks = max(docs.sparkSession.sparkContext.defaultParallelism, chars // BLOCK_CHARS + 1)
     # Both uses of the documents read all their columns, and both of the n-grams read the block,

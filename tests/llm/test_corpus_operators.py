@@ -394,11 +394,12 @@ def test_quality_model_matches_a_direct_computation(spark):
     model = quality.train(spark.createDataFrame([(t,) for t in texts], "text string"), order)
     new = ["road lane", "zürich 😀", "", None, "rain"]
     table = spark.createDataFrame(list(enumerate(new)), "id int, text string")
-    got = {r.text: r._perplexity for r in quality.score(table, "id", "text", model).collect()}
-    assert got[None] is None and got[""] is None
-    for text in filter(None, new):
-        logs = [math.log(max(probability(("\x02\x02" + text)[i:i + order]), 1e-12)) for i in range(len(text))]
-        assert got[text] == pytest.approx(math.exp(-sum(logs) / len(text)))
+    for most in (quality.BROADCAST_GRAMS, 0):  # the model in every task, and joined
+        got = {r.text: r._perplexity for r in quality.score(table, "id", "text", model, most).collect()}
+        assert got[None] is None and got[""] is None
+        for text in filter(None, new):
+            logs = [math.log(max(probability(("\x02\x02" + text)[i:i + order]), 1e-12)) for i in range(len(text))]
+            assert got[text] == pytest.approx(math.exp(-sum(logs) / len(text)))
 
 
 def test_every_speaker_gets_a_perspective(spark):
