@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.operators import reports, tiles, traffic, zones
+from roadpulse.operators import forecast, reports, risk, siting, tiles, traffic, zones
 from roadpulse.plans import inputs
 from roadpulse.sources import incidents as src
 from roadpulse.sources import tables
 from roadpulse.sources.csv_files import exchange_incidents
-from roadpulse.sources.storage import new_folder
+from roadpulse.sources.storage import cut_lineage, new_folder
 from roadpulse.sources.stored_table import StoredTable, state_folder
 
 
@@ -99,3 +99,15 @@ def run_segment_crash_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per 1,000 vehicle positions on every road segment."""
     return traffic.segment_crash_rate(inputs.clean(spark, folder, "lat", "lon", "severity", "road_segment_id"),
                                       tables.read_pings(spark, folder))
+
+
+def run_segment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each of the last 28 days forecast for every road segment, beside what happened."""
+    return forecast.segment_forecast(inputs.clean(spark, folder, "timestamp", "road_segment_id"))
+
+
+def run_zone_siting(spark: SparkSession, folder: str) -> DataFrame:
+    """Five further response bases among the road segments, closest to severe incidents."""
+    clean = cut_lineage(inputs.clean(spark, folder, "lat", "lon", "severity", "road_segment_id"))
+    return siting.propose_sites(clean.where("severity >= 3"), tables.read_zones(spark, folder),
+                                risk.segment_centroids(clean))
