@@ -50,7 +50,7 @@ def test_sites_match_a_search_through_all_of_them(spark, bases):
     # On both sides of the date line, with a crowd at one place and one incident right at a base.
     severe = [(10 + rng.gauss(0, 2), (179 + rng.gauss(0, 3) + 180) % 360 - 180) for _ in range(150)]
     severe += [(11.5, -179.5)] * 80 + [(10.0, 179.0)]
-    sites = {f"S{i:02}": (10 + rng.gauss(0, 2), (179 + rng.gauss(0, 3) + 180) % 360 - 180) for i in range(12)}
+    sites = {f"S{i:02}": (10 + rng.gauss(0, 2), (179 + rng.gauss(0, 3) + 180) % 360 - 180) for i in range(30)}
     sites |= {"S97": sites["S03"], "S98": sites["S03"], "S99": (-80.0, 0.0)}
     got = propose_sites(spark.createDataFrame(severe + [(None, None)], "lat double, lon double"),
                         spark.createDataFrame([(i, f"Z{i}", "", *b) for i, b in enumerate(bases)], ZONES),
