@@ -36,6 +36,7 @@ _SUM = "decimal(28,12)"  # sums of decimals do not depend on the order of the ro
 
 # So many sites are worked out again in one pass.
 _AT_ONCE = 8
+_PLACES_PER_TASK = 500_000
 
 
 def _width(level):
@@ -81,6 +82,9 @@ def propose_sites(severe: DataFrame, bases: DataFrame, candidates: DataFrame, si
     places = severe.where("lat IS NOT NULL AND lon IS NOT NULL").groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
     places = cut_lineage(with_nearest_zone(places, bases).select(
         "lat", "lon", "n", F.coalesce("_zone.distance_km", F.lit(_FARTHEST_KM)).alias("away")))
+    # Places take little room but much work, so they are spread over all cores whatever their size.
+    tasks = max(severe.sparkSession.sparkContext.defaultParallelism, places.count() // _PLACES_PER_TASK + 1)
+    places = cut_lineage(places.repartition(tasks))
     ranked = cut_lineage(first_gains(places, candidates.select("road_segment_id", "lat", "lon")))
 
     chosen: list[tuple] = []
