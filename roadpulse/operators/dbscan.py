@@ -7,112 +7,137 @@ core joins the lowest-numbered such cluster; all else is noise (-1).
 Clusters are numbered 0, 1, ... by their first core point in a given order.
 
 The plan never lists all pairs of neighbours (dense places have hundreds of
-millions).  Points are placed on a cubic grid over the unit sphere whose
-cells are small enough that all points of a cell are neighbours (cell side
-= chord(eps) / 1.75, so any neighbour lies within two cells on each axis):
-
-* a cell with at least ``min_samples`` points is all core, without any test;
-* a point of a sparser cell counts its neighbours in the 124 cells around it;
+millions), and it never copies points to the cells around them.  Points are
+placed on a cubic grid over the unit sphere whose cells are small enough that
+all points of a cell are neighbours (cell side = chord(eps) / 1.75, so any
+neighbour lies within two cells on each axis):
+
+* a cell with at least ``min_samples`` points is dense: all core, without any test;
+* the few points of sparser cells are held against the boxes of the cells around
+  them, and against single points only where a box is partly within reach;
 * clusters are connected components over *cells*: two cells are linked when
   some pair of their core points is within eps (Gan and Tao, SIGMOD 2015);
 * a non-core point takes the lowest cluster among core cells it reaches.
 
-Cells are split into chunks of at most ``chunk_size`` points, so a place that
-holds a large share of all rows becomes many small tasks instead of one.
-Distance tests run inside Spark as higher-order functions over chunk arrays,
-with a bounding-box test that skips chunk pairs too far apart.
+Whether two dense cells are linked is settled by ever smaller boxes: one pair of
+boxes wholly within eps links them, and boxes farther apart drop out.
+
+The points are written once.  All that moves between tasks after that is one row for
+each cell, and the points of sparse cells.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.config import EARTH_RADIUS_KM, ClusterParams
-from roadpulse.functions.geo import chord_for_km, unit_vector
+from roadpulse.config import ClusterParams
+from roadpulse.functions.geo import chord_for_km, haversine_km, unit_vector
 from roadpulse.operators.components import connected_components
 from roadpulse.operators.lookup import is_small
+from roadpulse.operators.range_count import LAST_LEVEL, box_distances, nested_cell
 from roadpulse.operators.sequence import with_sequence
 from roadpulse.sources.storage import cut_lineage
 
 _OFF = 1 << 20
 _BITS = 21
+_SLACK = 1e-9
+# Neighbouring cells find each other in blocks of so many cells on each axis.
+_BLOCK = 8
+# Each round of division halves the boxes so many times.
+_STEP = 2
 
 
 def _pack(cx: Column, cy: Column, cz: Column) -> Column:
     return (F.shiftleft(cx + _OFF, 2 * _BITS) + F.shiftleft(cy + _OFF, _BITS) + (cz + _OFF)).cast("long")
 
 
-def _deltas(reach: int, include_self: bool) -> list[int]:
-    out = []
-    for i in range(-reach, reach + 1):
-        for j in range(-reach, reach + 1):
-            for k in range(-reach, reach + 1):
-                if (i, j, k) == (0, 0, 0) and not include_self:
-                    continue
-                out.append((i << (2 * _BITS)) + (j << _BITS) + k)
-    return out
-
-
-def _around(cell: str, include_self: bool) -> Column:
-    return F.explode(F.array(*[F.col(cell) + F.lit(d) for d in _deltas(2, include_self)]))
-
-
-def _hav(p1: Column, l1: Column, c1: Column, p2: Column, l2: Column, c2: Column) -> Column:
-    """Haversine km from radians and cosines: the same arithmetic as geo.haversine_km."""
-    a = F.pow(F.sin((p2 - p1) / 2), 2) + c1 * c2 * F.pow(F.sin((l2 - l1) / 2), 2)
-    a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
-    return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+def _axes(cell: str) -> list[Column]:
+    mask = F.lit((1 << _BITS) - 1)
+    return [F.shiftright(cell, 2 * _BITS), F.shiftright(cell, _BITS).bitwiseAND(mask), F.col(cell).bitwiseAND(mask)]
 
 
-def _box_gap(a: str, b: str) -> Column:
-    """Smallest chord between two boxes (struct columns with lo_x.. hi_z)."""
-    gaps = []
-    for ax in ("x", "y", "z"):
-        g = F.greatest(F.lit(0.0), F.col(f"{b}.lo_{ax}") - F.col(f"{a}.hi_{ax}"),
-                       F.col(f"{a}.lo_{ax}") - F.col(f"{b}.hi_{ax}"))
-        gaps.append(g * g)
-    return F.sqrt(gaps[0] + gaps[1] + gaps[2])
+def _lookup(df: DataFrame) -> DataFrame:
+    """The table, sent whole to every task where it is small."""
+    return F.broadcast(df) if is_small(df) else df
 
 
-def _point_gap(box: str) -> Column:
-    gaps = []
-    for ax in ("x", "y", "z"):
-        g = F.greatest(F.lit(0.0), F.col(f"{box}.lo_{ax}") - F.col(ax), F.col(ax) - F.col(f"{box}.hi_{ax}"))
-        gaps.append(g * g)
-    return F.sqrt(gaps[0] + gaps[1] + gaps[2])
+def _box() -> Column:
+    return F.struct(*[f(a).alias(f"{name}_{a}") for a in "xyz" for name, f in (("lo", F.min), ("hi", F.max))])
 
 
-def _box(prefix: str = "") -> Column:
-    return F.struct(*[F.min(f"{prefix}{ax}").alias(f"lo_{ax}") for ax in ("x", "y", "z")],
-                    *[F.max(f"{prefix}{ax}").alias(f"hi_{ax}") for ax in ("x", "y", "z")])
+def _nearby(cells: DataFrame, others: DataFrame, part: list[str]) -> DataFrame:
+    """(cell, other) for different cells at most two apart on every axis."""
+    def block(shifts) -> Column:
+        return F.struct(*[F.floor((c + s) / _BLOCK).alias(f"b{i}") for i, (c, s) in enumerate(zip(_axes("cell"), shifts))])
 
+    a = cells.select(*part, "cell", block((0, 0, 0)).alias("_block"))
+    b = others.select(*part, F.col("cell").alias("other"), F.explode(F.array_distinct(
+        F.array(*[block(s) for s in product((-2, 2), repeat=3)]))).alias("_block"))
+    pairs = a.join(b, [*part, "_block"]).where(F.col("cell") != F.col("other"))
+    for i, j in zip(_axes("cell"), _axes("other")):
+        pairs = pairs.where(F.abs(i - j) <= 2)
+    return pairs.drop("_block")
 
-_PT = ["pid", "phi", "lam", "cphi", "x", "y", "z"]
 
-
-def _close(p: dict, q, eps: float, slack2: float) -> Column:
-    """q within eps of p: a cheap chord test first, then the exact haversine test."""
-    d2 = (F.pow(p["x"] - q["x"], 2) + F.pow(p["y"] - q["y"], 2) + F.pow(p["z"] - q["z"], 2))
-    return (d2 <= slack2) & (_hav(p["phi"], p["lam"], p["cphi"], q["phi"], q["lam"], q["cphi"]) <= eps)
-
-
-def _gap_to(box: str, q) -> Column:
-    gaps = []
-    for ax in ("x", "y", "z"):
-        g = F.greatest(F.lit(0.0), F.col(f"{box}.lo_{ax}") - q[ax], q[ax] - F.col(f"{box}.hi_{ax}"))
-        gaps.append(g * g)
-    return gaps[0] + gaps[1] + gaps[2]
-
-
-def _chunks(points: DataFrame, keys: list[str]) -> DataFrame:
-    return points.groupBy(*keys).agg(F.collect_list(F.struct(*_PT)).alias("pts"), _box().alias("box"))
+def _links(placed: DataFrame, dense: DataFrame, part: list[str], side: float, eps: float, few: int) -> DataFrame:
+    """(cell, other) for dense cells that have a pair of points within eps."""
+    chord = chord_for_km(eps)
+    near, surely = (chord * (1 + _SLACK)) ** 2, (chord * (1 - _SLACK)) ** 2
+    both = [*part, "cell", "other"]
+
+    def sides(boxes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        a = boxes.select(*part, "cell", *[F.col(c).alias(f"a_{c}") for c in ("sub", "parent", "n", "box")])
+        b = boxes.select(*part, F.col("cell").alias("other"),
+                         *[F.col(c).alias(f"b_{c}") for c in ("sub", "parent", "n", "box")])
+        return a, b
+
+    level = 0
+    a, b = sides(dense.select(*part, "cell", F.lit(0).alias("sub"), F.lit(0).alias("parent"), "n", "box"))
+    pairs = (_nearby(dense, dense, part).where(F.col("cell") < F.col("other"))
+             .join(_lookup(a), [*part, "cell"]).join(_lookup(b), [*part, "other"]))
+    found = []
+    while True:
+        least, most = box_distances(F.col("a_box"), F.col("b_box"))
+        judged = cut_lineage(pairs.where(least <= near).select(
+            *both, "a_sub", "b_sub", (F.col("a_n") * F.col("b_n")).alias("tests"), (most <= surely).alias("linked")))
+        linked = judged.where("linked").select(*both).distinct()
+        found.append(linked)
+        open_pairs = cut_lineage(judged.join(linked, both, "left_anti"))
+        tests = open_pairs.agg(F.sum(F.col("tests").cast("double"))).first()[0]
+        if tests is None:
+            break
+        # Only cells with an open question are read again.
+        asked = open_pairs.select(*part, "cell").unionByName(
+            open_pairs.select(*part, F.col("other").alias("cell"))).distinct()
+        rows = placed.join(_lookup(asked), [*part, "cell"], "left_semi")
+        sub = nested_cell(side, level) if level else F.lit(0)
+        if tests <= few or level >= LAST_LEVEL:
+            rows = rows.select(*part, "cell", sub.alias("sub"), "lat", "lon").distinct()
+            p = rows.withColumnsRenamed({"sub": "a_sub"})
+            q = rows.withColumnsRenamed({"cell": "other", "sub": "b_sub", "lat": "_lat", "lon": "_lon"})
+            found.append(open_pairs.join(p, [*part, "cell", "a_sub"]).join(q, [*part, "other", "b_sub"])
+                         .where(haversine_km("lat", "lon", "_lat", "_lon") <= eps).select(*both).distinct())
+            break
+        level += _STEP
+        boxes = rows.groupBy(*part, "cell", nested_cell(side, level).alias("sub")).agg(
+            F.count(F.lit(1)).alias("n"), _box().alias("box"))
+        up = F.struct(*[F.floor(F.col(f"sub.c{x}") / 2**_STEP).cast("long").alias(f"c{x}") for x in "xyz"])
+        a, b = sides(cut_lineage(boxes.withColumn("parent", up if level > _STEP else F.lit(0))))
+        pairs = (open_pairs.select(*both, F.col("a_sub").alias("a_parent"), F.col("b_sub").alias("b_parent"))
+                 .join(a, [*part, "cell", "a_parent"]).join(b, [*part, "other", "b_parent"]))
+    edges = found[0]
+    for more in found[1:]:
+        edges = edges.unionByName(more)
+    return edges
 
 
 def spatial_dbscan(points: DataFrame, params: ClusterParams = ClusterParams(),
                    id_col: str = "incident_id", order_cols=("timestamp", "incident_id"),
-                   within: str | None = None) -> DataFrame:
-    """Label every point with its cluster number or -1; returns (id_col, cluster_id).
+                   within: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Label every point with its cluster number or -1; returns (id_col, cluster_id) and the columns ``keep``.
 
     ``points`` needs ``id_col`` (unique), lat, lon (degrees, not null) and the
     columns of ``order_cols``, which must give a total order.
@@ -122,7 +147,7 @@ def spatial_dbscan(points: DataFrame, params: ClusterParams = ClusterParams(),
     by value first, and the column is returned too.
     """
     part = [within] if within else []
-    keys = [*part, "cell"]
+    keys, point = [*part, "cell"], [*part, id_col]
 
     def node(cell: str) -> Column:
         return F.struct(F.col(within).alias("part"), F.col(cell).alias("cell")) if within else F.col(cell)
@@ -132,73 +157,75 @@ def spatial_dbscan(points: DataFrame, params: ClusterParams = ClusterParams(),
     side = chord / 1.75
     if 1.0 / side >= _OFF - 4:
         raise ValueError("eps_km is too small for the grid (must be at least about 11 m)")
-    slack = chord * (1.0 + 1e-9)
-    slack2 = slack * slack
-    x, y, z = unit_vector("lat", "lon")
-    pid = F.struct(F.col(within).alias("part"), F.col(id_col).alias("id")) if within else F.col(id_col)
-    pts = points.select(*part, pid.alias("pid"), F.struct(*order_cols).alias("okey"),
-                        F.radians("lat").alias("phi"), F.radians("lon").alias("lam"),
-                        x.alias("x"), y.alias("y"), z.alias("z"))
-    pts = pts.withColumn("cphi", F.cos("phi")).withColumn(
-        "cell", _pack(F.floor(F.col("x") / side), F.floor(F.col("y") / side), F.floor(F.col("z") / side)))
-
-    sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    pts = pts.join(F.broadcast(sizes) if is_small(sizes) else sizes, keys)
-    nchunks = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(params.chunk_size))).cast("long")
-    pts = cut_lineage(pts.withColumn("chunk", F.pmod(F.xxhash64("pid"), nchunks))
-                      .withColumn("dense", F.col("n") >= min_pts))
-
-    # Neighbour counts of points in sparse cells, against every point around them.
-    chunks = cut_lineage(_chunks(pts, [*keys, "chunk"]))
-    sparse = pts.where(~F.col("dense"))
-    probes = sparse.select(*part, "pid", "phi", "lam", "cphi", "x", "y", "z", _around("cell", False).alias("cell"))
-    seen = probes.join(chunks, keys).where(_point_gap("box") <= slack)
-    me = {c: F.col(c) for c in ("phi", "lam", "cphi", "x", "y", "z")}
-    near = F.size(F.filter("pts", lambda q: _close(me, q, eps, slack2)))
-    counted = seen.groupBy("pid").agg(F.sum(near).alias("around"))
-    sparse_flags = (sparse.select("pid", "n").join(counted, "pid", "left")
-                    .select("pid", ((F.col("n") + F.coalesce("around", F.lit(0))) >= min_pts).alias("core")))
-    flags = cut_lineage(pts.select(*part, "pid", "cell", "okey", "dense", "phi", "lam", "cphi", "x", "y", "z")
-                        .join(sparse_flags, "pid", "left")
-                        .withColumn("core", F.col("dense") | F.coalesce("core", F.lit(False))))
-
-    # Chunks of core points only: dense chunks as they are, core points of sparse cells per cell.
-    sparse_core = flags.where(F.col("core") & ~F.col("dense")).withColumn("chunk", F.lit(0).cast("long"))
-    core_chunks = cut_lineage(chunks.join(
-        pts.where("dense").select(*keys).distinct(), keys, "left_semi").unionByName(
-        _chunks(sparse_core, [*keys, "chunk"])))
-
-    # Links between neighbouring core cells: some pair of core points within eps.
-    left = core_chunks.select(*part, F.col("cell").alias("src"), F.col("pts").alias("pa"), F.col("box").alias("ba"),
-                              _around("cell", False).alias("cell")).where(F.col("cell") > F.col("src"))
-    right = core_chunks.select(*keys, F.col("pts").alias("pb"), F.col("box").alias("bb"))
-    pairs = left.join(right, keys).where(_box_gap("ba", "bb") <= slack)
-    # Only points near the other chunk's box can take part in a link.
-    pa = F.filter("pa", lambda p: _gap_to("bb", p) <= slack2)
-    pb = F.filter("pb", lambda q: _gap_to("ba", q) <= slack2)
-    linked = F.exists(pa, lambda p: F.exists(pb, lambda q: _close(p, q, eps, slack2)))
-    edges = pairs.where(linked).select(node("src").alias("src"), node("cell").alias("dst")).distinct()
-    nodes = core_chunks.select(node("cell").alias("node")).distinct()
-    comps = connected_components(edges, nodes)
-
-    # Number clusters by their first core point in the given order.
-    core_pts = flags.where("core").withColumn("node", node("cell")).join(comps, "node")
-    firsts = core_pts.groupBy("component").agg(F.min("okey").alias("first"))
+    near, surely = (chord * (1 + _SLACK)) ** 2, (chord * (1 - _SLACK)) ** 2
+    xyz = dict(zip("xyz", unit_vector("lat", "lon")))
+    names = list(dict.fromkeys([*point, *order_cols, "lat", "lon", *keep]))
+    base = cut_lineage(points.select(*names, _pack(*[F.floor(v / side) for v in xyz.values()]).alias("cell")))
+    placed = base.withColumns(xyz)
+    cells = cut_lineage(placed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min(order_cols[0]).alias("earliest"), _box().alias("box")))
+    dense, thin = cells.where(F.col("n") >= min_pts), cells.where(F.col("n") < min_pts)
+
+    # Points of sparse cells against the dense cells around them: how many points of each they reach.
+    sparse = cut_lineage(placed.join(_lookup(thin.select(*keys, "n")), keys))
+    around = _nearby(thin, dense, part).join(
+        dense.select(*part, F.col("cell").alias("other"), F.col("n").alias("rows"), "box"), [*part, "other"])
+    own = F.struct(*[F.col(a).alias(f"{end}_{a}") for a in "xyz" for end in ("lo", "hi")])
+    least, most = box_distances(own, F.col("box"))
+    held = cut_lineage(sparse.join(around, keys).where(least <= near).select(
+        *point, "cell", "other", "lat", "lon", "rows", (most <= surely).alias("whole")))
+    partly = held.where(~F.col("whole")).select(*point, F.col("cell").alias("own"), F.col("other").alias("cell"),
+                                               F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+    counted = (base.select(*keys, "lat", "lon").join(_lookup(partly), keys)
+               .where(haversine_km("_lat", "_lon", "lat", "lon") <= eps)
+               .groupBy(*point, F.col("own").alias("cell"), F.col("cell").alias("other"))
+               .agg(F.count(F.lit(1)).alias("rows")))
+    reached = cut_lineage(held.where("whole").select(*point, "cell", "other", "rows").unionByName(counted))
+
+    # Points of sparse cells against each other: pairs within reach in different cells.
+    q = sparse.select(*part, F.col(id_col).alias("_id"), F.col("cell").alias("other"),
+                      F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+    met = cut_lineage(sparse.select(*point, "cell", "lat", "lon").join(_nearby(thin, thin, part), keys)
+                      .join(q, [*part, "other"]).where(haversine_km("lat", "lon", "_lat", "_lon") <= eps)
+                      .select(*point, "cell", "_id", "other"))
+    seen = (reached.select(*point, "rows").unionByName(met.select(*point, F.lit(1).cast("long").alias("rows")))
+            .groupBy(*point).agg(F.sum("rows").alias("around")))
+    core = cut_lineage(sparse.join(seen, point, "left")
+                       .where(F.col("n") + F.coalesce("around", F.lit(0)) >= min_pts)
+                       .select(*dict.fromkeys([*point, "cell", *order_cols])))
+
+    # Links between cells with core points, and their components.
+    met_core = cut_lineage(met.join(core.select(*part, F.col(id_col).alias("_id")), [*part, "_id"], "left_semi"))
+    edges = _links(placed, dense, part, side, eps, params.chunk_size ** 2)
+    for some in (reached, met_core):
+        edges = edges.unionByName(some.join(core.select(*point), point, "left_semi").select(*part, "cell", "other"))
+    nodes = dense.select(*keys).unionByName(core.select(*keys)).distinct()
+    comps = cut_lineage(connected_components(edges.select(node("cell").alias("src"), node("other").alias("dst")),
+                                             nodes.select(node("cell").alias("node"))))
+    of_cell = nodes.withColumn("node", node("cell")).join(comps, "node").drop("node")
+
+    # Number clusters by their first core point in the given order: only points of a component's
+    # earliest value of the first column are compared whole.
+    first = order_cols[0]
+    begun = (dense.select(*keys, F.col("earliest").alias("_first"))
+             .unionByName(core.select(*keys, F.col(first).alias("_first"))).join(of_cell, keys)
+             .groupBy("component").agg(F.min("_first").alias("_first")))
+    starts = cut_lineage(of_cell.join(begun, "component"))
+    all_core = [base.join(_lookup(starts.join(dense.select(*keys), keys, "left_semi")), keys),
+                core.join(starts, keys)]
+    earliest = [c.where(F.col(first) == F.col("_first")).select("component", F.struct(*order_cols).alias("first"))
+                for c in all_core]
+    firsts = earliest[0].unionByName(earliest[1]).groupBy("component").agg(F.min("first").alias("first"))
     order = ["component.part", "first"] if within else ["first"]
     numbered = with_sequence(firsts, order, "cluster_id", 0).select("component", "cluster_id")
-    cell_cluster = cut_lineage(comps.join(numbered, "component").select("node", "cluster_id"))
-    core_labels = core_pts.join(cell_cluster, "node").select("pid", "cluster_id")
-
-    # Border points: the lowest cluster among core cells within reach.
-    loose = flags.where(~F.col("core")).select(*part, "pid", "phi", "lam", "cphi", "x", "y", "z",
-                                                _around("cell", True).alias("cell"))
-    targets = (core_chunks.withColumn("node", node("cell")).join(cell_cluster, "node")
-               .select(*keys, "pts", "box", "cluster_id"))
-    reach = loose.join(targets, keys).where(_point_gap("box") <= slack)
-    touches = F.exists("pts", lambda q: _close(me, q, eps, slack2))
-    border = reach.where(touches).groupBy("pid").agg(F.min("cluster_id").alias("cluster_id"))
-
-    labels = core_labels.unionByName(border)
-    names = [F.col("pid.part").alias(within), F.col("pid.id").alias(id_col)] if within else [F.col("pid").alias(id_col)]
-    return (pts.select("pid").join(labels, "pid", "left")
-            .select(*names, F.coalesce("cluster_id", F.lit(-1).cast("long")).alias("cluster_id")))
+    cluster = cut_lineage(of_cell.join(numbered, "component").select(*keys, "cluster_id"))
+
+    # A point of a sparse cell takes the lowest cluster it reaches; for a core point there is only one.
+    touched = (sparse.select(*point, F.col("cell").alias("other")).unionByName(reached.select(*point, "other"))
+               .unionByName(met_core.select(*point, "other")))
+    lowest = (touched.join(cluster.withColumnRenamed("cell", "other"), [*part, "other"])
+              .groupBy(*point).agg(F.min("cluster_id").alias("cluster_id")))
+    out = list(dict.fromkeys([*point, *keep, "cluster_id"]))
+    noise = F.coalesce("cluster_id", F.lit(-1).cast("long"))
+    return (base.join(_lookup(cluster.join(dense.select(*keys), keys, "left_semi")), keys).select(*out)
+            .unionByName(sparse.join(lowest, point, "left").withColumn("cluster_id", noise).select(*out)))

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import random
 
 import numpy as np
@@ -11,6 +12,7 @@ from roadpulse.operators.dbscan import spatial_dbscan
 from roadpulse.operators.pairs import radius_join
 from roadpulse.operators.temporal import temporal_dbscan
 from roadpulse.plans import inputs
+from roadpulse.sources.storage import intermediate_folder
 from tests import bruteforce as bf
 
 EPOCH = dt.datetime(2026, 1, 1)
@@ -56,6 +58,29 @@ def test_spatial_dbscan_poles_dateline_and_chunks(spark):
         assert got == exp
 
 
+def _bytes_under(folder):
+    folder = folder.removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names)
+
+
+def _crowded(spark, tmp_path, n=60_000):
+    """Many incidents on a few dozen kilometres of road, and the bytes they take as a table."""
+    spot = F.floor(F.col("id") % 40) / 50
+    rows = spark.range(n).select(
+        F.format_string("I%07d", "id").alias("incident_id"), F.timestamp_seconds(F.col("id") * 300).alias("timestamp"),
+        (F.lit(24.0) + spot + F.rand(1) / 100).alias("lat"), (F.lit(46.0) + F.rand(2) / 100).alias("lon"),
+        F.lit(3).alias("severity"), F.lit("A1").alias("highway_id"), F.lit(1.0).alias("visibility_km"))
+    rows.write.parquet(str(tmp_path / "rows"))
+    return spark.read.parquet(str(tmp_path / "rows")), _bytes_under(str(tmp_path / "rows"))
+
+
+def test_clustering_stores_its_points_once(spark, tmp_path):
+    rows, size = _crowded(spark, tmp_path)
+    before = _bytes_under(intermediate_folder(spark))
+    assert spatial_dbscan(rows).where("cluster_id = 0").count() == rows.count()
+    assert _bytes_under(intermediate_folder(spark)) - before < 2 * size
+
+
 def test_too_few_points_are_noise(spark):
     df = _points(spark, [(24.0, 46.0), (24.0001, 46.0)])
     assert {r.cluster_id for r in spatial_dbscan(df, ClusterParams(min_samples=5)).collect()} == {-1}
