@@ -15,13 +15,30 @@ from roadpulse.config import ClusterParams
 from roadpulse.functions.numeric import exact_mean, int_mean, round_half_even
 from roadpulse.operators.dbscan import spatial_dbscan
 from roadpulse.operators.sequence import with_sequence
-from roadpulse.operators.temporal import cluster_starts, time_clusters
+from roadpulse.operators.temporal import in_spans, time_spans
 from roadpulse.operators.zones import haversine_sql
 from roadpulse.sources.incidents import CLEAN_INCIDENTS_SQL
 from roadpulse.sources.schema import HOTSPOT_COLUMNS, HOTSPOT_SCHEMA
 from roadpulse.sources.storage import cut_lineage
 
 
+# The columns that a summary of hotspots needs besides the labels.
+SUMMARY_COLUMNS = ("lat", "lon", "highway_id", "severity", "visibility_km")
+
+
+def labelled_incidents(clean: DataFrame, params: ClusterParams = ClusterParams(), within: str | None = None,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """(incident_id, timestamp, cluster_id, st_cluster_id) for every incident, and the columns ``keep``.
+
+    The columns stay with their incident through both clusterings, so labels need not be
+    joined to the incidents afterwards.  ``within`` is as in ``spatial_dbscan``.
+    """
+    spatial = spatial_dbscan(clean, params, within=within, keep=("timestamp", *keep))
+    spans = time_spans(spatial.where(F.col("cluster_id") >= 0), ["cluster_id"], params)
+    numbered = cut_lineage(with_sequence(spans, ["cluster_id", "lo"], "st_cluster_id", 0))
+    return in_spans(spatial, numbered, ["cluster_id"], "st_cluster_id", params)
+
+
 def st_dbscan(clean: DataFrame, params: ClusterParams = ClusterParams(), within: str | None = None) -> DataFrame:
     """(incident_id, cluster_id, st_cluster_id) for every incident.
 
@@ -30,24 +47,17 @@ def st_dbscan(clean: DataFrame, params: ClusterParams = ClusterParams(), within:
     is as in ``spatial_dbscan``.
     """
     keys = [within, "incident_id"] if within else ["incident_id"]
-    # Read twice below: materialise it so the clustering runs once.
-    spatial = cut_lineage(spatial_dbscan(clean, params, within=within))
-    rows = clean.select(*keys, "timestamp").join(spatial.where(F.col("cluster_id") >= 0), keys)
-    labels = time_clusters(rows, ["cluster_id"], params)
-    starts = cluster_starts(labels, ["cluster_id"])
-    numbered = with_sequence(starts, ["cluster_id", "label"], "st_cluster_id", 0)
-    st = (labels.join(numbered, ["cluster_id", "label"])
-          .select(F.col("id").alias("incident_id"), "st_cluster_id", *(["cluster_id"] if within else [])))
-    # A cluster's number belongs to one value of ``within``, so it tells recurring ids apart.
-    return (spatial.join(st, ["incident_id", "cluster_id"] if within else "incident_id", "left")
-            .select(*keys, "cluster_id",
-                    F.coalesce("st_cluster_id", F.lit(-1).cast("long")).alias("st_cluster_id")))
+    return labelled_incidents(clean, params, within).select(*keys, "cluster_id", "st_cluster_id")
 
 
 def drop_noise(clean: DataFrame, labels: DataFrame) -> DataFrame:
     """Incidents in some space-time cluster, with both labels."""
-    kept = labels.where(F.col("st_cluster_id") != -1)
-    return clean.join(kept, "incident_id").select(
+    return without_noise(clean.join(labels, "incident_id"))
+
+
+def without_noise(rows: DataFrame) -> DataFrame:
+    """drop_noise of incidents that carry their labels."""
+    return rows.where(F.col("st_cluster_id") != -1).select(
         "incident_id", "timestamp", "lat", "lon", "highway_id", "severity", "road_segment_id",
         "cluster_id", "st_cluster_id")
 
@@ -59,9 +69,15 @@ def hotspot_summary(clean: DataFrame, labels: DataFrame, cluster_col: str = "st_
     Means of fixed-decimal columns are summed as decimals so that the rounded
     centre does not depend on the order rows are added in.
     """
-    part = [within] if within else []
-    keys = [*part, "incident_id"]
+    keys = [within, "incident_id"] if within else ["incident_id"]
     rows = clean.join(labels.where(F.col(cluster_col) != -1).select(*keys, cluster_col), keys)
+    return summarise(rows, cluster_col, within)
+
+
+def summarise(rows: DataFrame, cluster_col: str = "st_cluster_id", within: str | None = None) -> DataFrame:
+    """hotspot_summary of incidents that carry their labels."""
+    part = [within] if within else []
+    rows = rows.where(F.col(cluster_col) != -1)
     span = (F.max(F.unix_micros("timestamp")) - F.min(F.unix_micros("timestamp"))).cast("double") / 6e7
     summary = rows.groupBy(*part, F.col(cluster_col).alias("cluster_id")).agg(
         round_half_even(exact_mean("lat"), 4).alias("center_lat"),
@@ -77,7 +93,7 @@ def hotspot_summary(clean: DataFrame, labels: DataFrame, cluster_col: str = "st_
 
 def hotspots_of(clean: DataFrame, params: ClusterParams = ClusterParams(), within: str | None = None) -> DataFrame:
     """hotspot_summary of st_dbscan over the given rows, for each value of ``within`` if given."""
-    return hotspot_summary(clean, st_dbscan(clean, params, within), within=within)
+    return summarise(labelled_incidents(clean, params, within, SUMMARY_COLUMNS), within=within)
 
 
 def baseline_means(baseline: DataFrame) -> tuple[float | None, float | None, int]:

@@ -8,15 +8,18 @@ eps, else of the earliest core after it if within eps, else none.
 
 A group can hold a large share of all rows (a busy interchange, or a whole
 road once it is one spatial cluster), so windows never run over a whole
-group.  Rows are cut into (group, time block) partitions; rows within eps of
+group.  Times are cut into (group, time block) partitions; those within twice eps of
 a block edge are copied into the neighbouring block as read-only context, so
-every range window sees exactly the rows it needs.  The only values carried
+every window sees exactly what it needs.  The only values carried
 across blocks are the cluster starts, through a table with one row per
 (group, block).
 
 Rows of one group and time are core together and share their cluster, so they
 are one weighted point: with times in whole seconds, a week of the busiest group
 is never more than 604,800 points, however many rows it has.
+
+Clusters of a group never overlap, so each is a span of time.  Rows find their cluster
+by looking up these few spans; neither they nor their ids are moved for it.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.config import ClusterParams
+from roadpulse.operators.lookup import is_small
 from roadpulse.sources.incidents import CLEAN_INCIDENTS_SQL
 from roadpulse.sources.storage import cut_lineage
 
@@ -40,89 +44,83 @@ def _with_copies(df: DataFrame, eps: int, width: int, before: bool, after: bool)
     return df.withColumn("tb", F.explode(F.filter(F.array(*targets), lambda x: x.isNotNull())))
 
 
-def time_clusters(rows: DataFrame, group_cols: list[str], params: ClusterParams = ClusterParams(),
-                  id_col: str = "incident_id", time_col: str = "timestamp") -> DataFrame:
-    """Label rows with the start (t, id) of their time cluster, or null.
-
-    Returns group columns, ``id_col``, ``t`` (epoch micros) and ``label``, a
-    struct (t, id) of the first core of the row's cluster.
-    """
-    eps = int(round(params.eps_minutes * 60_000_000))
+def time_spans(rows: DataFrame, group_cols: list[str], params: ClusterParams = ClusterParams(),
+               time_col: str = "timestamp") -> DataFrame:
+    """(group columns, lo, hi): the first and the last time, in epoch micros, of every time cluster."""
+    eps, few = _eps_micros(params), int(params.min_samples)
     width = max(int(params.block_hours * 3_600_000_000), 2 * eps, 1)
     g = list(group_cols)
-    # Read twice, for the points and for the result.
-    members = cut_lineage(rows.select(*g, F.col(id_col).alias("id"), F.unix_micros(time_col).alias("t")))
-    base = members.groupBy(*g, "t").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
-    base = base.withColumn("blk", F.floor(F.col("t") / F.lit(width)).cast("long"))
-
-    # Core flags: counts over a range frame, with context rows from both neighbours.
-    ctx = _with_copies(base, eps, width, True, True)
-    frame = Window.partitionBy(*g, "tb").orderBy("t").rangeBetween(-eps, eps)
-    flags = (ctx.withColumn("cnt", F.sum("n").over(frame)).where(F.col("tb") == F.col("blk"))
-             .select(*g, "id", "t", "blk", (F.col("cnt") >= params.min_samples).alias("core")))
-    flags = cut_lineage(flags)
-
-    # Cluster starts: a core whose previous core is more than eps earlier (or absent).
-    cores = flags.where("core").select(*g, "id", "t", "blk")
-    ordered = Window.partitionBy(*g, "tb").orderBy("t", "id")
-    prev_t = F.lag("t").over(ordered)
-    marked = (_with_copies(cores, eps, width, False, True)
-              .withColumn("start", prev_t.isNull() | (F.col("t") - prev_t > eps))
-              .where(F.col("tb") == F.col("blk")).drop("tb"))
-    key = F.struct(F.col("t").alias("t"), F.col("id").alias("id"))
-
-    # Label of a core: latest start at or before it, in its block or carried in.
-    blocks = marked.groupBy(*g, "blk").agg(F.max(F.when(F.col("start"), key)).alias("last_start"))
-    carry_w = Window.partitionBy(*g).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(*g, "blk", F.last("last_start", ignorenulls=True).over(carry_w).alias("carry"))
-    running = Window.partitionBy(*g, "blk").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
-    core_labels = (marked.withColumn("own", F.last(F.when(F.col("start"), key), ignorenulls=True).over(running))
-                   .join(blocks, [*g, "blk"])
-                   .select(*g, "id", "t", "blk", F.coalesce("own", "carry").alias("label")))
-    core_labels = cut_lineage(core_labels)
-
-    # Non-core rows: the cluster of the nearest core before (else after) within eps.
-    loose = flags.where(~F.col("core")).select(*g, "id", "t", "blk",
-                                              F.lit(1).alias("kind"), F.lit(None).cast(core_labels.schema["label"].dataType).alias("label"))
-    near = _with_copies(core_labels.withColumn("kind", F.lit(0)), eps, width, True, True).unionByName(
-        loose.withColumn("tb", F.col("blk")))
-    seq = Window.partitionBy(*g, "tb").orderBy("t", "kind", "id")
+    points = (rows.groupBy(*g, F.unix_micros(time_col).alias("t")).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("blk", F.floor(F.col("t") / F.lit(width)).cast("long")))
+    points = _with_copies(points, 2 * eps, width, True, True)
+
+    # Every point has a row at least, so the nearest min_samples - 1 on each side decide whether it is core.
+    t = F.col("t")
+    seq = Window.partitionBy(*g, "tb").orderBy("t")
+    around = F.collect_list(F.struct("t", "n")).over(seq.rowsBetween(1 - few, few - 1))
+    points = points.withColumn("_around", around).withColumn("_core", F.when(F.aggregate(
+        "_around", F.lit(0).cast("long"),
+        lambda total, p: total + F.when(F.abs(p["t"] - t) <= eps, p["n"]).otherwise(0)) >= few, t)).drop("_around")
     # The next core is the previous one in reverse order: a running frame both
     # ways keeps the work linear (a frame to the unbounded end is re-evaluated
     # for every row).
-    rev = Window.partitionBy(*g, "tb").orderBy(F.desc("t"), F.desc("kind"), F.desc("id"))
-    core_pt = F.when(F.col("kind") == 0, F.struct(F.col("t").alias("ct"), F.col("label").alias("cl")))
-    prev = F.last(core_pt, ignorenulls=True).over(seq.rowsBetween(Window.unboundedPreceding, 0))
-    nxt = F.last(core_pt, ignorenulls=True).over(rev.rowsBetween(Window.unboundedPreceding, 0))
-    border = (near.withColumn("_p", prev).withColumn("_n", nxt)
-              .where((F.col("kind") == 1) & (F.col("tb") == F.col("blk")))
-              .select(*g, "t",
-                      F.when(F.col("_p").isNotNull() & (F.col("t") - F.col("_p.ct") <= eps), F.col("_p.cl"))
-                      .when(F.col("_n").isNotNull() & (F.col("_n.ct") - F.col("t") <= eps), F.col("_n.cl"))
-                      .alias("label")))
-    points = core_labels.select(*g, "t", "label").unionByName(border)
-    return members.join(points, [*g, "t"], "left").select(*g, "id", "t", "label")
-
-
-def cluster_starts(labels: DataFrame, group_cols: list[str]) -> DataFrame:
-    """One row per cluster: its group columns and its start key ``label``."""
-    return labels.where(F.col("label").isNotNull()).select(*group_cols, "label").distinct()
+    rev = Window.partitionBy(*g, "tb").orderBy(F.desc("t"))
+    before = F.last("_core", ignorenulls=True).over(seq.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.last("_core", ignorenulls=True).over(rev.rowsBetween(Window.unboundedPreceding, -1))
+    points = points.withColumn("_before", before).withColumn("_after", after)
+
+    # A cluster is known by its start: a core whose previous core is more than eps earlier (or absent).
+    follows = F.coalesce(t - F.col("_before") <= eps, F.lit(False))
+    start = F.when((F.col("tb") == F.col("blk")) & F.col("_core").isNotNull() & ~follows, t)
+    latest = F.last(start, ignorenulls=True).over(seq.rowsBetween(Window.unboundedPreceding, 0))
+    held = follows | F.col("_core").isNotNull()
+    # Without a core shortly before it, a point can only belong to the start that follows.
+    pieces = (points.withColumn("_latest", latest).where(F.col("tb") == F.col("blk"))
+              .where(held | (F.col("_after") - t <= eps))
+              .groupBy(*g, "tb", F.when(held, F.col("_latest")).otherwise(F.col("_after")).alias("start"))
+              .agg(F.min("t").alias("lo"), F.max("t").alias("hi")))
+    pieces = cut_lineage(pieces)
+
+    # A piece without a start in its block goes on from the last start of earlier blocks.
+    own = F.when(F.col("start") < (F.col("tb") + 1) * width, F.col("start"))
+    blocks = pieces.groupBy(*g, "tb").agg(F.max(own).alias("_last"))
+    earlier = Window.partitionBy(*g).orderBy("tb").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(*g, "tb", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    return (pieces.join(carried, [*g, "tb"]).groupBy(*g, F.coalesce("start", "_carry").alias("start"))
+            .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("start"))
+
+
+def _eps_micros(params: ClusterParams) -> int:
+    return int(round(params.eps_minutes * 60_000_000))
+
+
+def in_spans(rows: DataFrame, spans: DataFrame, group_cols: list[str], name: str,
+             params: ClusterParams = ClusterParams(), time_col: str = "timestamp") -> DataFrame:
+    """Add ``name``, the number of the span that holds a row's time, or -1.
+
+    ``spans`` are those of ``time_spans`` with their number.  Rows meet them on slots of time,
+    of which each touches a few spans at most.
+    """
+    width = max(_eps_micros(params), 1)
+    t = F.unix_micros(time_col)
+    slots = spans.select(*group_cols, "lo", "hi", F.col(name).alias("_number"), F.explode(F.sequence(
+        F.floor(F.col("lo") / width), F.floor(F.col("hi") / width))).alias("_slot"))
+    slots = F.broadcast(slots) if is_small(slots) else slots
+    keyed = rows.withColumn("_slot", F.floor(t / width))
+    same = [F.col(f"r.{c}") == F.col(f"s.{c}") for c in [*group_cols, "_slot"]]
+    held = keyed.alias("r").join(slots.alias("s"), [*same, t >= F.col("s.lo"), t <= F.col("s.hi")], "left")
+    return held.select(*[F.col(f"r.{c}") for c in rows.columns],
+                       F.coalesce("_number", F.lit(-1).cast("long")).alias(name))
 
 
 def temporal_dbscan(rows: DataFrame, group_col: str = "road_segment_id", params: ClusterParams = ClusterParams(),
                     id_col: str = "incident_id", time_col: str = "timestamp") -> DataFrame:
     """Time clusters numbered 0, 1, ... in time order within each group; -1 for none."""
-    src = rows.where(F.col(group_col).isNotNull())
-    labels = time_clusters(src, [group_col], params, id_col, time_col)
-    starts = cluster_starts(labels, [group_col])
+    src = cut_lineage(rows.where(F.col(group_col).isNotNull()).select(id_col, group_col, time_col))
     # One row per cluster reaches this window, not one per incident.
-    num = F.row_number().over(Window.partitionBy(group_col).orderBy("label")) - 1
-    numbered = starts.withColumn("time_cluster_id", num.cast("long"))
-    out = labels.join(numbered, [group_col, "label"], "left")
-    return out.select(F.col("id").alias(id_col), group_col,
-                      F.coalesce("time_cluster_id", F.lit(-1).cast("long")).alias("time_cluster_id"))
-
-
+    num = F.row_number().over(Window.partitionBy(group_col).orderBy("lo")) - 1
+    spans = cut_lineage(time_spans(src, [group_col], params, time_col).withColumn("time_cluster_id", num.cast("long")))
+    return in_spans(src, spans, [group_col], "time_cluster_id", params, time_col).drop(time_col)
 
 
 # DuckDB SQL of the time clustering of clean incidents per road segment (eps
