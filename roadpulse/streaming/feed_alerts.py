@@ -25,6 +25,7 @@ from roadpulse.sources.incidents import clean_incidents, latest_micros, micros_l
 from roadpulse.sources.schema import ALERT_SCHEMA, FEED_SCHEMA
 from roadpulse.sources.storage import cut_lineage
 from roadpulse.streaming import versions as vs
+from roadpulse.streaming.files import read_files
 
 _NEEDED = ["incident_id", "timestamp", "lat", "lon", "highway_id", "severity", "visibility_km"]
 _WINDOW_SCHEMA = T.StructType([f for f in FEED_SCHEMA.fields if f.name in _NEEDED]
@@ -34,10 +35,9 @@ FEED_ALERT_SCHEMA = T.StructType([T.StructField("batch_no", T.IntegerType()),
                                   T.StructField("cluster_id", T.LongType())] + list(ALERT_SCHEMA.fields))
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Feed files as a stream, oldest first, a bounded number at a time."""
-    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", int(max_files_per_trigger))
-            .parquet(path))
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed files as a stream, oldest first, a bounded amount at a time."""
+    return read_files(spark, path, FEED_SCHEMA, max_files_per_trigger)
 
 
 @dataclass(frozen=True)

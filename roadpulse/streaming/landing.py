@@ -1,7 +1,7 @@
 """Landing an incident stream: each clean incident exactly once, by event date.
 
 Incident files are read as a Structured Streaming source with the declared
-schema, a bounded number of files per micro-batch.  Each micro-batch
+schema, files of a bounded size per micro-batch.  Each micro-batch
 
 1. writes its invalid rows to the quarantine table,
 2. keeps one row per incident_id among its valid rows,
@@ -33,6 +33,7 @@ from roadpulse.functions.times import utc_date
 from roadpulse.sources.incidents import CLEAN_COLUMNS, clean_incidents, micros_literal, quarantined_incidents
 from roadpulse.sources.schema import INCIDENT_SCHEMA
 from roadpulse.streaming import versions as vs
+from roadpulse.streaming.files import read_files
 
 _DATE = T.StructField("event_date", T.DateType())
 _LANDED_SCHEMA = T.StructType([f for f in INCIDENT_SCHEMA.fields])
@@ -46,11 +47,9 @@ _PROGRESS_SCHEMA = T.StructType([
 BatchHook = Callable[[SparkSession, "LandingStore", int], None]
 
 
-def read_incident_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_incident_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Incident files under ``path`` as a stream, oldest file first, bounded batches."""
-    return (spark.readStream.schema(INCIDENT_SCHEMA)
-            .option("maxFilesPerTrigger", int(max_files_per_trigger))
-            .parquet(path))
+    return read_files(spark, path, INCIDENT_SCHEMA, max_files_per_trigger)
 
 
 @dataclass(frozen=True)

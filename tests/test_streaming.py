@@ -65,6 +65,14 @@ def test_landing_restart_and_replay_equal_ingest(spark, raw, tmp_path):
     assert store.quarantined(spark).count() == raw.count() - raw.join(expected, "incident_id", "semi").count()
 
 
+def test_many_small_files_make_one_batch(spark, raw, tmp_path):
+    source, store = str(tmp_path / "src"), LandingStore(str(tmp_path / "store"))
+    _write_in_parts(raw, source, 3, "incident_id")
+    run_landing(read_incident_stream(spark, source), store)
+    assert store.progress(spark).count() == 1
+    assert _rows(store.landed(spark)) == _rows(clean_incidents(raw))
+
+
 def test_trailing_window_series_and_stats(spark, raw, tmp_path):
     source = str(tmp_path / "src")
     _write_in_parts(raw, source, 3, "incident_id")
