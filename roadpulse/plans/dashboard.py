@@ -104,7 +104,8 @@ def run_export_snapshot(spark: SparkSession, folder: str, target: str | None = N
     """Snapshot of the whole history: hotspots, risk, alerts (empty ledger) and hourly series."""
     target = target or new_folder(spark, "snapshot")
     t = inputs.latest_clean_micros(spark, folder)
-    clean = inputs.clean(spark, folder)
+    # Cleaned once, for all four tables.
+    clean = cut_lineage(inputs.clean(spark, folder, "timestamp", *hs.SUMMARY_COLUMNS, "weather", "road_segment_id"))
     hot = cut_lineage(hs.hotspots_of(clean))
     scores = risk.segment_risk(clean, tables.read_road_weights(spark, folder),
                                tables.read_weather_factors(spark, folder), t)
