@@ -136,3 +136,14 @@ def test_old_alerts_of_one_place_never_meet_in_one_array(spark):
         ended, "alert_id string, timestamp timestamp, inactive_from timestamp, lat double, lon double, radius_km double")
     entries = geofence._alert_entries(intervals, 0.01)
     assert entries.groupBy("_width", "_slot", "_cell").count().agg(F.max("count")).first()[0] <= 3
+
+
+def test_alerts_meet_only_positions_within_reach(spark):
+    km = 1 / 111.19492664455873
+    ledger = [(f"A{i}", T0, None, 24.0 + i * 14 * km, 46.0, 10.0) for i in range(4)]
+    intervals = spark.createDataFrame(
+        ledger, "alert_id string, timestamp timestamp, inactive_from timestamp, lat double, lon double, radius_km double")
+    points = spark.createDataFrame([(24.0, 46.0), (24.0 + 9.999 * km, 46.0)], "lat double, lon double")
+    side = geofence.chord_for_km(10.0)
+    near = geofence._in_reach(geofence._alert_entries(intervals, side), points, side).collect()
+    assert sorted((r._alert.alert_id, r._alert.whole) for r in near) == [("A0", True), ("A0", True), ("A1", True)]
