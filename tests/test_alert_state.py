@@ -147,3 +147,16 @@ def test_alerts_meet_only_positions_within_reach(spark):
     side = geofence.chord_for_km(10.0)
     near = geofence._in_reach(geofence._alert_entries(intervals, side), points, side).collect()
     assert sorted((r._alert.alert_id, r._alert.whole) for r in near) == [("A0", True), ("A0", True), ("A1", True)]
+
+
+def test_exposure_counts_a_vehicle_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(geofence, "_PINGS_PER_TASK", 10)
+    pings = spark.createDataFrame([(i, i % 7, T0, 24.0, 46.0) for i in range(100)],
+                                  "ping_id long, vehicle_id long, ping_time timestamp, lat double, lon double")
+    dealt = geofence.by_vehicle(pings)
+    tasks = dealt.select("vehicle_id", F.spark_partition_id().alias("task")).distinct()
+    assert dealt.rdd.getNumPartitions() == 11 and tasks.count() == 7
+    intervals = spark.createDataFrame([("A", T0, None, 24.0, 46.0, 10.0)], (
+        "alert_id string, timestamp timestamp, inactive_from timestamp, lat double, lon double, radius_km double"))
+    seen = geofence.alert_exposure(geofence.geofence_scan(dealt, intervals), intervals).first()
+    assert (seen.alert_id, seen.pings, seen.vehicles) == ("A", 100, 7)
