@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.config import ClusterParams
+from roadpulse.config import EARTH_RADIUS_KM, ClusterParams
 from roadpulse.functions.geo import chord_for_km, haversine_km, unit_vector
 from roadpulse.functions.grid import cell_of
 from roadpulse.operators import evaluations as ev
@@ -15,6 +17,8 @@ from roadpulse.operators.lookup import join_small
 from roadpulse.sources.storage import cut_lineage
 
 _MARGIN = 1.000001
+# Blocks of time in which incidents look for earlier ones, in widths of the time they look back.
+_BLOCK_WIDTHS = 6
 
 
 def _reached_cells(lat: str, lon: str, chord: float, side: float) -> Column:
@@ -26,37 +30,49 @@ def _reached_cells(lat: str, lon: str, chord: float, side: float) -> Column:
     return F.array_distinct(F.array(*corners))
 
 
+def _latest_near(rows: pd.DataFrame, width: int, eps_km: float) -> pd.DataFrame:
+    """For each own row, the latest earlier row within ``width`` and ``eps_km``, at equal times that of the least id."""
+    rows = rows.sort_values(["t", "incident_id"], ascending=[True, False], ignore_index=True)
+    t, lat, lon = rows["t"].to_numpy(), np.radians(rows["lat"].to_numpy()), np.radians(rows["lon"].to_numpy())
+    waiting, later, earlier = np.flatnonzero(rows["own"].to_numpy()), [], []
+    back = 0
+    while len(waiting):
+        back += 1
+        waiting = waiting[waiting >= back]
+        waiting = waiting[t[waiting] - t[waiting - back] <= width]
+        other = waiting - back
+        a = (np.sin((lat[other] - lat[waiting]) / 2) ** 2
+             + np.cos(lat[waiting]) * np.cos(lat[other]) * np.sin((lon[other] - lon[waiting]) / 2) ** 2)
+        near = (t[other] < t[waiting]) & (2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(a, 1.0))) <= eps_km)
+        later.append(waiting[near])
+        earlier.append(other[near])
+        waiting = waiting[~near]
+    now, before = (rows.iloc[np.concatenate([np.empty(0, int), *found])].reset_index(drop=True) for found in (later, earlier))
+    return pd.DataFrame({"incident_id": now["incident_id"], "primary_id": before["incident_id"], "since": now["t"] - before["t"],
+                         "lat": now["lat"], "lon": now["lon"], "_lat": before["lat"], "_lon": before["lon"]})
+
+
 def secondary_incidents(clean: DataFrame, eps_km: float = 5.0, eps_minutes: float = 120.0) -> DataFrame:
     """(incident_id, primary_id, minutes_after, distance_km): incidents that an earlier one may have caused.
 
     The primary is the latest earlier incident on the same highway within the distance and
-    the time.  The last minutes are searched first, then eight times as far back for those
-    that found none: on a busy road nearly all are settled in the first step, and no
-    incident meets all of the last two hours.
+    the time.  Incidents move once, to the others of their highway and block of time; only those
+    at the end of a block are copied, to the next one.  There each looks back one incident at
+    a time until it meets one close by, which on a busy road takes few steps.
     """
-    chord = chord_for_km(eps_km)
-    side = 4 * chord
-    rows = cut_lineage(clean.where(F.col("highway_id").isNotNull()).select(
-        "incident_id", F.unix_micros("timestamp").alias("t"), "lat", "lon", "highway_id"))
-    waiting, found = rows, []
-    for share in (64, 8, 1):
-        width = int(eps_minutes * 60_000_000) // share
-        slot = F.floor(F.col("t") / width).cast("long")
-        now = (waiting.withColumn("_slot", F.explode(F.array(slot, slot - 1)))
-               .withColumn("_cell", F.explode(_reached_cells("lat", "lon", chord, side))))
-        before = rows.select("highway_id", F.col("incident_id").alias("primary_id"), F.col("t").alias("_t"),
-                             F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), slot.alias("_slot"),
-                             cell_of("lat", "lon", side).alias("_cell"))
-        away = haversine_km("lat", "lon", "_lat", "_lon")
-        since = F.col("t") - F.col("_t")
-        match = cut_lineage(
-            now.join(before, ["highway_id", "_slot", "_cell"]).where((since > 0) & (since <= width) & (away <= eps_km))
-            .groupBy("incident_id").agg(F.min(F.struct(since.alias("since"), "primary_id", away.alias("away"))).alias("m")))
-        found.append(match)
-        waiting = waiting.join(match, "incident_id", "left_anti")
-    out = found[0].unionByName(found[1]).unionByName(found[2])
-    return out.select("incident_id", "m.primary_id", (F.col("m.since").cast("double") / 6e7).alias("minutes_after"),
-                      F.col("m.away").alias("distance_km"))
+    width = int(eps_minutes * 60_000_000)
+    block = max(_BLOCK_WIDTHS * width, 1)
+    own = F.floor(F.col("t") / block)
+    rows = (clean.where(F.col("highway_id").isNotNull())
+            .select("incident_id", F.unix_micros("timestamp").alias("t"), "lat", "lon", "highway_id")
+            .withColumn("_block", F.explode(F.array_compact(F.array(
+                own, F.when(F.col("t") >= (own + 1) * block - width, own + 1)))))
+            .withColumn("own", F.col("_block") == own))
+    found = rows.groupBy("highway_id", "_block").applyInPandas(
+        lambda group: _latest_near(group, width, eps_km),
+        "incident_id string, primary_id string, since long, lat double, lon double, _lat double, _lon double")
+    return found.select("incident_id", "primary_id", (F.col("since").cast("double") / 6e7).alias("minutes_after"),
+                        haversine_km("lat", "lon", "_lat", "_lon").alias("distance_km"))
 
 
 def hotspot_persistence(baseline: DataFrame, current: DataFrame, eps_km: float = 5.0) -> tuple[DataFrame, DataFrame]:

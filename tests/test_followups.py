@@ -52,6 +52,19 @@ def test_secondary_incidents_match_brute_force(spark, odd):
         assert minutes == want[i][0] / 6e7 and km == pytest.approx(want[i][2], abs=1e-6)
 
 
+def test_secondary_incidents_move_once_and_look_across_blocks(spark):
+    # Made-up incidents at one place: two hours to the microsecond apart, then a little more, over many blocks of time.
+    times = [0]
+    for i in range(40):
+        times.append(times[-1] + 2 * HOUR + i % 2)
+    rows = spark.createDataFrame([(f"I{i:02}", t, 24.0, 46.0, "A1") for i, t in enumerate(times)],
+                                 "incident_id string, t long, lat double, lon double, highway_id string")
+    spark.sparkContext.setJobGroup("secondary", "")
+    found = followups.secondary_incidents(rows.withColumn("timestamp", F.timestamp_micros("t")).drop("t"))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("secondary")
+    assert {(r.incident_id, r.primary_id) for r in found.collect()} == {(f"I{i + 1:02}", f"I{i:02}") for i in range(0, 40, 2)}
+
+
 def hotspots(spark, rows):
     return spark.createDataFrame([(i, lat, lon, n, 3.0, 4, 10.0, "A1", 5.0) for i, lat, lon, n in rows], HOTSPOT_SCHEMA)
 
