@@ -1,5 +1,6 @@
 """Streams equal their batch versions, whatever the batch sizes, restarts and replays."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -141,3 +142,14 @@ def test_geofence_stream_equals_scan(spark, sf001, tmp_path):
     got = {r.ping_id: list(r.alert_ids) for r in store.matches(spark).collect()}
     want = {r.ping_id: list(r.alert_ids) for r in geofence_scan(pings, intervals).collect()}
     assert got == want
+
+
+def test_matches_of_positions_that_came_once_are_not_moved(spark, tmp_path):
+    # Made-up matches: position 2 comes again in the second batch, with other alerts.
+    store, time = al.GeofenceStore(str(tmp_path)), dt.datetime(2026, 3, 1)
+    batch = [spark.createDataFrame([(p, 7, time, [a]) for p, a in rows], al.MATCH_SCHEMA)
+             for rows in ([(1, "A"), (2, "B")], [(2, "C"), (3, "D")])]
+    al.vs.write_batch(batch[0], store.matches_path, 0)
+    assert "Exchange" not in store.matches(spark)._jdf.queryExecution().executedPlan().toString()
+    al.vs.write_batch(batch[1], store.matches_path, 1)
+    assert _rows(store.matches(spark), ["ping_id", "alert_ids"]) == [(1, ["A"]), (2, ["B"]), (3, ["D"])]
