@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from roadpulse.operators import zones
+from roadpulse.operators.nearest import nearest_sites
 from roadpulse.plans import incident_reports, inputs
 from roadpulse.sources import tables
 from tests.bruteforce import haversine_matrix
@@ -67,3 +68,20 @@ def test_crash_rate_equals_brute_force(spark, request, folder_name):
     assert {s: r.pings for s, r in got.items()} == want and sum(want.values()) == len(pings)
     assert {s: r.incidents for s, r in got.items()} == clean.groupby("road_segment_id").size().to_dict()
     assert all(r.incidents_per_1000_pings == (1000 * r.incidents / r.pings if r.pings else None) for r in got.values())
+
+
+def test_each_level_moves_only_what_it_settles(spark):
+    rng = np.random.default_rng(5)
+    # Made-up positions in a town.
+    rows = [(f"I{i}", float(a), float(b)) for i, (a, b) in enumerate(24 + rng.normal(0, 0.02, (400, 2)))]
+    sites = spark.createDataFrame(rows, POINTS)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        found = nearest_sites(sites.limit(50), sites, ["incident_id"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BroadcastHashJoin") == 2 * plan.count("SortMergeJoin") > 0
+        assert all(r.nearest.distance_km == 0 for r in found.collect())
+    finally:
+        spark.conf.set(threshold, before)
