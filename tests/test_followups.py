@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.operators import followups, risk_checks
+from roadpulse.operators import followups, range_count, risk_checks
 from roadpulse.operators.range_count import neighbour_counts
 from roadpulse.plans import feed_reports, risk_reports
 from roadpulse.sources import tables
@@ -34,6 +34,23 @@ def test_neighbour_counts_with_most_points_in_one_place(spark):
     assert neighbour_counts(df.limit(0)).collect() == []
 
 
+def test_neighbour_counts_divide_only_cells_with_many_places(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    # Made-up positions: an even spread, of which the distance cuts through nearly every cell, and one crowded place.
+    places = np.concatenate([rng.uniform(31.9, 32.1, (1500, 2)), 32 + rng.normal(0, 0.002, (300, 2))])
+    df = spark.createDataFrame([(f"I{i}", float(a), float(b)) for i, (a, b) in enumerate(places)],
+                               "incident_id string, lat double, lon double").cache()
+    want = {f"I{i}": n for i, n in enumerate((haversine_matrix(*places.T) <= 5).sum(1) - 1)}
+    written = []
+    monkeypatch.setattr(range_count, "cut_lineage", lambda t, cut=range_count.cut_lineage: written.append(t) or cut(t))
+    assert {r.incident_id: r.neighbours for r in neighbour_counts(df, 5.0).collect()} == want
+    # All are settled in one round, whose tables are the only ones.
+    assert len(written) == 5
+    monkeypatch.setattr(range_count, "PLACES_PER_CELL", 100)
+    assert {r.incident_id: r.neighbours for r in neighbour_counts(df, 5.0).collect()} == want
+    assert len(written) > 12
+
+
 def test_secondary_incidents_match_brute_force(spark, odd):
     clean = clean_incidents(tables.read_incidents(spark, odd)).where(F.col("timestamp") < "2026-02-15").cache()
     rows = sorted((F_row.us, F_row.incident_id, F_row.lat, F_row.lon, F_row.highway_id) for F_row in
