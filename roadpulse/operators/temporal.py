@@ -18,6 +18,11 @@ Rows of one group and time are core together and share their cluster, so they
 are one weighted point: with times in whole seconds, a week of the busiest group
 is never more than 604,800 points, however many rows it has.
 
+Where a group is busy all the time, even these are not needed: slots of time as long as
+eps with ``min_samples`` rows hold only cores.  Unless a sparser slot lies beside it, such a
+slot is known by its first and last time, so the work follows the length of time and not
+the number of rows.
+
 Clusters of a group never overlap, so each is a span of time.  Rows find their cluster
 by looking up these few spans; neither they nor their ids are moved for it.
 """
@@ -44,14 +49,31 @@ def _with_copies(df: DataFrame, eps: int, width: int, before: bool, after: bool)
     return df.withColumn("tb", F.explode(F.filter(F.array(*targets), lambda x: x.isNotNull())))
 
 
+def time_points(rows: DataFrame, g: list[str], eps: int, few: int, time_col: str = "timestamp") -> DataFrame:
+    """(group columns, t, n): times with their number of rows, as far as they can matter to the clusters."""
+    slot = F.floor(F.col("t") / max(eps, 1))
+    timed = rows.select(*g, F.unix_micros(time_col).alias("t"))
+    slots = cut_lineage(timed.groupBy(*g, slot.alias("_slot")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi")))
+    # Rows of a sparse slot may reach those in the slots beside it, which then count one by one.
+    beside = F.explode(F.array(*[F.col("_slot") + i for i in (-1, 0, 1)])).alias("_slot")
+    single = cut_lineage(slots.where(F.col("n") < few).select(*g, beside).distinct())
+    if not is_small(single):
+        return timed.groupBy(*g, "t").agg(F.count(F.lit(1)).alias("n"))
+    single = F.broadcast(single)
+    ends = slots.join(single, [*g, "_slot"], "left_anti").select(
+        *g, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("t"), "n")
+    return (timed.withColumn("_slot", slot).join(single, [*g, "_slot"], "left_semi")
+            .groupBy(*g, "t").agg(F.count(F.lit(1)).alias("n")).unionByName(ends))
+
+
 def time_spans(rows: DataFrame, group_cols: list[str], params: ClusterParams = ClusterParams(),
                time_col: str = "timestamp") -> DataFrame:
     """(group columns, lo, hi): the first and the last time, in epoch micros, of every time cluster."""
     eps, few = _eps_micros(params), int(params.min_samples)
     width = max(int(params.block_hours * 3_600_000_000), 2 * eps, 1)
     g = list(group_cols)
-    points = (rows.groupBy(*g, F.unix_micros(time_col).alias("t")).agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("blk", F.floor(F.col("t") / F.lit(width)).cast("long")))
+    points = time_points(rows, g, eps, few, time_col).withColumn("blk", F.floor(F.col("t") / F.lit(width)).cast("long"))
     points = _with_copies(points, 2 * eps, width, True, True)
 
     # Every point has a row at least, so the nearest min_samples - 1 on each side decide whether it is core.

@@ -10,7 +10,7 @@ from roadpulse.config import ClusterParams
 from roadpulse.operators import hotspots as hs
 from roadpulse.operators.dbscan import spatial_dbscan
 from roadpulse.operators.pairs import radius_join
-from roadpulse.operators.temporal import temporal_dbscan
+from roadpulse.operators.temporal import temporal_dbscan, time_points
 from roadpulse.plans import inputs
 from roadpulse.sources.storage import intermediate_folder
 from tests import bruteforce as bf
@@ -122,6 +122,22 @@ def test_rows_at_one_time_count_and_share_their_cluster(spark):
     assert got == bf.time_dbscan([(_micros(r[1]), r[0]) for r in rows], 120 * 60_000_000, 3)
 
 
+def test_busy_hours_count_by_their_first_and_last_time(spark):
+    # Made-up times: hours with none, few or many incidents side by side, then a day that is busy throughout.
+    rng = random.Random(5)
+    hours = [(g, h, rng.choice([0, 0, 1, 2, 3, 40])) for g in "AB" for h in range(0, 96, 2)]
+    hours += [("C", h, 80) for h in range(0, 24, 2)]
+    rows = [(f"{g}{h:02d}-{i:02d}", EPOCH + dt.timedelta(hours=h, seconds=rng.randrange(7200)), g)
+            for g, h, n in hours for i in range(n)]
+    df = spark.createDataFrame(rows, "incident_id string, timestamp timestamp, road_segment_id string")
+    got = {r.incident_id: r.time_cluster_id for r in temporal_dbscan(df).collect()}
+    for g in "ABC":
+        assert {i: c for i, c in got.items() if i[0] == g} == bf.time_dbscan(
+            [(_micros(r[1]), r[0]) for r in rows if r[2] == g], 120 * 60_000_000, 3)
+    busy = time_points(df.where("road_segment_id = 'C'"), ["road_segment_id"], 120 * 60_000_000, 3)
+    assert busy.count() == 2 * 12
+
+
 def test_st_dbscan_matches_brute_force(spark, sf001):
     clean = inputs.clean(spark, sf001)
     got = {r.incident_id: (r.cluster_id, r.st_cluster_id) for r in hs.st_dbscan(clean).collect()}
