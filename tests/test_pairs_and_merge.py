@@ -32,6 +32,18 @@ def test_pairwise_distances_laws(spark, odd):
     assert {i for i, c in counts.items() if c} == {r.id_a for r in near.collect()}
 
 
+def test_crowded_places_are_dealt_into_a_bounded_number_of_slices(spark):
+    # Made-up points: 300 at one place, a few at its edge and one far away.
+    rows = [(f"I{i:03d}", 24.0 + i % 17 / 1000, 46.0 + i % 13 / 1000) for i in range(300)]
+    rows += [("J1", 24.05, 46.0), ("J2", 24.0, 46.055), ("K", 30.0, 50.0)]
+    points = spark.createDataFrame(rows, "incident_id string, lat double, lon double")
+    sliced = [(r.id_a, r.id_b) for r in pairs.radius_join(points, 5.0, slice_size=1).collect()]
+    whole = [(r.id_a, r.id_b) for r in pairs.radius_join(points, 5.0, slice_size=1000).collect()]
+    assert len(sliced) > 300 * 299 and sorted(sliced) == sorted(whole)
+    crowd = spark.range(300).selectExpr("id div 299 AS cell")
+    assert {r.cell: r.slices for r in pairs.cell_slices(crowd, 1).collect()} == {0: 16, 1: 1}
+
+
 def _row(iid, ts, lat=24.0, lon=46.0, weather="Clear "):
     return (iid, ts, lat, lon, "A1", 3, 2, weather, "A1-S001", 0, 5.0)
 
